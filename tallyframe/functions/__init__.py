@@ -12,7 +12,10 @@ from tallyframe.functions.numbers import (
     decimal_text,
     exact_double_sum,
     exact_double_sum_if,
+    exact_sum_parts,
+    finish_exact_sum,
     java_double_text,
+    merge_exact_sum_parts,
     parse_double,
     parse_int32,
 )
@@ -22,11 +25,14 @@ __all__ = [
     "decimal_text",
     "exact_double_sum",
     "exact_double_sum_if",
+    "exact_sum_parts",
+    "finish_exact_sum",
     "field_count",
     "first_field",
     "glob_regex",
     "known_second_field",
     "java_double_text",
+    "merge_exact_sum_parts",
     "parse_double",
     "parse_int32",
     "path_segment",

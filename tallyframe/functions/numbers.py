@@ -64,6 +64,44 @@ def exact_double_sum(value: Column | str) -> Column:
     ).otherwise(float_sum)
 
 
+def exact_sum_parts(value: Column | str, name: str) -> Column:
+    """Aggregate: mergeable partial state of ``exact_double_sum`` as one struct.
+
+    Partial states of separate batches combine with ``merge_exact_sum_parts``
+    and turn into the double with ``finish_exact_sum``, giving the same value
+    as one ``exact_double_sum`` over all rows.
+    """
+    value = as_column(value)
+    as_decimal = value.try_cast(EXACT_SUM_TYPE)
+    return F.struct(
+        F.try_sum(as_decimal).alias("dec"),
+        F.sum(value).alias("dbl"),
+        F.count(value).alias("n"),
+        F.count(as_decimal).alias("n_dec"),
+        F.min(F.when(value != F.lit(0.0), F.abs(value))).alias("small"),
+    ).alias(name)
+
+
+def merge_exact_sum_parts(name: str) -> Column:
+    """Aggregate: combine the partial states in struct column ``name``."""
+    part = F.col(name)
+    return F.struct(
+        F.try_sum(part["dec"]).alias("dec"),
+        F.sum(part["dbl"]).alias("dbl"),
+        F.sum(part["n"]).cast("bigint").alias("n"),
+        F.sum(part["n_dec"]).cast("bigint").alias("n_dec"),
+        F.min(part["small"]).alias("small"),
+    ).alias(name)
+
+
+def finish_exact_sum(parts: Column | str) -> Column:
+    """The double total of a partial state (0.0 for no values)."""
+    part = as_column(parts)
+    representable = (part["n"] == part["n_dec"]) & (part["small"].isNull() | (part["small"] >= F.lit(1e-9)))
+    total = F.when(representable & part["dec"].isNotNull(), part["dec"].cast("double")).otherwise(part["dbl"])
+    return F.coalesce(total, F.lit(0.0))
+
+
 def exact_double_sum_if(value: Column | str, cond: Column) -> Column:
     """``exact_double_sum`` over the rows where ``cond`` holds; ``0.0`` when none do."""
     value = as_column(value)

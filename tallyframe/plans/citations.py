@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions import decimal_text, glob_regex, path_segment, split_fields
-from tallyframe.operators import aggregates, citations, parsing, sketches
+from tallyframe.operators import aggregates, citations, graph, parsing, sketches
 from tallyframe.operators.ordering import number_in_order
 from tallyframe.sources.lines import read_line_table, read_text_lines
 from tallyframe.sources.sinks import materialize_stage, tab_line, write_sorted_tsv
@@ -170,6 +170,16 @@ def two_hop_citation_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return citations.two_hop_paths(_edges(spark, tables_dir))
 
 
+def citation_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """PageRank (damping 0.85) of every patent in the citation graph."""
+    return graph.pagerank(_edges(spark, tables_dir))
+
+
+def citation_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per patent, the smallest patent of its connected component (direction ignored)."""
+    return graph.connected_components(_edges(spark, tables_dir))
+
+
 # --- delivery bookkeeping -------------------------------------------------
 
 def file_ingest_log(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -251,7 +261,7 @@ def run_citation_histogram(spark: SparkSession, input_path: str, stage_path: str
 
 def export_day(file_name: str = "file_name"):
     """Export day of a citation file: the date in its second path segment."""
-    return F.try_to_date(path_segment(file_name, 1), F.lit("yyyy-MM-dd"))
+    return F.try_to_date(path_segment(file_name, 1), "yyyy-MM-dd")
 
 
 # --- DuckDB statements of the same results --------------------------------
