@@ -22,7 +22,7 @@ from tallyframe.functions import decimal_text, glob_regex, path_segment, split_f
 from tallyframe.operators import aggregates, citations, graph, parsing, sketches
 from tallyframe.operators.ordering import number_in_order
 from tallyframe.sources.lines import read_line_table, read_text_lines
-from tallyframe.sources.sinks import materialize_stage, tab_line, write_sorted_tsv
+from tallyframe.sources.sinks import materialize_stage, stage_complete, tab_line, write_sorted_tsv
 
 CITE_TABLE = "cite_lines"
 COUNT_TABLE = "count_lines"
@@ -253,8 +253,11 @@ def run_citation_histogram(spark: SparkSession, input_path: str, stage_path: str
     The saved stage stays. If it is already complete, the rerun starts from
     it instead of recounting the exports.
     """
-    counts = citations.citations_received(parsing.cited_values(read_text_lines(spark, input_path)))
-    saved = materialize_stage(counts, stage_path)
+    if stage_complete(spark, stage_path):
+        saved = spark.read.parquet(stage_path)
+    else:
+        counts = citations.citations_received(parsing.cited_values(read_text_lines(spark, input_path)))
+        saved = materialize_stage(counts, stage_path)
     histogram = aggregates.count_of_counts(saved, "citation_count", "citation_count", "patent_count")
     write_sorted_tsv(histogram, output_path, ["citation_count", "patent_count"], [F.asc("citation_count")])
 

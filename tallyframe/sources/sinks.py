@@ -45,7 +45,8 @@ def read_written_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _committed(spark: SparkSession, path: str) -> bool:
+def stage_complete(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` holds a completely written output (its commit marker exists)."""
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
     fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
@@ -60,6 +61,6 @@ def materialize_stage(df: DataFrame, path: str) -> DataFrame:
     stop starts from there; a folder without the marker is refused.
     """
     spark = df.sparkSession
-    if not _committed(spark, path):
+    if not stage_complete(spark, path):
         df.write.mode("errorifexists").parquet(path)
     return spark.read.parquet(path)
