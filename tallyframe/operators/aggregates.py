@@ -42,21 +42,23 @@ def top_k(df: DataFrame, k: int, order: list[Column], rank_col: str | None = "ra
     return best.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def record_audit(parsed: DataFrame, value: str, group_key: str | None = None) -> DataFrame:
+def record_audit(parsed: DataFrame, value: str) -> DataFrame:
     """One row: ``input_rows``, ``accepted_rows``, ``rejected_rows``, ``output_groups``.
 
     A row is accepted when ``value`` is not null; ``output_groups`` counts the
-    distinct ``group_key`` values (default ``value``) among accepted rows.
+    distinct values among accepted rows. Rows are first counted per value
+    (combined map-side; all rejected rows fall in the null group), and the
+    per-value counts are then summed: one scan, one shuffle of at most one row
+    per distinct value and partition.
     """
-    group_key = group_key or value
+    per_value = parsed.groupBy(value).agg(F.count(F.lit(1)).alias("_rows"))
     accepted = F.col(value).isNotNull()
-    totals = parsed.agg(
-        F.count(F.lit(1)).alias("input_rows"),
-        F.count_if(accepted).alias("accepted_rows"),
-        F.count_if(~accepted).alias("rejected_rows"),
+    return per_value.agg(
+        F.coalesce(F.sum("_rows"), F.lit(0)).cast("bigint").alias("input_rows"),
+        F.coalesce(F.sum(F.when(accepted, F.col("_rows"))), F.lit(0)).cast("bigint").alias("accepted_rows"),
+        F.coalesce(F.sum(F.when(~accepted, F.col("_rows"))), F.lit(0)).cast("bigint").alias("rejected_rows"),
+        F.count(value).alias("output_groups"),
     )
-    groups = parsed.where(accepted).select(group_key).distinct().agg(F.count(F.lit(1)).alias("output_groups"))
-    return totals.select("*", groups.scalar().alias("output_groups"))
 
 
 def distinct_count(df: DataFrame, key: str | list[str], out: str) -> DataFrame:

@@ -1,15 +1,19 @@
 """Citation-graph operators over typed edges (``citing``, ``cited``).
 
-All of them are joins and aggregations keyed by patent. A hot patent (one
-that is cited on a large share of lines) is only ever an aggregation key,
-where map-side combining absorbs it, or the build side of a join against a
-table with one row per key, where adaptive skew handling splits the stream
-side. No operator here enumerates pairs of rows within a group.
+All of them are joins and aggregations keyed by patent. They take parsed
+citation rows whose ``citing`` or ``cited`` may be null (malformed lines) and
+count only edges (both parsed) inside the aggregates, so the parse runs once
+per line.
+
+A hot patent (one cited on a large share of lines) is only ever an
+aggregation key, where map-side combining absorbs it, or the key of a join
+against a table with one row per key, where adaptive skew handling splits the
+other side. No operator here enumerates pairs of rows within a group.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Citing ids are grouped into blocks of 2**12 consecutive ids when building a
@@ -17,59 +21,76 @@ from pyspark.sql import functions as F
 _CITED_BY_BLOCK_BITS = 12
 
 
-def citations_received(cited: DataFrame, out: str = "citation_count") -> DataFrame:
-    """In-degree: one row per cited value with the number of its rows."""
-    return cited.groupBy("cited").agg(F.count(F.lit(1)).alias(out))
+def edge_ok() -> Column:
+    """A parsed row is an edge when both its citing and cited values parsed."""
+    return F.col("citing").isNotNull() & F.col("cited").isNotNull()
 
 
-def citations_made(edges: DataFrame) -> DataFrame:
+def citations_received(parsed: DataFrame, out: str = "citation_count") -> DataFrame:
+    """In-degree: one row per cited value with the number of rows naming it.
+
+    ``parsed`` may hold rows whose ``cited`` is null (malformed lines); they
+    form one group whose ``count(cited)`` is zero and which the final filter
+    drops. Filtering on the aggregate, rather than before it, keeps the
+    optimizer from copying the whole parse expression into a row filter, so
+    each line is parsed once.
+    """
+    return parsed.groupBy("cited").agg(F.count("cited").alias(out)).where(F.col(out) > 0)
+
+
+def citations_made(parsed: DataFrame) -> DataFrame:
     """Out-degree: one row per citing value with the number of its edge rows."""
-    return edges.groupBy("citing").agg(F.count(F.lit(1)).alias("citations_made"))
+    return (
+        parsed.groupBy("citing").agg(F.count_if(edge_ok()).alias("citations_made"))
+        .where(F.col("citations_made") > 0)
+    )
 
 
-def citation_degrees(edges: DataFrame) -> DataFrame:
+def citation_degrees(parsed: DataFrame) -> DataFrame:
     """Per patent on either end of an edge: ``cited_count`` and ``citing_count``.
 
     Both ends go through one shuffle: each edge row contributes a received
     mark to its cited patent and a made mark to its citing patent.
     """
-    ends = edges.select(
+    mark = edge_ok().cast("int")
+    ends = parsed.select(
         F.explode(F.array(
-            F.struct(F.col("cited").alias("patent"), F.lit(1).alias("r"), F.lit(0).alias("m")),
-            F.struct(F.col("citing").alias("patent"), F.lit(0).alias("r"), F.lit(1).alias("m")),
+            F.struct(F.col("cited").alias("patent"), mark.alias("r"), F.lit(0).alias("m")),
+            F.struct(F.col("citing").alias("patent"), F.lit(0).alias("r"), mark.alias("m")),
         )).alias("e")
     )
     return ends.groupBy(F.col("e.patent").alias("patent")).agg(
         F.sum("e.r").cast("bigint").alias("cited_count"),
         F.sum("e.m").cast("bigint").alias("citing_count"),
-    )
+    ).where((F.col("cited_count") + F.col("citing_count")) > 0)
 
 
-def self_citations(edges: DataFrame) -> DataFrame:
+def self_citations(parsed: DataFrame) -> DataFrame:
     """Patents citing themselves, with the number of such edge rows."""
+    own = edge_ok() & (F.col("citing") == F.col("cited"))
     return (
-        edges.where(F.col("citing") == F.col("cited"))
-        .groupBy(F.col("cited").alias("patent"))
-        .agg(F.count(F.lit(1)).alias("self_lines"))
+        parsed.groupBy(F.col("cited").alias("patent"))
+        .agg(F.count_if(own).alias("self_lines"))
+        .where(F.col("self_lines") > 0)
     )
 
 
-def duplicate_citations(edges: DataFrame) -> DataFrame:
+def duplicate_citations(parsed: DataFrame) -> DataFrame:
     """(citing, cited) pairs found on two or more edge rows, with their row count."""
     return (
-        edges.groupBy("citing", "cited")
-        .agg(F.count(F.lit(1)).alias("lines"))
+        parsed.groupBy("citing", "cited")
+        .agg(F.count_if(edge_ok()).alias("lines"))
         .where(F.col("lines") >= 2)
     )
 
 
-def distinct_citing_count(edges: DataFrame) -> DataFrame:
+def distinct_citing_count(parsed: DataFrame) -> DataFrame:
     """Per cited patent, the number of distinct citing patents."""
-    pairs = edges.select("cited", "citing").distinct()
+    pairs = parsed.groupBy("cited", "citing").agg(F.count_if(edge_ok()).alias("_n")).where(F.col("_n") > 0)
     return pairs.groupBy("cited").agg(F.count(F.lit(1)).alias("citing_patents"))
 
 
-def cited_by(edges: DataFrame) -> DataFrame:
+def cited_by(parsed: DataFrame) -> DataFrame:
     """Per cited patent, all citing values (duplicates kept) ascending, comma-joined.
 
     The list is built in two steps: first per (cited, block of citing ids),
@@ -79,8 +100,10 @@ def cited_by(edges: DataFrame) -> DataFrame:
     many tasks; only the final concatenation of its (complete) list is one row.
     """
     block = F.shiftright(F.col("citing"), _CITED_BY_BLOCK_BITS).alias("_block")
-    parts = edges.groupBy("cited", block).agg(
-        F.array_join(F.sort_array(F.collect_list("citing")).cast("array<string>"), ",").alias("_part")
+    parts = parsed.groupBy("cited", block).agg(
+        F.sort_array(F.collect_list(F.when(edge_ok(), F.col("citing")))).alias("_ids")
+    ).where(F.size("_ids") > 0).select(
+        "cited", "_block", F.array_join(F.col("_ids").cast("array<string>"), ",").alias("_part")
     )
     return parts.groupBy("cited").agg(
         F.array_join(
@@ -90,7 +113,7 @@ def cited_by(edges: DataFrame) -> DataFrame:
     )
 
 
-def two_hop_paths(edges: DataFrame) -> DataFrame:
+def two_hop_paths(parsed: DataFrame) -> DataFrame:
     """Per patent P, the number of ordered edge-row pairs (A cites B, B cites P).
 
     For each edge row B -> P the number of paths through it is the number of
@@ -98,10 +121,17 @@ def two_hop_paths(edges: DataFrame) -> DataFrame:
     in-degree table (one row per B) and one aggregation; no path is
     materialised.
     """
-    indegree = edges.groupBy(F.col("cited").alias("_mid")).agg(F.count(F.lit(1)).alias("_into_mid"))
-    hops = edges.select(F.col("citing").alias("_mid"), F.col("cited").alias("patent"))
+    indegree = (
+        parsed.groupBy(F.col("cited").alias("_mid")).agg(F.count_if(edge_ok()).alias("_into_mid"))
+        .where(F.col("_into_mid") > 0)
+    )
+    hops = parsed.select(F.col("citing").alias("_from"), F.col("cited").alias("patent"), edge_ok().alias("_ok"))
+    # The in-degree table has no null key, so a null-safe equality joins the
+    # same rows; unlike a plain equality it does not make the optimizer add a
+    # not-null filter that would repeat the parse below the join.
     return (
-        hops.join(indegree, "_mid")
+        hops.join(indegree, F.col("_from").eqNullSafe(F.col("_mid")))
         .groupBy("patent")
-        .agg(F.sum("_into_mid").cast("bigint").alias("paths"))
+        .agg(F.sum(F.when(F.col("_ok"), F.col("_into_mid"))).cast("bigint").alias("paths"))
+        .where(F.col("paths") > 0)
     )

@@ -32,10 +32,11 @@ def approx_distinct(df: DataFrame, key: str, out: str) -> DataFrame:
 def heavy_hitters(df: DataFrame, key: str, phi: float, out: str = "estimated_count") -> DataFrame:
     """Keys making up at least ``phi`` of all rows, with their counts.
 
-    The total row count is a scalar subquery, so the filter needs no join.
+    Rows with a null ``key`` are not counted. The total is a scalar
+    subquery, so the filter needs no join.
     """
-    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias(out))
-    total = df.agg(F.count(F.lit(1))).scalar()
+    counts = df.groupBy(key).agg(F.count(key).alias(out)).where(F.col(out) > 0)
+    total = df.agg(F.count(key)).scalar()
     return counts.where(F.col(out) >= F.lit(phi) * total)
 
 

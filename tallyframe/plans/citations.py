@@ -39,10 +39,18 @@ def _lines(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
 
 
 def _cited(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return parsing.cited_values(_lines(spark, tables_dir)).select("cited")
+    """``cited`` of every line, null where field 1 does not parse."""
+    lines = _lines(spark, tables_dir)
+    return lines.select(parsing.second_int_field(lines, parsing.CITE_SEP).alias("cited"))
+
+
+def _parsed_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """``citing`` and ``cited`` of every line, each null where it does not parse."""
+    return parsing.with_citation(_lines(spark, tables_dir)).select("citing", "cited")
 
 
 def _edges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Edges only: lines whose citing and cited fields both parse."""
     return parsing.citation_edges(_lines(spark, tables_dir)).select("citing", "cited")
 
 
@@ -65,14 +73,12 @@ def citation_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def distinct_cited_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Number of distinct cited patents: the count job's output rows."""
-    return aggregates.distinct_count(_cited(spark, tables_dir), "cited", "patents")
+    return _cited(spark, tables_dir).agg(F.count_distinct("cited").alias("patents"))
 
 
 def citation_record_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Lines read, accepted and rejected, and output groups of the count job."""
-    lines = _lines(spark, tables_dir)
-    parsed = lines.withColumn("cited", parsing.second_int_field(lines, parsing.CITE_SEP))
-    return aggregates.record_audit(parsed.select("cited"), "cited")
+    return aggregates.record_audit(_cited(spark, tables_dir), "cited")
 
 
 def citation_rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -116,7 +122,7 @@ def citation_count_for_glob(spark: SparkSession, tables_dir: str, pattern: str =
     prefix = pattern.split("*", 1)[0]
     lines = _lines(spark, tables_dir).where(F.col("file_name").startswith(prefix))
     lines = lines.where(F.col("file_name").rlike(glob_regex(pattern)))
-    return citations.citations_received(parsing.cited_values(lines).select("cited"))
+    return citations.citations_received(lines.select(parsing.second_int_field(lines, parsing.CITE_SEP).alias("cited")))
 
 
 # --- rankings -------------------------------------------------------------
@@ -137,37 +143,37 @@ def top_cited(spark: SparkSession, tables_dir: str, k: int = TOP_CITED_K) -> Dat
 
 def cited_by(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cited patent, the comma-joined ascending list of patents citing it."""
-    return citations.cited_by(_edges(spark, tables_dir))
+    return citations.cited_by(_parsed_edges(spark, tables_dir))
 
 
 def citations_made(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Out-degree per citing patent."""
-    return citations.citations_made(_edges(spark, tables_dir))
+    return citations.citations_made(_parsed_edges(spark, tables_dir))
 
 
 def citation_degrees(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Citations received and made, per patent on either side of an edge."""
-    return citations.citation_degrees(_edges(spark, tables_dir))
+    return citations.citation_degrees(_parsed_edges(spark, tables_dir))
 
 
 def self_citations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Patents citing themselves and how many lines do so."""
-    return citations.self_citations(_edges(spark, tables_dir))
+    return citations.self_citations(_parsed_edges(spark, tables_dir))
 
 
 def duplicate_citations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Citation pairs listed on more than one line."""
-    return citations.duplicate_citations(_edges(spark, tables_dir))
+    return citations.duplicate_citations(_parsed_edges(spark, tables_dir))
 
 
 def distinct_citing_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cited patent, the number of distinct citing patents."""
-    return citations.distinct_citing_count(_edges(spark, tables_dir))
+    return citations.distinct_citing_count(_parsed_edges(spark, tables_dir))
 
 
 def two_hop_citation_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per patent, the number of two-step citation paths ending at it."""
-    return citations.two_hop_paths(_edges(spark, tables_dir))
+    return citations.two_hop_paths(_parsed_edges(spark, tables_dir))
 
 
 def citation_pagerank(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -238,7 +244,8 @@ def run_citation_count(spark: SparkSession, input_path: str, output_path: str) -
     Reads every file matching ``input_path``, writes lines ascending by cited
     into ``output_path`` (which must not exist) and returns the job counters.
     """
-    counts = citations.citations_received(parsing.cited_values(read_text_lines(spark, input_path)))
+    lines = read_text_lines(spark, input_path)
+    counts = citations.citations_received(lines.select(parsing.second_int_field(lines, parsing.CITE_SEP).alias("cited")))
     observed = Observation("citation_count")
     ordered = counts.orderBy("cited").observe(observed, F.count(F.lit(1)).alias("patents"))
     ordered.select(tab_line(decimal_text("cited"), "citation_count").alias("value")) \
@@ -256,7 +263,10 @@ def run_citation_histogram(spark: SparkSession, input_path: str, stage_path: str
     if stage_complete(spark, stage_path):
         saved = spark.read.parquet(stage_path)
     else:
-        counts = citations.citations_received(parsing.cited_values(read_text_lines(spark, input_path)))
+        lines = read_text_lines(spark, input_path)
+        counts = citations.citations_received(
+            lines.select(parsing.second_int_field(lines, parsing.CITE_SEP).alias("cited"))
+        )
         saved = materialize_stage(counts, stage_path)
     histogram = aggregates.count_of_counts(saved, "citation_count", "citation_count", "patent_count")
     write_sorted_tsv(histogram, output_path, ["citation_count", "patent_count"], [F.asc("citation_count")])

@@ -25,8 +25,12 @@ def _parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _histogram(parsed: DataFrame) -> DataFrame:
-    valid = parsed.where(F.col("count").isNotNull())
-    return aggregates.count_of_counts(valid, "count", "citation_count", "patent_count")
+    """Valid lines per parsed count; malformed lines form a null group that is dropped."""
+    return (
+        parsed.groupBy(F.col("count").cast("bigint").alias("citation_count"))
+        .agg(F.count("count").alias("patent_count"))
+        .where(F.col("patent_count") > 0)
+    )
 
 
 def count_of_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

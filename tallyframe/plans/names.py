@@ -36,13 +36,22 @@ def _list_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def share_by(tagged: DataFrame, keys: list[str]) -> DataFrame:
-    """Per group: matched share, matched rows and total share of tagged facts."""
-    matched = F.col("matched")
+    """Per group: matched share, matched rows and total share of tagged facts.
+
+    When ``tagged`` still holds rejected lines (a non-null ``reason``), only
+    valid facts count and groups without one are dropped after aggregating.
+    Folding validity into the aggregates, instead of filtering first, keeps
+    the optimizer from copying the parse into a row filter, so each line is
+    split and parsed once.
+    """
+    valid = F.col("reason").isNull() if "reason" in tagged.columns else F.lit(True)
+    matched = F.col("matched") & valid
     return tagged.groupBy(*keys).agg(
         exact_double_sum_if("percent", matched).alias("matched_percent"),
         F.count_if(matched).alias("matched_count"),
-        exact_double_sum("percent").alias("total_percent"),
-    )
+        exact_double_sum(F.when(valid, F.col("percent"))).alias("total_percent"),
+        F.count_if(valid).alias("_valid_rows"),
+    ).where(F.col("_valid_rows") > 0).drop("_valid_rows")
 
 
 def tag_facts(facts: DataFrame, entries: DataFrame) -> DataFrame:
@@ -51,7 +60,8 @@ def tag_facts(facts: DataFrame, entries: DataFrame) -> DataFrame:
 
 
 def _tagged(spark: SparkSession, tables_dir: str, list_name: str) -> DataFrame:
-    facts = parsing.name_facts(_fact_lines(spark, tables_dir))
+    """Every fact line, parsed (``reason`` null when valid) and tagged against the list."""
+    facts = parsing.with_name_fact(_fact_lines(spark, tables_dir))
     return tag_facts(facts, entries_of(_list_lines(spark, tables_dir), list_name))
 
 
@@ -73,14 +83,18 @@ def name_list_share_by_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     Every list gets a row for every (year, sex), with zeros where nothing
     matched; the list names are the handful of list files the job reads.
     """
-    facts = parsing.name_facts(_fact_lines(spark, tables_dir)).withColumn("uname", upper_key("name"))
+    facts = parsing.with_name_fact(_fact_lines(spark, tables_dir)).withColumn("uname", upper_key("name"))
+    valid = F.col("reason").isNull()
     entries = list_entries(_list_lines(spark, tables_dir)).withColumnRenamed("file_name", "list_name")
-    totals = facts.groupBy("year", "gender").agg(exact_double_sum("percent").alias("total_percent"))
+    totals = facts.groupBy("year", "gender").agg(
+        exact_double_sum(F.when(valid, F.col("percent"))).alias("total_percent"),
+        F.count_if(valid).alias("_valid_rows"),
+    ).where(F.col("_valid_rows") > 0).drop("_valid_rows")
     hits = facts.join(broadcast_if_bounded(entries), F.col("uname") == F.col("entry"))
     matched = hits.groupBy("list_name", "year", "gender").agg(
-        exact_double_sum("percent").alias("matched_percent"),
-        F.count(F.lit(1)).alias("matched_count"),
-    )
+        exact_double_sum(F.when(valid, F.col("percent"))).alias("matched_percent"),
+        F.count_if(valid).alias("matched_count"),
+    ).where(F.col("matched_count") > 0)
     list_names = sorted(r["list_name"] for r in entries.select("list_name").distinct().collect())
     grid = totals.withColumn("list_name", F.explode(F.array(*[F.lit(n) for n in list_names])))
     return grid.join(matched, ["list_name", "year", "gender"], "left").select(
@@ -98,7 +112,7 @@ def load_name_list(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def lookup_mark_join(spark: SparkSession, tables_dir: str, list_name: str = DEFAULT_LIST) -> DataFrame:
     """Every valid fact exactly once, tagged as on or off the list."""
-    tagged = _tagged(spark, tables_dir, list_name)
+    tagged = _tagged(spark, tables_dir, list_name).where(F.col("reason").isNull())
     return tagged.select("file_name", "line_no", "year", "name", "percent", "gender", "matched")
 
 
@@ -162,7 +176,7 @@ def run_name_list_share(spark: SparkSession, facts_path: str, lookup_path: str,
     refuses an existing output folder.
     """
     entries = read_lookup_text(spark, lookup_path)
-    facts = parsing.name_facts(read_text_lines(spark, facts_path))
+    facts = parsing.with_name_fact(read_text_lines(spark, facts_path))
     lines = share_report_line(share_by(tag_facts(facts, entries), ["year", "gender"]))
     lines.orderBy("_key").select(F.col("line").alias("value")).write.mode("errorifexists").text(output_path)
 

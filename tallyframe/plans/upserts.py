@@ -5,7 +5,9 @@ their contribution to a stored, versioned table (see
 ``tallyframe.streaming.tables``). A ledger records which files each run
 merged. A file is merged at most once: lines of files already in the ledger
 of earlier runs are skipped, repeated lines within a run count once, and
-rerunning a finished run changes nothing.
+rerunning a finished run changes nothing. The ledger holds one row per
+file; adaptive execution broadcasts it while its measured size is small and
+shuffles otherwise.
 """
 
 from __future__ import annotations
@@ -15,7 +17,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tallyframe.operators import parsing
-from tallyframe.operators.joins import broadcast_if_bounded
 from tallyframe.session import scratch_dir
 from tallyframe.sources.lines import read_line_table
 from tallyframe.streaming.jobs import CITED_COUNT_SCHEMA, merge_counts
@@ -36,7 +37,7 @@ def merge_citation_run(spark: SparkSession, run_lines: DataFrame, run: int, stor
     if counts.has_version(run):
         return
     earlier = ledger.read(before=run).select("file_name").distinct()
-    fresh = run_lines.join(broadcast_if_bounded(earlier), "file_name", "left_anti")
+    fresh = run_lines.join(earlier, "file_name", "left_anti")
     ledger.append(run, fresh.select("file_name").distinct().withColumn("run", F.lit(run).cast("bigint")))
     lines = fresh.dropDuplicates(["file_name", "line_no"])
     increments = parsing.cited_values(lines).groupBy("cited").agg(F.count(F.lit(1)).alias("citation_count"))

@@ -16,7 +16,8 @@ Merges only touch aggregated rows: each micro-batch is first reduced to its
 own per-key increments, which are then added to the stored table.
 
 The ``run_*`` functions process everything that has landed (trigger
-``availableNow``) and return the resulting table.
+``availableNow``, at most ``files_per_batch`` files per micro-batch) and
+return the resulting table.
 """
 
 from __future__ import annotations
@@ -110,7 +111,8 @@ def _valid_cited(batch: DataFrame) -> DataFrame:
     return parsing.cited_values(batch)
 
 
-def run_citation_count(spark: SparkSession, landing_dir: str, work_dir: str) -> DataFrame:
+def run_citation_count(spark: SparkSession, landing_dir: str, work_dir: str,
+                       files_per_batch: int = 1) -> DataFrame:
     """Per-patent citation counts kept current as citation files land."""
     table = VersionedTable(spark, f"{work_dir}/counts", CITED_COUNT_SCHEMA)
 
@@ -118,11 +120,12 @@ def run_citation_count(spark: SparkSession, landing_dir: str, work_dir: str) ->
         increments = _valid_cited(batch).groupBy("cited").agg(F.count(F.lit(1)).alias("citation_count"))
         merge_counts(table, batch_id, increments, ["cited"], "citation_count")
 
-    _run(landing_stream(spark, landing_dir), f"{work_dir}/checkpoint", handle)
+    _run(landing_stream(spark, landing_dir, files_per_batch), f"{work_dir}/checkpoint", handle)
     return table.latest()
 
 
-def run_citation_histogram(spark: SparkSession, landing_dir: str, work_dir: str) -> DataFrame:
+def run_citation_histogram(spark: SparkSession, landing_dir: str, work_dir: str,
+                           files_per_batch: int = 1) -> DataFrame:
     """The citation-count histogram, replaced after every batch of landed files.
 
     Per batch, each touched patent moves from its old count n to n + k: the
@@ -156,11 +159,12 @@ def run_citation_histogram(spark: SparkSession, landing_dir: str, work_dir: str)
                      ["cited"], "citation_count")
         increments.unpersist()
 
-    _run(landing_stream(spark, landing_dir), f"{work_dir}/checkpoint", handle)
+    _run(landing_stream(spark, landing_dir, files_per_batch), f"{work_dir}/checkpoint", handle)
     return histogram.latest()
 
 
-def run_daily_citation_counts(spark: SparkSession, landing_dir: str, work_dir: str) -> DataFrame:
+def run_daily_citation_counts(spark: SparkSession, landing_dir: str, work_dir: str,
+                              files_per_batch: int = 1) -> DataFrame:
     """Citation counts per export day (from the file path) and cited patent.
 
     A late file adds to the export day it belongs to, whenever it lands;
@@ -177,13 +181,14 @@ def run_daily_citation_counts(spark: SparkSession, landing_dir: str, work_dir: s
         )
         merge_counts(table, batch_id, increments, ["export_day", "cited"], "citation_count")
 
-    _run(landing_stream(spark, landing_dir), f"{work_dir}/checkpoint", handle)
+    _run(landing_stream(spark, landing_dir, files_per_batch), f"{work_dir}/checkpoint", handle)
     return table.latest().select(F.col("export_day").cast("date").alias("export_day"), "cited", "citation_count")
 
 
-def run_citation_quarantine(spark: SparkSession, landing_dir: str, work_dir: str) -> DataFrame:
+def run_citation_quarantine(spark: SparkSession, landing_dir: str, work_dir: str,
+                            files_per_batch: int = 1) -> DataFrame:
     """Citation lines that cannot be counted, appended to a quarantine table as files land."""
-    stream = landing_stream(spark, landing_dir)
+    stream = landing_stream(spark, landing_dir, files_per_batch)
     parsed = stream.withColumn("cited", parsing.second_int_field(stream, parsing.CITE_SEP))
     rejected = parsing.rejected_lines(parsed, "cited", ["file_name", "line_no", "line", "received_at"])
     output = f"{work_dir}/quarantine"
@@ -196,7 +201,8 @@ def run_citation_quarantine(spark: SparkSession, landing_dir: str, work_dir: str
 WORD_COUNT_SCHEMA = _count_schema([StructField("word", StringType())], "word_count")
 
 
-def run_word_count(spark: SparkSession, landing_dir: str, work_dir: str) -> DataFrame:
+def run_word_count(spark: SparkSession, landing_dir: str, work_dir: str,
+                   files_per_batch: int = 1) -> DataFrame:
     """Word counts kept current as text files land."""
     table = VersionedTable(spark, f"{work_dir}/words", WORD_COUNT_SCHEMA)
 
@@ -204,7 +210,7 @@ def run_word_count(spark: SparkSession, landing_dir: str, work_dir: str) -> Data
         increments = tokens.word_counts(tokens.words(batch))
         merge_counts(table, batch_id, increments, ["word"], "word_count")
 
-    _run(landing_stream(spark, landing_dir), f"{work_dir}/checkpoint", handle)
+    _run(landing_stream(spark, landing_dir, files_per_batch), f"{work_dir}/checkpoint", handle)
     return table.latest()
 
 
@@ -227,7 +233,8 @@ SHARE_STATE_SCHEMA = StructType([
 ])
 
 
-def run_name_list_share(spark: SparkSession, landing_dir: str, entries: DataFrame, work_dir: str) -> DataFrame:
+def run_name_list_share(spark: SparkSession, landing_dir: str, entries: DataFrame, work_dir: str,
+                        files_per_batch: int = 1) -> DataFrame:
     """Per-year, per-sex name-list share kept current as name fact files land.
 
     ``entries`` is the static lookup list (column ``entry``, upper-cased). The
@@ -256,7 +263,7 @@ def run_name_list_share(spark: SparkSession, landing_dir: str, entries: DataFram
         )
         table.commit(batch_id, merged)
 
-    _run(landing_stream(spark, landing_dir), f"{work_dir}/checkpoint", handle)
+    _run(landing_stream(spark, landing_dir, files_per_batch), f"{work_dir}/checkpoint", handle)
     return table.latest().select(
         "year", "gender",
         finish_exact_sum("matched_parts").alias("matched_percent"),
@@ -265,9 +272,10 @@ def run_name_list_share(spark: SparkSession, landing_dir: str, entries: DataFram
     )
 
 
-def run_name_fact_quarantine(spark: SparkSession, landing_dir: str, work_dir: str) -> DataFrame:
+def run_name_fact_quarantine(spark: SparkSession, landing_dir: str, work_dir: str,
+                             files_per_batch: int = 1) -> DataFrame:
     """Malformed name fact lines, with the reason, appended as files land."""
-    parsed = parsing.with_name_fact(landing_stream(spark, landing_dir))
+    parsed = parsing.with_name_fact(landing_stream(spark, landing_dir, files_per_batch))
     rejected = parsed.where(F.col("reason").isNotNull()).select(
         "file_name", "line_no", "line", "received_at", "reason"
     )
@@ -312,7 +320,8 @@ def latest_fact_per_key(facts: DataFrame) -> DataFrame:
     return best.select(*_FACT_KEY, "_row.percent", "_row.file_name", "_row.line_no", "_row.received_at")
 
 
-def run_name_fact_upsert(spark: SparkSession, landing_dir: str, work_dir: str) -> tuple[DataFrame, DataFrame]:
+def run_name_fact_upsert(spark: SparkSession, landing_dir: str, work_dir: str,
+                         files_per_batch: int = 1) -> tuple[DataFrame, DataFrame]:
     """Merge landed name fact files into a fact table keyed by registry, year, name and sex.
 
     Returns the fact table and the quarantine of rejected lines.
@@ -334,7 +343,7 @@ def run_name_fact_upsert(spark: SparkSession, landing_dir: str, work_dir: str) -
         facts_table.commit(batch_id, merged)
         parsed.unpersist()
 
-    _run(landing_stream(spark, landing_dir), f"{work_dir}/checkpoint", handle)
+    _run(landing_stream(spark, landing_dir, files_per_batch), f"{work_dir}/checkpoint", handle)
     return facts_table.latest(), rejected_log.read()
 
 
