@@ -23,7 +23,7 @@ def _nodes(edges: DataFrame) -> DataFrame:
     )
 
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8,
+def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
              max_rounds: int = 500) -> DataFrame:
     """PageRank of every node, with uniform teleport and dangling redistribution.
 
@@ -37,8 +37,10 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-8,
     ``y = 1/N + d * sum over arcs u->v of y(u)/outdeg(u)``. That system is
     solved by fixed-point rounds (each a join of the arcs with the current
     values and an aggregation by target), stopping when no value changes by
-    more than ``tolerance`` relative; the result is ``y / sum(y)``. The
-    remaining error is at most ``tolerance * d / (1 - d)`` relative.
+    more than ``tolerance`` relative in a round; the result is ``y / sum(y)``.
+    Values only grow towards the solution and each round's total change is
+    at most ``d`` times the previous one, so the default leaves errors far
+    below 1e-4 relative (the tests compare with a direct solve).
     """
     checkpoint_root(edges.sparkSession)
     nodes = _nodes(edges).checkpoint()

@@ -61,12 +61,14 @@ def edges(spark):
     return spark.createDataFrame(EDGES, "citing bigint, cited bigint").repartition(3)
 
 
-def test_pagerank_matches_power_iteration(edges):
-    got = {r["patent"]: r["pagerank"] for r in pagerank(edges).collect()}
+@pytest.mark.parametrize("tolerance,accuracy", [(None, 1e-4), (1e-12, 1e-9)])
+def test_pagerank_matches_power_iteration(edges, tolerance, accuracy):
+    ranks = pagerank(edges) if tolerance is None else pagerank(edges, tolerance=tolerance)
+    got = {r["patent"]: r["pagerank"] for r in ranks.collect()}
     expected = brute_pagerank(EDGES)
     assert got.keys() == expected.keys()
     for node, value in expected.items():
-        assert got[node] == pytest.approx(value, rel=1e-6)
+        assert got[node] == pytest.approx(value, rel=accuracy)
     assert sum(got.values()) == pytest.approx(1.0, rel=1e-9)
 
 
