@@ -117,6 +117,20 @@ def name_facts(lines: DataFrame, line: str = "line") -> DataFrame:
     return with_name_fact(lines, line).where(F.col("reason").isNull()).drop("reason")
 
 
+def project_fields(lines: DataFrame, sep: str, positions: dict[str, int], line: str = "line") -> DataFrame:
+    """Add the fields at the given 0-based ``positions`` as named text columns.
+
+    Other fields are ignored; a position past the end gives null.
+    """
+    fields = split_fields(line, sep)
+    return lines.withColumns({name: F.get(fields, index) for name, index in positions.items()})
+
+
+def filter_arity(lines: DataFrame, sep: str, n: int, line: str = "line") -> DataFrame:
+    """Keep the lines with exactly ``n`` fields, silently dropping the others."""
+    return lines.where(F.size(split_fields(line, sep)) == F.lit(n))
+
+
 def short_lines(lines: DataFrame, sep: str, line: str = "line") -> DataFrame:
     """Lines with fewer than two fields: the lines that make a key/value job fail."""
     trimmed = F.rtrim(F.col(line), F.lit(sep))

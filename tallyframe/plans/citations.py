@@ -125,6 +125,22 @@ def citation_count_for_glob(spark: SparkSession, tables_dir: str, pattern: str =
     return citations.citations_received(lines.select(parsing.second_int_field(lines, parsing.CITE_SEP).alias("cited")))
 
 
+def citation_count_by_export_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid citation lines per export day (the date in the file path) and cited patent.
+
+    Every row counts, repeated rows too: it is the per-day breakdown of the
+    citation count, for spotting days whose exports add unusually many
+    citations of a patent.
+    """
+    lines = _lines(spark, tables_dir)
+    parsed = lines.select(export_day().alias("export_day"),
+                          parsing.second_int_field(lines, parsing.CITE_SEP).alias("cited"))
+    return (
+        parsed.groupBy("export_day", "cited").agg(F.count("cited").alias("citation_count"))
+        .where(F.col("citation_count") > 0)
+    )
+
+
 # --- rankings -------------------------------------------------------------
 
 def most_cited(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -368,6 +384,10 @@ FROM (SELECT file_name, line_no, count(*) AS copies, max(received_at) AS receive
       FROM typed GROUP BY file_name, line_no)
 GROUP BY file_name"""
 
+CITATION_COUNT_BY_EXPORT_DAY_SQL = CITE_TYPED_CTE + """
+SELECT TRY_CAST(split_part(file_name, '/', 2) AS DATE) AS export_day, cited, count(*) AS citation_count
+FROM valid GROUP BY 1, 2"""
+
 CITATION_COUNT_TSV_SQL = CITE_TYPED_CTE + """
 SELECT row_number() OVER (ORDER BY cited) AS position,
        CAST(cited AS VARCHAR) || chr(9) || CAST(citation_count AS VARCHAR) AS line FROM counts"""

@@ -152,6 +152,26 @@ def unmatched_list_names(spark: SparkSession, tables_dir: str) -> DataFrame:
     return entries.join(hit.distinct(), "entry", "left_anti").select("file_name", "entry")
 
 
+def top_name_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per year and sex, the most popular name: the largest share summed over all facts.
+
+    Names compare upper-cased, so spellings differing only in case are one
+    name; ties go to the name that sorts first. Shares are summed per name
+    first (combined map-side), then each (year, sex) keeps its best name with
+    a ``min_by`` aggregate, so no group is ever sorted as a whole.
+    """
+    facts = parsing.with_name_fact(_fact_lines(spark, tables_dir))
+    valid = F.col("reason").isNull()
+    per_name = facts.groupBy("year", "gender", upper_key("name").alias("name")).agg(
+        exact_double_sum(F.when(valid, F.col("percent"))).alias("total_percent"),
+        F.count_if(valid).alias("_valid_rows"),
+    ).where(F.col("_valid_rows") > 0)
+    best = per_name.groupBy("year", "gender").agg(
+        F.min_by(F.struct("name", "total_percent"), F.struct(-F.col("total_percent"), F.col("name"))).alias("_best")
+    )
+    return best.select("year", "gender", "_best.name", "_best.total_percent")
+
+
 def share_report_line(share: DataFrame) -> DataFrame:
     """Report lines ``year TAB gender TAB matched TAB count TAB total`` with their sort key."""
     return share.select(
@@ -247,6 +267,15 @@ SELECT (SELECT count(*) FROM fl) AS input_rows, (SELECT count(*) FROM facts) AS
        (SELECT count(*) FROM fl WHERE len(f) <> 4) AS wrong_arity_rows,
        (SELECT count(*) FROM typed WHERE year IS NULL OR percent IS NULL) AS bad_number_rows"""
 
+TOP_NAME_PER_YEAR_SQL = FACT_TYPED_CTE + """
+SELECT year, gender, name, total_percent FROM (
+  SELECT year, gender, name, total_percent,
+         row_number() OVER (PARTITION BY year, gender ORDER BY total_percent DESC, name) AS rn
+  FROM (SELECT year, gender, replace(replace(upper(name), 'ẞ', 'SS'), 'ß', 'SS') AS name,
+               sum(percent) AS total_percent
+        FROM facts GROUP BY 1, 2, 3))
+WHERE rn = 1"""
+
 UNMATCHED_LIST_NAMES_SQL = FACT_TYPED_CTE + """
 SELECT file_name, entry FROM entries
 WHERE entry NOT IN (SELECT replace(replace(upper(name), 'ẞ', 'SS'), 'ß', 'SS') FROM facts)"""

@@ -102,3 +102,13 @@ def test_glob_regex_star_stays_within_a_segment():
     assert not rx.match("cite/2014-08-09/sub/cite-000.txt")
     assert not rx.match("cite/2014-09-09/cite-000.txt")
     assert not rx.match("cite/2014-08-09/cite-000.txt.bak")
+
+
+def test_project_fields_and_filter_arity(spark):
+    from tallyframe.operators.parsing import filter_arity, project_fields
+
+    df = spark.createDataFrame([("a,b,c,d",), ("x,y",), ("p,q,r,s,,",), ("",)], "line string")
+    kept = filter_arity(df, ",", 4)
+    assert sorted(r[0] for r in kept.collect()) == ["a,b,c,d", "p,q,r,s,,"]
+    picked = project_fields(df, ",", {"second": 1, "fourth": 3}).orderBy("line").collect()
+    assert [(r["second"], r["fourth"]) for r in picked] == [(None, None), ("b", "d"), ("q", "s"), ("y", None)]
