@@ -1,14 +1,16 @@
 """Iterative graph algorithms on citation edges: PageRank and connected components.
 
 Both run as a short driver loop of Spark jobs. Each round reads the previous
-round's result from a reliable checkpoint in the shared checkpoint folder,
-which keeps the lineage (and the cost of recovering a lost executor) one round
-deep. The loop only pulls a single number per round to the driver, to decide
-whether to stop.
+round's result from a table or reliable checkpoint written to the shared
+checkpoint folder, which keeps the lineage (and the cost of recovering a lost
+executor) one round deep. The loop only pulls a single number per round to
+the driver, to decide whether to stop.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -24,7 +26,7 @@ def _nodes(edges: DataFrame) -> DataFrame:
 
 
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
-             max_rounds: int = 500) -> DataFrame:
+             max_rounds: int = 500, buckets: int | None = None) -> DataFrame:
     """PageRank of every node, with uniform teleport and dangling redistribution.
 
     Nodes are all values on either end of ``edges`` (``citing``, ``cited``);
@@ -35,44 +37,64 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
     Because dangling mass is spread uniformly, just like the teleport, the
     ranks are proportional to the solution ``y`` of the plain linear system
     ``y = 1/N + d * sum over arcs u->v of y(u)/outdeg(u)``. That system is
-    solved by fixed-point rounds (each a join of the arcs with the current
-    values and an aggregation by target), stopping when no value changes by
-    more than ``tolerance`` relative in a round; the result is ``y / sum(y)``.
-    Values only grow towards the solution and each round's total change is
-    at most ``d`` times the previous one, so the default leaves errors far
-    below 1e-4 relative (the tests compare with a direct solve).
+    solved by fixed-point rounds, stopping when no value changes by more than
+    ``tolerance`` relative in a round; the result is ``y / sum(y)``. Values
+    only grow towards the solution and each round's total change is at most
+    ``d`` times the previous one, so the default leaves errors far below 1e-4
+    relative (the tests compare with a direct solve).
+
+    The weighted arcs are written once as a table bucketed by source, and
+    each round's values as a table bucketed by node into the same number of
+    buckets, both in the shared checkpoint folder. The arcs-values join then
+    needs no shuffle at all, and a round moves only the partially summed
+    contributions per target; the arcs, by far the larger side, never move
+    again after the first write.
     """
-    checkpoint_root(edges.sparkSession)
-    nodes = _nodes(edges).checkpoint()
-    n = nodes.count()
-    arcs = edges.where(F.col("citing") != F.col("cited")).select("citing", "cited").distinct()
-    out_degree = arcs.groupBy("citing").agg(F.count(F.lit(1)).alias("_out"))
-    weighted = arcs.join(out_degree, "citing").select(
-        F.col("citing").alias("src"), F.col("cited").alias("dst"),
-        (F.lit(damping) / F.col("_out")).alias("w"),
-    ).checkpoint()
-    base = F.lit(1.0 / n)
-    values = nodes.select("node", base.alias("y"))
-    for _ in range(max_rounds):
-        inflow = (
-            weighted.join(values, F.col("src") == F.col("node"))
-            .groupBy("dst")
-            .agg(F.sum(F.col("w") * F.col("y")).alias("_in"))
-        )
-        updated = values.join(inflow, F.col("node") == F.col("dst"), "left").select(
-            "node",
-            (base + F.coalesce(F.col("_in"), F.lit(0.0))).alias("y"),
-            F.abs(base + F.coalesce(F.col("_in"), F.lit(0.0)) - F.col("y")).alias("_change"),
-        )
-        updated = updated.checkpoint()
-        worst = updated.agg(F.max(F.col("_change") / F.col("y"))).first()[0]
-        values = updated.select("node", "y")
-        if worst is None or worst <= tolerance:
-            break
-    else:
-        raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
-    total = values.agg(F.sum("y")).scalar()
-    return values.select(F.col("node").alias("patent"), (F.col("y") / total).alias("pagerank"))
+    spark = edges.sparkSession
+    folder = f"{checkpoint_root(spark)}/pagerank-{uuid.uuid4().hex}"
+    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    tables: list[str] = []
+
+    def save(df: DataFrame, key: str, name: str) -> DataFrame:
+        table = f"tallyframe_pagerank_{folder.rsplit('-', 1)[1]}_{name}"
+        df.write.bucketBy(buckets, key).option("path", f"{folder}/{name}").saveAsTable(table)
+        tables.append(table)
+        return spark.table(table)
+
+    try:
+        nodes = _nodes(edges)
+        n = nodes.count()
+        base = F.lit(1.0 / n)
+        arcs = edges.where(F.col("citing") != F.col("cited")).select("citing", "cited").distinct()
+        out_degree = arcs.groupBy("citing").agg(F.count(F.lit(1)).alias("_out"))
+        weighted = save(arcs.join(out_degree, "citing").select(
+            F.col("citing").alias("src"), F.col("cited").alias("dst"),
+            (F.lit(damping) / F.col("_out")).alias("w"),
+        ), "src", "arcs")
+        values = save(nodes.select("node", base.alias("y")), "node", "round_0")
+        for round_no in range(1, max_rounds + 1):
+            inflow = (
+                weighted.join(values, F.col("src") == F.col("node"))
+                .groupBy("dst")
+                .agg(F.sum(F.col("w") * F.col("y")).alias("_in"))
+            )
+            new_y = base + F.coalesce(F.col("_in"), F.lit(0.0))
+            updated = values.join(inflow, F.col("node") == F.col("dst"), "left").select(
+                "node", new_y.alias("y"), (F.abs(new_y - F.col("y")) / new_y).alias("_change"),
+            )
+            values = save(updated, "node", f"round_{round_no}")
+            worst = values.agg(F.max("_change")).first()[0]
+            values = values.select("node", "y")
+            if worst is None or worst <= tolerance:
+                break
+        else:
+            raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
+        final = spark.read.parquet(f"{folder}/round_{round_no}")
+    finally:
+        for table in tables:
+            spark.sql(f"DROP TABLE IF EXISTS {table}")
+    total = final.agg(F.sum("y")).scalar()
+    return final.select(F.col("node").alias("patent"), (F.col("y") / total).alias("pagerank"))
 
 
 def _undirected(pairs: DataFrame) -> DataFrame:
