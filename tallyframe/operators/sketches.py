@@ -20,8 +20,10 @@ from pyspark.sql import functions as F
 # error allowance is two and a half standard deviations.
 DISTINCT_RSD = 0.01
 
-# percentile_approx accuracy: rank error at most 1/accuracy of the row count.
-QUANTILE_ACCURACY = 100_000
+# percentile_approx accuracy: rank error at most 1/accuracy of the row count,
+# ten times finer than a 0.1% rank allowance. The partial summaries grow with
+# the accuracy and are merged in one task, so it is not set finer than needed.
+QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct(df: DataFrame, key: str, out: str) -> DataFrame:
