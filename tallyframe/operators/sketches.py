@@ -35,10 +35,12 @@ def heavy_hitters(df: DataFrame, key: str, phi: float, out: str = "estimated_cou
     """Keys making up at least ``phi`` of all rows, with their counts.
 
     Rows with a null ``key`` are not counted. The total is a scalar
-    subquery, so the filter needs no join.
+    subquery over the same per-key counts, so the filter needs no join and
+    Spark reuses the counts' shuffle for it instead of reading the rows again.
     """
-    counts = df.groupBy(key).agg(F.count(key).alias(out)).where(F.col(out) > 0)
-    total = df.agg(F.count(key)).scalar()
+    keyed = df.groupBy(key).agg(F.count(key).alias(out))
+    counts = keyed.where(F.col(out) > 0)
+    total = keyed.agg(F.sum(out)).scalar()
     return counts.where(F.col(out) >= F.lit(phi) * total)
 
 

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions import utf16_length
+from tallyframe.functions import split_fields, utf16_length
 from tallyframe.operators import aggregates, sketches, tokens
 from tallyframe.operators.ordering import number_in_order
 from tallyframe.sources.lines import read_line_table, read_text_lines
@@ -109,16 +109,26 @@ def word_count_tsv(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def text_record_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Lines read, empty and space-only lines, tokens and distinct words."""
-    lines = _lines(spark, tables_dir)
+    """Lines read, empty and space-only lines, tokens and distinct words.
+
+    One pass: each line becomes its tokens (or one empty row when it has
+    none) carrying the line's flags; line totals count each line's first row.
+    The distinct-word count groups by word first, combining map-side.
+    """
     line = F.col("line")
-    distinct_words = tokens.words(lines).distinct().agg(F.count(F.lit(1))).scalar()
-    return lines.agg(
-        F.count(F.lit(1)).alias("input_rows"),
-        F.count_if(line == F.lit("")).alias("empty_lines"),
-        F.count_if((line != F.lit("")) & (F.rtrim(line, F.lit(" ")) == F.lit(""))).alias("blank_lines"),
-        F.sum(tokens.token_count("line")).cast("bigint").alias("tokens"),
-    ).select("*", distinct_words.alias("distinct_words"))
+    flagged = _lines(spark, tables_dir).select(
+        (line == F.lit("")).alias("_empty"),
+        ((line != F.lit("")) & (F.rtrim(line, F.lit(" ")) == F.lit(""))).alias("_blank"),
+        F.posexplode_outer(split_fields("line", tokens.WORD_SEP)).alias("_pos", "word"),
+    )
+    first = F.col("_pos").isNull() | (F.col("_pos") == F.lit(0))
+    return flagged.agg(
+        F.count_if(first).alias("input_rows"),
+        F.count_if(first & F.col("_empty")).alias("empty_lines"),
+        F.count_if(first & F.col("_blank")).alias("blank_lines"),
+        F.count("word").alias("tokens"),
+        F.count_distinct("word").alias("distinct_words"),
+    )
 
 
 def approx_top_words(spark: SparkSession, tables_dir: str, phi: float = HEAVY_HITTER_PHI) -> DataFrame:
