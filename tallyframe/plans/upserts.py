@@ -2,12 +2,13 @@
 
 A merge run takes the lines of the files that landed on one day and adds
 their contribution to a stored, versioned table (see
-``tallyframe.streaming.tables``). A ledger records which files each run
-merged. A file is merged at most once: lines of files already in the ledger
-of earlier runs are skipped, repeated lines within a run count once, and
-rerunning a finished run changes nothing. The ledger holds one row per
-file; adaptive execution broadcasts it while its measured size is small and
-shuffles otherwise.
+``tallyframe.streaming.tables``). A ledger records which lines of which
+files each run merged. A line (file name and line number) is merged at most
+once: lines already in the ledger of earlier runs are skipped, repeated
+lines within a run count once, and rerunning a finished run changes nothing.
+The ledger is keyed by line rather than by file because the lines of one
+file can reach different runs (a partial load, or rows whose landing time is
+unknown).
 """
 
 from __future__ import annotations
@@ -22,7 +23,7 @@ from tallyframe.sources.lines import read_line_table
 from tallyframe.streaming.jobs import CITED_COUNT_SCHEMA, merge_counts
 from tallyframe.streaming.tables import AppendLog, VersionedTable
 
-LEDGER_SCHEMA = StructType([StructField("file_name", StringType()), StructField("run", LongType())])
+LEDGER_SCHEMA = StructType([StructField("file_name", StringType()), StructField("line_no", LongType())])
 
 
 def landing_day(received_at: str = "received_at"):
@@ -33,14 +34,13 @@ def landing_day(received_at: str = "received_at"):
 def merge_citation_run(spark: SparkSession, run_lines: DataFrame, run: int, store_dir: str) -> None:
     """Add the valid citation lines of one run's files to the stored counts."""
     counts = VersionedTable(spark, f"{store_dir}/counts", CITED_COUNT_SCHEMA)
-    ledger = AppendLog(spark, f"{store_dir}/merged_files", LEDGER_SCHEMA)
+    ledger = AppendLog(spark, f"{store_dir}/merged_lines", LEDGER_SCHEMA)
     if counts.has_version(run):
         return
-    earlier = ledger.read(before=run).select("file_name").distinct()
-    fresh = run_lines.join(earlier, "file_name", "left_anti")
-    ledger.append(run, fresh.select("file_name").distinct().withColumn("run", F.lit(run).cast("bigint")))
-    lines = fresh.dropDuplicates(["file_name", "line_no"])
-    increments = parsing.cited_values(lines).groupBy("cited").agg(F.count(F.lit(1)).alias("citation_count"))
+    earlier = ledger.read(before=run)
+    fresh = run_lines.dropDuplicates(["file_name", "line_no"]).join(earlier, ["file_name", "line_no"], "left_anti")
+    ledger.append(run, fresh.select("file_name", "line_no"))
+    increments = parsing.cited_values(fresh).groupBy("cited").agg(F.count(F.lit(1)).alias("citation_count"))
     merge_counts(counts, run, increments, ["cited"], "citation_count")
 
 
@@ -48,6 +48,12 @@ def stored_citation_counts(spark: SparkSession, store_dir: str) -> DataFrame:
     return VersionedTable(spark, f"{store_dir}/counts", CITED_COUNT_SCHEMA).latest()
 
 
+def merged_files(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Files merged so far, with the number of their lines merged."""
+    ledger = AppendLog(spark, f"{store_dir}/merged_lines", LEDGER_SCHEMA)
+    return ledger.read().groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
+
+
 def citation_count_upsert(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Run the daily merge for every landing day in order; return the stored counts.
 

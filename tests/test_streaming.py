@@ -85,3 +85,22 @@ def test_versioned_table_writes_a_batch_once(spark, tmp_path):
     assert table.commit(1, spark.range(2).withColumn("id", F.col("id") + 10))
     assert sorted(r[0] for r in table.latest().collect()) == [10, 11]
     assert sorted(r[0] for r in table.latest(before=1).collect()) == [0, 1, 2]
+
+
+def test_daily_upsert_counts_each_line_once_across_runs(spark, tmp_path):
+    from fixture_tables import write_table
+    from tallyframe.plans.upserts import citation_count_upsert, merged_files
+
+    tables, store = str(tmp_path / "tables"), str(tmp_path / "store")
+    a = line_rows("cite/2014-08-01/a.txt", ['"CITING","CITED"', "1,100", "2,100"], DAY1)
+    b_known = line_rows("cite/2014-08-02/b.txt", ["3,100", "4,20"], DAY2)
+    b_unknown = line_rows("cite/2014-08-02/b.txt", ["5,20", "6,30"], None, first_no=3)
+    retried = line_rows("cite/2014-08-02/b.txt", ["3,100"], DAY2)
+    write_table(spark, tables, "cite_lines", a + a + b_known + b_unknown + retried)
+    got = as_dict(citation_count_upsert(spark, tables, store), "cited", "citation_count")
+    assert got == {100: 3, 20: 2, 30: 1}
+    again = as_dict(citation_count_upsert(spark, tables, store), "cited", "citation_count")
+    assert again == got
+    assert as_dict(merged_files(spark, store), "file_name", "lines") == {
+        "cite/2014-08-01/a.txt": 3, "cite/2014-08-02/b.txt": 4,
+    }
