@@ -9,6 +9,8 @@ from py4j.protocol import Py4JJavaError
 from fixture_tables import write_lines
 from tallyframe.plans import citations, counts, names, text
 
+# All lines below are made up for the tests; each list mixes well-formed
+# lines with the awkward cases the parsers must handle.
 TEXT_LINES = ["the cat the", "The cat,", "a  be", " a", "", "   ", "four words ", "x\ty", "😀"]
 
 CITE_LINES = ['"CITING","CITED"', "1,100", "2,100", "2,100", "3,20", "x,20", "4,+9",
