@@ -104,3 +104,14 @@ def test_daily_upsert_counts_each_line_once_across_runs(spark, tmp_path):
     assert as_dict(merged_files(spark, store), "file_name", "lines") == {
         "cite/2014-08-01/a.txt": 3, "cite/2014-08-02/b.txt": 4,
     }
+
+
+def test_histogram_restart_continues_from_stored_counts(spark, tmp_path):
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    land(spark, landing, line_rows("cite/2014-08-01/a.txt", ["1,100", "2,100", "3,20"], DAY1))
+    first = jobs.run_citation_histogram(spark, landing, work)
+    assert as_dict(first, "citation_count", "patent_count") == {1: 1, 2: 1}
+    land(spark, landing, line_rows("cite/2014-08-02/b.txt", ["4,20", "5,30", "6,100"], DAY2))
+    land(spark, landing, line_rows("cite/2014-08-01/a.txt", ["1,100", "2,100", "3,20"], DAY1))
+    second = jobs.run_citation_histogram(spark, landing, work)
+    assert as_dict(second, "citation_count", "patent_count") == {1: 1, 2: 1, 3: 1}
