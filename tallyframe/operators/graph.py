@@ -11,11 +11,14 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyframe.session import checkpoint_root
 
+# PageRank tables get one bucket per this many nodes (see ``pagerank``).
+NODES_PER_BUCKET = 100_000
+
 
 def _nodes(edges: DataFrame) -> DataFrame:
     return (
@@ -45,25 +48,31 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
 
     The weighted arcs are written once as a table bucketed by source, and
     each round's values as a table bucketed by node into the same number of
-    buckets, both in the shared checkpoint folder. The arcs-values join then
+    buckets (about ``NODES_PER_BUCKET`` nodes each, at least the default
+    parallelism and at most ``spark.sql.shuffle.partitions``), both in the
+    shared checkpoint folder. The arcs-values join then
     needs no shuffle at all, and a round moves only the partially summed
     contributions per target; the arcs, by far the larger side, never move
-    again after the first write.
+    again after the first write. The joins build hash tables of the values
+    per bucket rather than sorting the arcs every round.
     """
     spark = edges.sparkSession
     folder = f"{checkpoint_root(spark)}/pagerank-{uuid.uuid4().hex}"
-    buckets = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
     tables: list[str] = []
 
     def save(df: DataFrame, key: str, name: str) -> DataFrame:
         table = f"tallyframe_pagerank_{folder.rsplit('-', 1)[1]}_{name}"
         df.write.bucketBy(buckets, key).option("path", f"{folder}/{name}").saveAsTable(table)
         tables.append(table)
-        return spark.table(table)
+        return spark.table(table).drop("_change")
 
     try:
         nodes = _nodes(edges)
         n = nodes.count()
+        if not buckets:
+            most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+            least = spark.sparkContext.defaultParallelism
+            buckets = max(1, min(most, max(least, -(-n // NODES_PER_BUCKET))))
         base = F.lit(1.0 / n)
         arcs = edges.where(F.col("citing") != F.col("cited")).select("citing", "cited").distinct()
         out_degree = arcs.groupBy("citing").agg(F.count(F.lit(1)).alias("_out"))
@@ -74,22 +83,22 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
         values = save(nodes.select("node", base.alias("y")), "node", "round_0")
         for round_no in range(1, max_rounds + 1):
             inflow = (
-                weighted.join(values, F.col("src") == F.col("node"))
+                weighted.join(values.hint("shuffle_hash"), F.col("src") == F.col("node"))
                 .groupBy("dst")
                 .agg(F.sum(F.col("w") * F.col("y")).alias("_in"))
             )
             new_y = base + F.coalesce(F.col("_in"), F.lit(0.0))
-            updated = values.join(inflow, F.col("node") == F.col("dst"), "left").select(
+            updated = values.join(inflow.hint("shuffle_hash"), F.col("node") == F.col("dst"), "left").select(
                 "node", new_y.alias("y"), (F.abs(new_y - F.col("y")) / new_y).alias("_change"),
             )
-            values = save(updated, "node", f"round_{round_no}")
-            worst = values.agg(F.max("_change")).first()[0]
-            values = values.select("node", "y")
+            watch = Observation(f"pagerank-round-{round_no}")
+            values = save(updated.observe(watch, F.max("_change").alias("worst")), "node", f"round_{round_no}")
+            worst = watch.get["worst"]
             if worst is None or worst <= tolerance:
                 break
         else:
             raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
-        final = spark.read.parquet(f"{folder}/round_{round_no}")
+        final = spark.read.parquet(f"{folder}/round_{round_no}").drop("_change")
     finally:
         for table in tables:
             spark.sql(f"DROP TABLE IF EXISTS {table}")
@@ -142,13 +151,13 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     checkpoint_root(edges.sparkSession)
     nodes = _nodes(edges)
     current = _undirected(edges.select(F.col("citing").alias("a"), F.col("cited").alias("b"))).checkpoint()
-    for _ in range(max_rounds):
-        following = _small_star(_large_star(current)).checkpoint()
-        unchanged = (
-            following.count() == current.count()
-            and following.exceptAll(current).isEmpty()
-        )
-        current = following
+    current_rows = current.count()
+    for round_no in range(max_rounds):
+        watch = Observation(f"components-round-{round_no}")
+        following = _small_star(_large_star(current)).observe(watch, F.count(F.lit(1)).alias("rows")).checkpoint()
+        following_rows = watch.get["rows"]
+        unchanged = following_rows == current_rows and following.exceptAll(current).isEmpty()
+        current, current_rows = following, following_rows
         if unchanged:
             break
     else:

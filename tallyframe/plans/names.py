@@ -24,9 +24,6 @@ FACT_TABLE = "name_fact_lines"
 LIST_TABLE = "name_lists"
 DEFAULT_LIST = "lists/elders.txt"
 
-SHARE_COLUMNS = ["matched_percent", "matched_count", "total_percent"]
-
-
 def _fact_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_line_table(spark, tables_dir, FACT_TABLE, "file_name", "line_no", "line")
 
