@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions import upper_key
 from tallyframe.operators import parsing
+from tallyframe.session import scratch_dir
 from tallyframe.sources.lines import read_line_table
 
 LABELS = ["boy", "girl"]
@@ -74,8 +75,13 @@ def name_gender_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """
     facts = parsing.name_facts(read_line_table(spark, tables_dir, "name_fact_lines", "file_name", "line_no", "line"))
     examples = labelled_names(facts).withColumn("held_out", split_flag()).checkpoint()
-    model = train_gender_model(examples.where(~F.col("held_out")))
-    scored = model.transform(with_grams(examples))
+    fitted = train_gender_model(examples.where(~F.col("held_out")))
+    # The fitted pipeline is kept in the shared checkpoint folder and scored
+    # from there: a reloaded model carries no training summary, which would
+    # otherwise tie the scoring tasks to the session object.
+    saved = scratch_dir(spark, "name-gender-model")
+    fitted.write().save(saved)
+    scored = PipelineModel.load(saved).transform(with_grams(examples))
     probability = F.get(vector_to_array("probability"), 1)
     return scored.select(
         "name", "recorded_sex",
