@@ -116,22 +116,22 @@ def cited_by(parsed: DataFrame) -> DataFrame:
 def two_hop_paths(parsed: DataFrame) -> DataFrame:
     """Per patent P, the number of ordered edge-row pairs (A cites B, B cites P).
 
-    For each edge row B -> P the number of paths through it is the number of
-    edge rows citing B, so paths are counted with one join against the
-    in-degree table (one row per B) and one aggregation; no path is
-    materialised.
+    Edge rows are first counted per (citing, cited) pair, m(B, P). The
+    in-degree of B is the sum of m over pairs citing B, and the paths ending
+    at P number the sum over B of m(B, P) times that in-degree. Both come from
+    the same pair counts, so the input is read and shuffled once; the join is
+    against a table with one row per B, and no path is materialised.
     """
-    indegree = (
-        parsed.groupBy(F.col("cited").alias("_mid")).agg(F.count_if(edge_ok()).alias("_into_mid"))
-        .where(F.col("_into_mid") > 0)
+    pairs = (
+        parsed.groupBy("citing", "cited").agg(F.count_if(edge_ok()).alias("_m"))
+        .where(F.col("_m") > 0)
     )
-    hops = parsed.select(F.col("citing").alias("_from"), F.col("cited").alias("patent"), edge_ok().alias("_ok"))
+    indegree = pairs.groupBy(F.col("cited").alias("_mid")).agg(F.sum("_m").alias("_into_mid"))
     # The in-degree table has no null key, so a null-safe equality joins the
     # same rows; unlike a plain equality it does not make the optimizer add a
-    # not-null filter that would repeat the parse below the join.
+    # not-null filter below the join.
     return (
-        hops.join(indegree, F.col("_from").eqNullSafe(F.col("_mid")))
-        .groupBy("patent")
-        .agg(F.sum(F.when(F.col("_ok"), F.col("_into_mid"))).cast("bigint").alias("paths"))
-        .where(F.col("paths") > 0)
+        pairs.join(indegree, F.col("citing").eqNullSafe(F.col("_mid")))
+        .groupBy(F.col("cited").alias("patent"))
+        .agg(F.sum(F.col("_m") * F.col("_into_mid")).cast("bigint").alias("paths"))
     )

@@ -88,3 +88,9 @@ def test_word_counters_reuse_the_word_count_shuffle(spark, tables):
 
 def test_data_root_is_configured(data_root):
     assert os.path.isdir(os.path.join(data_root, "sf0.001"))
+
+
+def test_two_hop_reads_the_input_once(spark, tables):
+    plan = executed_plan(citations.two_hop_citation_count(spark, tables))
+    assert plan.count("FileScan parquet") == 1
+    assert "ReusedExchange" in plan
