@@ -69,6 +69,8 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
     try:
         nodes = _nodes(edges)
         n = nodes.count()
+        if n == 0:
+            return spark.createDataFrame([], "patent bigint, pagerank double")
         if not buckets:
             most = int(spark.conf.get("spark.sql.shuffle.partitions"))
             least = spark.sparkContext.defaultParallelism

@@ -82,3 +82,9 @@ def test_components_of_a_long_chain(spark):
     df = spark.createDataFrame(chain, "citing bigint, cited bigint")
     got = {r["patent"]: r["component"] for r in connected_components(df).collect()}
     assert got == brute_components(chain)
+
+
+def test_empty_graph(spark):
+    empty = spark.createDataFrame([], "citing bigint, cited bigint")
+    assert pagerank(empty).count() == 0
+    assert connected_components(empty).count() == 0

@@ -54,3 +54,8 @@ def test_record_audit_counts_rejected_and_groups(spark):
     assert [tuple(r) for r in aggregates.record_audit(df, "v").collect()] == [(5, 3, 2, 2)]
     empty = spark.createDataFrame([], "v bigint")
     assert [tuple(r) for r in aggregates.record_audit(empty, "v").collect()] == [(0, 0, 0, 0)]
+
+
+def test_number_in_order_of_nothing(spark):
+    empty = spark.createDataFrame([], "k bigint")
+    assert number_in_order(empty, [F.asc("k")]).count() == 0
