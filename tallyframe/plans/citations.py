@@ -22,7 +22,7 @@ from tallyframe.functions import decimal_text, glob_regex, path_segment, split_f
 from tallyframe.operators import aggregates, citations, graph, parsing, sketches
 from tallyframe.operators.ordering import number_in_order
 from tallyframe.sources.lines import read_line_table, read_text_lines
-from tallyframe.sources.sinks import materialize_stage, stage_complete, tab_line, write_sorted_tsv
+from tallyframe.sources.sinks import materialize_stage, stage_complete, tab_line, write_sorted_tsv, write_table
 
 CITE_TABLE = "cite_lines"
 COUNT_TABLE = "count_lines"
@@ -288,6 +288,20 @@ def run_citation_histogram(spark: SparkSession, input_path: str, stage_path: str
     write_sorted_tsv(histogram, output_path, ["citation_count", "patent_count"], [F.asc("citation_count")])
 
 
+def run_parse_citation_edges(spark: SparkSession, tables_dir: str, edges_path: str,
+                             quarantine_path: str) -> None:
+    """Write the typed edge table and, separately, the lines that are not edges.
+
+    Quarantined lines carry ``reason = 'bad_number'``. A line with fewer than
+    two fields fails the job before anything is committed to either table.
+    """
+    write_table(parse_citation_edges(spark, tables_dir), edges_path)
+    parsed = parsing.with_citation(_lines(spark, tables_dir, "received_at"))
+    not_edges = parsed.where(F.col("cited").isNull() | F.col("citing").isNull())
+    write_table(not_edges.select("file_name", "line_no", "line", "received_at",
+                                 F.lit(parsing.BAD_NUMBER).alias("reason")), quarantine_path)
+
+
 def export_day(file_name: str = "file_name"):
     """Export day of a citation file: the date in its second path segment."""
     return F.try_to_date(path_segment(file_name, 1), "yyyy-MM-dd")

@@ -14,7 +14,7 @@ from tallyframe.functions import decimal_text
 from tallyframe.operators import aggregates, parsing
 from tallyframe.operators.ordering import number_in_order
 from tallyframe.sources.lines import read_line_table, read_text_lines
-from tallyframe.sources.sinks import tab_line, write_sorted_tsv
+from tallyframe.sources.sinks import tab_line, write_sorted_tsv, write_table
 
 COUNT_TABLE = "count_lines"
 
@@ -61,6 +61,12 @@ def count_of_counts_tsv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return number_in_order(lines, [F.asc("citation_count")]).select("position", "line")
 
 
+def run_parse_count_lines(spark: SparkSession, tables_dir: str, table_path: str, quarantine_path: str) -> None:
+    """Write the typed key/count table and, separately, the lines whose count does not parse."""
+    write_table(parse_count_lines(spark, tables_dir), table_path)
+    write_table(count_lines_rejected_rows(spark, tables_dir), quarantine_path)
+
+
 def run_count_of_counts(spark: SparkSession, input_path: str, output_path: str) -> None:
     """Histogram of saved ``key TAB count`` part files into ``count TAB keys`` text."""
     parsed = parsing.with_count(read_text_lines(spark, input_path))

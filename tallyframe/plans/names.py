@@ -18,7 +18,7 @@ from tallyframe.operators.joins import broadcast_if_bounded, mark_join
 from tallyframe.operators.ordering import number_in_order
 from tallyframe.sources.lines import read_line_table, read_text_lines
 from tallyframe.sources.lookup import entries_of, list_entries, read_lookup_text
-from tallyframe.sources.sinks import tab_line
+from tallyframe.sources.sinks import tab_line, write_table
 
 FACT_TABLE = "name_fact_lines"
 LIST_TABLE = "name_lists"
@@ -119,6 +119,12 @@ def parse_name_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return facts.select("file_name", "line_no", "year", "name", "percent", "gender")
 
 
+def run_parse_name_facts(spark: SparkSession, tables_dir: str, facts_path: str, quarantine_path: str) -> None:
+    """Write the typed fact table and, separately, the rejected lines with their reason."""
+    write_table(parse_name_facts(spark, tables_dir), facts_path)
+    write_table(name_fact_rejected_rows(spark, tables_dir), quarantine_path)
+
+
 def name_fact_rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Name fact lines the analysis skips, with ``wrong_arity`` or ``bad_number``."""
     parsed = parsing.with_name_fact(_fact_lines(spark, tables_dir))

@@ -32,6 +32,11 @@ def write_lines(lines: DataFrame, path: str, line: str = "line") -> None:
     lines.select(F.col(line).alias("value")).write.mode("errorifexists").text(path)
 
 
+def write_table(df: DataFrame, path: str) -> None:
+    """Write ``df`` as a Parquet table; refuses an existing folder."""
+    df.write.mode("errorifexists").parquet(path)
+
+
 def write_sorted_tsv(df: DataFrame, path: str, fields: list[Column | str], order: list[Column]) -> None:
     """Write ``fields`` as tab-separated lines in ``order`` (part files in name order)."""
     out = df.orderBy(*order).select(tab_line(*fields).alias("value"))

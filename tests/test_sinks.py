@@ -76,3 +76,26 @@ def test_name_share_job_needs_its_lookup(spark, tmp_path):
     with pytest.raises((Py4JJavaError, PySparkException)):
         names.run_name_list_share(spark, str(tmp_path / "facts"), str(tmp_path / "no-such-list.txt"),
                                   str(tmp_path / "out2"))
+
+
+def test_parse_jobs_write_typed_and_quarantine_tables(spark, tmp_path):
+    from fixture_tables import write_lines
+
+    tables = str(tmp_path / "tables")
+    # Made-up lines for the test, with one malformed line of each kind.
+    write_lines(spark, tables, "cite_lines", "cite/2014-08-01/a.txt", ['"CITING","CITED"', "1,100", "x,20", "2, 5"])
+    write_lines(spark, tables, "count_lines", "counts/run-0/part-r-00000", ["7\t1", "9\tx"])
+    write_lines(spark, tables, "name_fact_lines", "names/r0/yob1880.txt",
+                ['1880,"Ann",0.5,"girl"', '1880,"Bo",x,"boy"', "1880,Cy"])
+    citations.run_parse_citation_edges(spark, tables, str(tmp_path / "edges"), str(tmp_path / "not-edges"))
+    assert [(r.citing, r.cited) for r in spark.read.parquet(str(tmp_path / "edges")).collect()] == [(1, 100)]
+    assert sorted(r.line_no for r in spark.read.parquet(str(tmp_path / "not-edges")).collect()) == [1, 3, 4]
+    counts.run_parse_count_lines(spark, tables, str(tmp_path / "kc"), str(tmp_path / "kc-q"))
+    assert [(r.key, r["count"]) for r in spark.read.parquet(str(tmp_path / "kc")).collect()] == [("7", 1)]
+    assert [r.line for r in spark.read.parquet(str(tmp_path / "kc-q")).collect()] == ["9\tx"]
+    names.run_parse_name_facts(spark, tables, str(tmp_path / "facts"), str(tmp_path / "facts-q"))
+    assert [r.name for r in spark.read.parquet(str(tmp_path / "facts")).collect()] == ["Ann"]
+    rejected = sorted((r.line_no, r.reason) for r in spark.read.parquet(str(tmp_path / "facts-q")).collect())
+    assert rejected == [(2, "bad_number"), (3, "wrong_arity")]
+    with pytest.raises((Py4JJavaError, PySparkException)):
+        names.run_parse_name_facts(spark, tables, str(tmp_path / "facts"), str(tmp_path / "facts-q2"))
