@@ -93,18 +93,25 @@ def distinct_citing_count(parsed: DataFrame) -> DataFrame:
 def cited_by(parsed: DataFrame) -> DataFrame:
     """Per cited patent, all citing values (duplicates kept) ascending, comma-joined.
 
-    The list is built in two steps: first per (cited, block of citing ids),
-    sorted and joined in parallel; then the blocks of each cited patent are
-    concatenated in block order, which is numeric order because blocks are
-    ranges of ids. A patent cited on a large share of lines is thus sorted by
-    many tasks; only the final concatenation of its (complete) list is one row.
+    Edge rows are first counted per (cited, citing) pair, so repeated lines
+    and reloaded files collapse map-side into one row with a count. The list
+    is then built in two steps: per (cited, block of citing ids) the distinct
+    ids are sorted and written out, each repeated as often as it was cited;
+    then the blocks of each cited patent are concatenated in block order,
+    which is numeric order because blocks are ranges of ids. A patent cited on
+    a large share of lines is thus sorted by many tasks; only the final
+    concatenation of its (complete) list is one row.
     """
-    block = F.shiftright(F.col("citing"), _CITED_BY_BLOCK_BITS).alias("_block")
-    parts = parsed.groupBy("cited", block).agg(
-        F.sort_array(F.collect_list(F.when(edge_ok(), F.col("citing")))).alias("_ids")
-    ).where(F.size("_ids") > 0).select(
-        "cited", "_block", F.array_join(F.col("_ids").cast("array<string>"), ",").alias("_part")
+    pairs = (
+        parsed.groupBy("cited", "citing").agg(F.count_if(edge_ok()).alias("_m"))
+        .where(F.col("_m") > 0)
     )
+    block = F.shiftright(F.col("citing"), _CITED_BY_BLOCK_BITS).alias("_block")
+    repeated = F.flatten(F.transform(
+        F.sort_array(F.collect_list(F.struct("citing", "_m"))),
+        lambda p: F.array_repeat(p["citing"].cast("string"), p["_m"].cast("int")),
+    ))
+    parts = pairs.groupBy("cited", block).agg(F.array_join(repeated, ",").alias("_part"))
     return parts.groupBy("cited").agg(
         F.array_join(
             F.transform(F.sort_array(F.collect_list(F.struct("_block", "_part"))), lambda s: s["_part"]),
