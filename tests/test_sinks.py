@@ -99,3 +99,10 @@ def test_parse_jobs_write_typed_and_quarantine_tables(spark, tmp_path):
     assert rejected == [(2, "bad_number"), (3, "wrong_arity")]
     with pytest.raises((Py4JJavaError, PySparkException)):
         names.run_parse_name_facts(spark, tables, str(tmp_path / "facts"), str(tmp_path / "facts-q2"))
+
+
+def test_raw_count_job_names_the_file_of_a_short_line(spark, tmp_path):
+    _write_text(str(tmp_path / "saved/part-r-00000"), ["7\t1", "9\t2"])
+    _write_text(str(tmp_path / "saved/part-r-00001"), ["3\t1", "7 1"])
+    with pytest.raises((Py4JJavaError, PySparkException), match="part-r-00001: 7 1"):
+        counts.run_count_of_counts(spark, str(tmp_path / "saved"), str(tmp_path / "out"))
