@@ -1,8 +1,8 @@
 """Approximate summaries: distinct counts, heavy hitters and quantiles.
 
-* Distinct counts use HyperLogLog++ (``approx_count_distinct``): each task
-  keeps a fixed-size register array and only those arrays are merged, so no
-  key is shuffled at all.
+* Distinct counts use a HyperLogLog sketch (Spark's DataSketches-based
+  ``hll_sketch_agg``): each task keeps a fixed-size register array and only
+  those arrays are merged, so no key is shuffled at all.
 * Heavy hitters keep, per key, a count; the counts are combined map-side and
   only keys whose total reaches the reporting threshold survive. The counts
   are exact, which meets any error allowance.
@@ -16,9 +16,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Relative standard deviation asked of HyperLogLog++ (2**14 registers): a 2%
-# error allowance is two and a half standard deviations.
-DISTINCT_RSD = 0.01
+# HyperLogLog registers, as log2: 2**16 registers give a relative standard
+# error of about 0.4%, so a 2% error allowance is five of them. A task's
+# sketch stays a few tens of kilobytes however many keys it sees.
+HLL_LG_K = 16
 
 # percentile_approx accuracy: rank error at most 1/accuracy of the row count,
 # ten times finer than a 0.1% rank allowance. The partial summaries grow with
@@ -28,7 +29,7 @@ QUANTILE_ACCURACY = 10_000
 
 def approx_distinct(df: DataFrame, key: str, out: str) -> DataFrame:
     """One row: estimated number of distinct ``key`` values, as a double."""
-    return df.agg(F.approx_count_distinct(key, rsd=DISTINCT_RSD).cast("double").alias(out))
+    return df.agg(F.hll_sketch_estimate(F.hll_sketch_agg(key, HLL_LG_K)).cast("double").alias(out))
 
 
 def heavy_hitters(df: DataFrame, key: str, phi: float, out: str = "estimated_count") -> DataFrame:

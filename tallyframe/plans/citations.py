@@ -229,7 +229,7 @@ def file_ingest_log(spark: SparkSession, tables_dir: str) -> DataFrame:
 # --- approximate summaries ------------------------------------------------
 
 def approx_distinct_cited(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated number of distinct cited patents (HyperLogLog++)."""
+    """Estimated number of distinct cited patents (HyperLogLog sketch)."""
     return sketches.approx_distinct(_cited(spark, tables_dir), "cited", "patents_estimate")
 
 

@@ -137,7 +137,7 @@ def approx_top_words(spark: SparkSession, tables_dir: str, phi: float = HEAVY_HI
 
 
 def approx_distinct_words(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated vocabulary size (HyperLogLog++)."""
+    """Estimated vocabulary size (HyperLogLog sketch)."""
     return sketches.approx_distinct(tokens.words(_lines(spark, tables_dir)), "word", "words_estimate")
 
 
