@@ -106,3 +106,14 @@ def test_raw_count_job_names_the_file_of_a_short_line(spark, tmp_path):
     _write_text(str(tmp_path / "saved/part-r-00001"), ["3\t1", "7 1"])
     with pytest.raises((Py4JJavaError, PySparkException), match="part-r-00001: 7 1"):
         counts.run_count_of_counts(spark, str(tmp_path / "saved"), str(tmp_path / "out"))
+
+
+def test_raw_text_lines_split_on_any_line_break_and_keep_blank_lines(spark, tmp_path):
+    from tallyframe.sources.lines import read_text_lines
+
+    folder = tmp_path / "raw"
+    folder.mkdir()
+    (folder / "a.txt").write_bytes(b"1,100\r\n\r\n2,100\r3,20\n")
+    (folder / "_SUCCESS").write_bytes(b"")
+    lines = sorted(r.line for r in read_text_lines(spark, str(folder)).collect())
+    assert lines == ["", "1,100", "2,100", "3,20"]
