@@ -169,3 +169,21 @@ def test_short_count_line_fails_the_job_naming_the_line(spark, tmp_path_factory,
     write_lines(spark, d, "count_lines", "counts/run-0/part-r-00000", ["7\t1", bad])
     with pytest.raises((Py4JJavaError, PySparkException), match="part-r-00000:2"):
         counts.count_of_counts(spark, d).collect()
+
+
+def test_name_list_share_by_list_covers_every_list(spark, tmp_path_factory):
+    from fixture_tables import line_rows, write_table
+
+    d = str(tmp_path_factory.mktemp("by-list"))
+    # Made-up facts and lists: Ann is on two lists, the third list matches nothing.
+    write_lines(spark, d, "name_fact_lines", "names/r0/yob1900.txt",
+                ['1900,"Ann",0.25,"girl"', '1900,"Bo",0.5,"boy"', '1900,"Cy",0.125,"boy"', "bad"])
+    write_table(spark, d, "name_lists",
+                line_rows("lists/a.txt", ["ann", "Bo"]) + line_rows("lists/b.txt", ["ANN"])
+                + line_rows("lists/c.txt", ["Zed"]))
+    got = rows(names.name_list_share_by_list(spark, d))
+    assert got == [
+        ("lists/a.txt", 1900, "boy", 0.5, 1, 0.625), ("lists/a.txt", 1900, "girl", 0.25, 1, 0.25),
+        ("lists/b.txt", 1900, "boy", 0.0, 0, 0.625), ("lists/b.txt", 1900, "girl", 0.25, 1, 0.25),
+        ("lists/c.txt", 1900, "boy", 0.0, 0, 0.625), ("lists/c.txt", 1900, "girl", 0.0, 0, 0.25),
+    ]
