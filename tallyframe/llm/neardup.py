@@ -3,7 +3,7 @@
 Each document is the set of its word shingles. ``SAMPLES`` MinHash values
 sample that set. They serve twice:
 
-* In ``BANDS`` groups they form bucket keys. Documents with a similarity of
+* Part of them form bucket keys, in ``BANDS`` groups. Documents with a similarity of
   0.8 share no bucket with a probability below 0.00001, more similar ones
   far less often.
 * Each value flips one bit of a short bitmap, so that only the parity of the
@@ -16,8 +16,10 @@ documents form groups.
 
 No group is ever expanded into its pairs. Documents with one and the same set
 are one entry. In each bucket, every entry is first held against a single
-hub, which already joins most of a group. Only entries of one bucket that are
-still in different groups are then held against each other, so no link
+hub. Hubs are the first of their bucket in one order of all entries, so the
+entries of a large group agree on few hubs and are joined at once. What is
+still apart is held against other hubs, and only entries of one bucket that
+are then still in different groups are held against each other, so no link
 between groups is lost.
 """
 
@@ -39,11 +41,15 @@ MIN_PERCENT = 80
 
 BANDS = 42
 BAND_VALUES = 6
-SAMPLES = BANDS * BAND_VALUES
-BITMAP_WORDS = 8
+SAMPLES = 1024
+BITMAP_WORDS = 32
 _BITS = 64 * BITMAP_WORDS
-# Pairs are confirmed from this estimated percentage on: five standard errors below the limit.
-_LEAST_ESTIMATE = 65
+# Pairs are confirmed from this estimated percentage on: well over three standard errors below the limit.
+_LEAST_ESTIMATE = 74
+# From this one on, they are expected to be confirmed.
+_SURE_ESTIMATE = 82
+# Rounds in which groups that meet in a bucket are held against another hub.
+OTHER_HUBS = 1
 
 _FACTORS = (mix(np.arange(SAMPLES, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)
 _SHIFTS = mix(np.arange(SAMPLES, 2 * SAMPLES, dtype=np.uint64)).astype(np.uint32)
@@ -66,7 +72,7 @@ def _samples(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
 
 def _band_keys(samples: np.ndarray) -> np.ndarray:
     """One bucket key per set and band; keys of different bands never mix."""
-    grouped = samples.astype(np.uint64).reshape(len(samples), BANDS, BAND_VALUES)
+    grouped = samples[:, : BANDS * BAND_VALUES].astype(np.uint64).reshape(len(samples), BANDS, BAND_VALUES)
     key = np.broadcast_to(np.arange(BANDS, dtype=np.uint64), grouped.shape[:2])
     for i in range(BAND_VALUES):
         key = mix(key ^ (grouped[:, :, i] << np.uint64(16)))
@@ -164,6 +170,29 @@ def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(one, "a").join(other, "b").where(100 * shared >= MIN_PERCENT * union).select("a", "b")
 
 
+def _hub_links(met: DataFrame, bitmaps: DataFrame, sets: DataFrame, preferred: Column) -> DataFrame:
+    """Confirmed links of each entry with one hub of its buckets: the similar one that ``preferred`` ranks first."""
+    hub_bitmaps = bitmaps.select(F.col("id").alias("hub"), F.col("bitmap").alias("hub_bitmap"))
+    chosen = (
+        met.where(F.col("id") != F.col("hub")).select("id", "hub").distinct()
+        .join(bitmaps, "id").join(hub_bitmaps, "hub")
+        .select("id", "hub", _differing_bits("bitmap", "hub_bitmap").alias("differ"))
+        .where(F.col("differ") <= most_differing_bits(_LEAST_ESTIMATE))
+        .groupBy("id").agg(F.min_by("hub", preferred).alias("hub"))
+    )
+    return _confirmed(chosen.select(F.col("id").alias("a"), F.col("hub").alias("b")), sets)
+
+
+def _still_apart(met: DataFrame, groups: DataFrame) -> DataFrame:
+    """Entries with their ``component``, in the buckets whose entries aren't all in one."""
+    labelled = met.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    open_buckets = (
+        labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+        .where(F.col("low") < F.col("high")).select("bucket")
+    )
+    return labelled.join(open_buckets, "bucket").checkpoint()
+
+
 def _grouped(links: DataFrame) -> DataFrame:
     """``id`` and ``component``, the smallest id it is linked with, for every linked id."""
     found = connected_components(links.select(F.col("a").alias("citing"), F.col("b").alias("cited")))
@@ -190,45 +219,42 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
         .agg(F.min(F.struct("doc_id", "bands", "bitmap")).alias("e"))
         .select("set_key", "set_key2", F.col("e.doc_id").alias("id"), "e.bands", "e.bitmap").checkpoint()
     )
+    bitmaps = entries.select("id", "bitmap")
     placed = entries.select("id", F.explode("bands").alias("bucket"))
+    order = F.xxhash64("id")
     hubs = (
-        placed.groupBy("bucket")
-        .agg(F.min_by("id", F.xxhash64("id", "bucket")).alias("hub"), F.count(F.lit(1)).alias("entries"))
+        placed.groupBy("bucket").agg(F.min_by("id", order).alias("hub"), F.count(F.lit(1)).alias("entries"))
         .where(F.col("entries") > 1).drop("entries").checkpoint()
     )
     met = placed.join(hubs, "bucket").checkpoint()
-    bitmaps = entries.select("id", "bitmap")
-    most = most_differing_bits(_LEAST_ESTIMATE)
-
-    suspects = met.select("id").distinct()
     sets = (
-        texts.join(suspects, F.col("doc_id") == F.col("id"), "left_semi")
+        texts.join(met.select("id").distinct(), F.col("doc_id") == F.col("id"), "left_semi")
         .select(F.col("doc_id").alias("id"), _set("text", shingle_words).alias("members")).checkpoint()
     )
 
-    to_hubs = (
-        met.where(F.col("id") != F.col("hub")).select("id", "hub").distinct()
-        .join(bitmaps, "id")
-        .join(bitmaps.select(F.col("id").alias("hub"), F.col("bitmap").alias("hub_bitmap")), "hub")
-        .withColumn("differ", _differing_bits("bitmap", "hub_bitmap")).where(F.col("differ") <= most)
-        .groupBy("id").agg(F.min_by("hub", "differ").alias("hub"))
-    )
-    links = _confirmed(to_hubs.select(F.col("id").alias("a"), F.col("hub").alias("b")), sets).checkpoint()
+    # The first hub in the common order of those that are surely similar, else the most similar one.
+    sure = F.col("differ") <= most_differing_bits(_SURE_ESTIMATE)
+    preferred = F.struct(~sure, F.when(sure, F.xxhash64("hub")).otherwise(F.col("differ").cast("long")))
+    links = _hub_links(met, bitmaps, sets, preferred).checkpoint()
     groups = _grouped(links)
 
-    labelled = met.select("id", "bucket").join(groups, "id", "left").withColumn(
-        "component", F.coalesce("component", "id")
-    )
-    open_buckets = (
-        labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        .where(F.col("low") < F.col("high")).select("bucket")
-    )
-    apart = labelled.join(open_buckets, "bucket").join(bitmaps, "id").checkpoint()
-    right = apart.select("bucket", *(F.col(c).alias(f"{c}_2") for c in ("id", "component", "bitmap")))
+    for seed in range(OTHER_HUBS):
+        apart = _still_apart(met, groups)
+        hub = F.min_by(F.struct("id", "component"), F.xxhash64("id", "bucket", F.lit(seed)))
+        elsewhere = apart.drop("hub").join(apart.groupBy("bucket").agg(hub.alias("h")), "bucket").where(
+            F.col("component") != F.col("h.component")
+        )
+        more = _hub_links(elsewhere.select("id", F.col("h.id").alias("hub")), bitmaps, sets, F.col("differ"))
+        links = links.union(more).checkpoint()
+        groups = _grouped(links)
+
+    apart = _still_apart(met, groups).join(entries.select("id", "bitmap", "bands"), "id").checkpoint()
+    right = apart.select("bucket", *(F.col(c).alias(f"{c}_2") for c in ("id", "component", "bitmap", "bands")))
+    similar = _differing_bits("bitmap", "bitmap_2") <= most_differing_bits(_LEAST_ESTIMATE)
+    first_met = F.element_at(F.array_intersect("bands", "bands_2"), 1) == F.col("bucket")  # each pair once
     across = (
-        apart.join(right, "bucket")
-        .where((F.col("component") < F.col("component_2")) & (_differing_bits("bitmap", "bitmap_2") <= most))
-        .select(F.col("id").alias("a"), F.col("id_2").alias("b")).distinct()
+        apart.join(right, "bucket").where((F.col("component") < F.col("component_2")) & similar & first_met)
+        .select(F.col("id").alias("a"), F.col("id_2").alias("b"))
     )
     more = _confirmed(across, sets).checkpoint()
     if not more.isEmpty():
