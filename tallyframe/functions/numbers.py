@@ -14,11 +14,11 @@ from pyspark.sql import functions as F
 from tallyframe.functions.columns import as_column
 
 # Optional sign, then ASCII digits only; leading zeros allowed.
-STRICT_INT_PATTERN = r"^[+-]?[0-9]+$"
+STRICT_INT_PATTERN = r"^[+-]?[0-9]+\z"
 
 # Optional sign, then NaN, Infinity, or a decimal with an optional exponent:
 # 12, 12., .5, 1.25, 1e-3, 2.5E+4.
-DECIMAL_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)$"
+DECIMAL_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?)\z"
 
 # Characters a Java-style trim() removes around a number: all code points up
 # to and including the space.

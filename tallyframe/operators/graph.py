@@ -67,6 +67,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
         return spark.table(table).drop("_change")
 
     try:
+        edges = edges.select("citing", "cited").distinct().checkpoint()
         nodes = _nodes(edges)
         n = nodes.count()
         if n == 0:
@@ -126,17 +127,19 @@ def _both_ways(e: DataFrame) -> DataFrame:
 def _large_star(e: DataFrame) -> DataFrame:
     """Link every neighbour larger than a node to the smallest node of its neighbourhood."""
     both = _both_ways(e)
-    smallest = both.groupBy("src").agg(F.least(F.min("dst"), F.col("src")).alias("m"))
-    linked = both.where(F.col("dst") > F.col("src")).join(smallest, "src")
+    smallest = both.groupBy(F.col("src").alias("hub")).agg(F.least(F.min("dst"), F.col("src")).alias("m"))
+    linked = both.where(F.col("dst") > F.col("src")).join(smallest, F.col("src").eqNullSafe(F.col("hub")))
     return _undirected(linked.select(F.col("dst").alias("a"), F.col("m").alias("b")))
 
 
 def _small_star(e: DataFrame) -> DataFrame:
     """Link a node and its smaller neighbours to the smallest of them."""
     lower = _both_ways(e).where(F.col("dst") < F.col("src"))
-    smallest = lower.groupBy("src").agg(F.min("dst").alias("m"))
-    linked = lower.join(smallest, "src").select(F.col("dst").alias("a"), F.col("m").alias("b"))
-    own = smallest.select(F.col("src").alias("a"), F.col("m").alias("b"))
+    smallest = lower.groupBy(F.col("src").alias("hub")).agg(F.min("dst").alias("m"))
+    linked = lower.join(smallest, F.col("src").eqNullSafe(F.col("hub"))).select(
+        F.col("dst").alias("a"), F.col("m").alias("b")
+    )
+    own = smallest.select(F.col("hub").alias("a"), F.col("m").alias("b"))
     return _undirected(linked.union(own))
 
 
@@ -151,6 +154,7 @@ def connected_components(edges: DataFrame, max_rounds: int = 200) -> DataFrame:
     component.
     """
     checkpoint_root(edges.sparkSession)
+    edges = edges.select("citing", "cited").distinct().checkpoint()
     nodes = _nodes(edges)
     current = _undirected(edges.select(F.col("citing").alias("a"), F.col("cited").alias("b"))).checkpoint()
     current_rows = current.count()

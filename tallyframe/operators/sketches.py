@@ -28,8 +28,12 @@ QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct(df: DataFrame, key: str, out: str) -> DataFrame:
-    """One row: estimated number of distinct ``key`` values, as a double."""
-    return df.agg(F.hll_sketch_estimate(F.hll_sketch_agg(key, HLL_LG_K)).cast("double").alias(out))
+    """One row: estimated number of distinct non-null ``key`` values, as a double.
+
+    Sketches skip empty strings, so hashes of the values are counted.
+    """
+    hashed = F.when(F.col(key).isNotNull(), F.xxhash64(key))
+    return df.agg(F.hll_sketch_estimate(F.hll_sketch_agg(hashed, HLL_LG_K)).cast("double").alias(out))
 
 
 def heavy_hitters(df: DataFrame, key: str, phi: float, out: str = "estimated_count") -> DataFrame:

@@ -17,12 +17,14 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType, StructField, StructType
 
 from tallyframe.functions import decimal_text, glob_regex, path_segment, split_fields
 from tallyframe.operators import aggregates, citations, graph, parsing, sketches
 from tallyframe.operators.ordering import number_in_order
 from tallyframe.sources.lines import read_line_table, read_text_lines
-from tallyframe.sources.sinks import materialize_stage, stage_complete, tab_line, write_sorted_tsv, write_table
+from tallyframe.sources.sinks import tab_line, write_sorted_tsv, write_table
+from tallyframe.streaming.tables import VersionedTable
 
 CITE_TABLE = "cite_lines"
 COUNT_TABLE = "count_lines"
@@ -252,8 +254,40 @@ def citation_count_tsv(spark: SparkSession, tables_dir: str) -> DataFrame:
     return number_in_order(lines, [F.asc("cited")]).select("position", "line")
 
 
+def cited_by_tsv(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The inverted citation job's output lines, ``cited TAB citing,citing,...``, numbered in file order."""
+    lines = cited_by(spark, tables_dir).select("cited", tab_line(decimal_text("cited"), "citing_list").alias("line"))
+    return number_in_order(lines, [F.asc("cited")]).select("position", "line")
+
+
+def citation_count_by_landing_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid citation lines per UTC landing day and export day, with the days between the two."""
+    lines = _lines(spark, tables_dir, "received_at")
+    landed = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
+    days = lines.select(
+        landed.alias("landing_day"), F.try_to_date(path_segment("file_name", 1), "yyyy-MM-dd").alias("export_day"),
+        parsing.second_int_field(lines, parsing.CITE_SEP).alias("cited"),
+    )
+    counted = days.groupBy("landing_day", "export_day").agg(F.count("cited").alias("citation_count"))
+    return counted.where(F.col("citation_count") > 0).withColumn("delay_days", F.datediff("landing_day", "export_day"))
+
+
 # --- file-to-file jobs ----------------------------------------------------
 
+SAVED_COUNTS = StructType([StructField("cited", LongType()), StructField("citation_count", LongType())])
+
+
+def run_cited_by(spark: SparkSession, input_path: str, output_path: str) -> None:
+    """Invert the citations of raw export files into ``cited TAB citing,citing,...`` text, ascending by cited."""
+    edges = parsing.with_citation(read_text_lines(spark, input_path))
+    write_sorted_tsv(citations.cited_by(edges), output_path, [decimal_text("cited"), "citing_list"], [F.asc("cited")])
+
+
+def run_citation_quarantine(spark: SparkSession, tables_dir: str, output_path: str) -> None:
+    """Write the lines that the count job skips, with the reason, as a Parquet table."""
+    write_table(citation_rejected_rows(spark, tables_dir), output_path)
+
+
 def run_citation_count(spark: SparkSession, input_path: str, output_path: str) -> dict[str, int]:
     """Count citations of raw export files into ``cited TAB count`` text.
 
@@ -276,14 +310,13 @@ def run_citation_histogram(spark: SparkSession, input_path: str, stage_path: str
     The saved stage stays. If it is already complete, the rerun starts from
     it instead of recounting the exports.
     """
-    if stage_complete(spark, stage_path):
-        saved = spark.read.parquet(stage_path)
-    else:
+    stage = VersionedTable(spark, stage_path, SAVED_COUNTS)
+    if not stage.has_version(0):
         lines = read_text_lines(spark, input_path)
-        counts = citations.citations_received(
+        stage.commit(0, citations.citations_received(
             lines.select(parsing.second_int_field(lines, parsing.CITE_SEP).alias("cited"))
-        )
-        saved = materialize_stage(counts, stage_path)
+        ))
+    saved = stage.latest()
     histogram = aggregates.count_of_counts(saved, "citation_count", "citation_count", "patent_count")
     write_sorted_tsv(histogram, output_path, ["citation_count", "patent_count"], [F.asc("citation_count")])
 
@@ -402,6 +435,17 @@ CITATION_COUNT_BY_EXPORT_DAY_SQL = CITE_TYPED_CTE + """
 SELECT TRY_CAST(split_part(file_name, '/', 2) AS DATE) AS export_day, cited, count(*) AS citation_count
 FROM valid GROUP BY 1, 2"""
 
+CITATION_COUNT_BY_LANDING_DAY_SQL = CITE_TYPED_CTE + """
+SELECT CAST(r.received_at AS DATE) AS landing_day, TRY_CAST(split_part(v.file_name, '/', 2) AS DATE) AS export_day,
+       count(*) AS citation_count,
+       date_diff('day', TRY_CAST(split_part(v.file_name, '/', 2) AS DATE), CAST(r.received_at AS DATE)) AS delay_days
+FROM valid v JOIN (SELECT DISTINCT file_name, line_no, received_at FROM cite_lines) r USING (file_name, line_no)
+GROUP BY ALL"""
+
+CITED_BY_TSV_SQL = CITED_BY_SQL.replace("SELECT cited, string_agg", """
+SELECT row_number() OVER (ORDER BY cited) AS position, CAST(cited AS VARCHAR) || chr(9) || string_agg""").replace(
+    "AS citing_list", "AS line")
+
 CITATION_COUNT_TSV_SQL = CITE_TYPED_CTE + """
 SELECT row_number() OVER (ORDER BY cited) AS position,
        CAST(cited AS VARCHAR) || chr(9) || CAST(citation_count AS VARCHAR) AS line FROM counts"""

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions import upper_key
 from tallyframe.operators import parsing
-from tallyframe.session import scratch_dir
+from tallyframe.session import checkpoint_root, scratch_dir
 from tallyframe.sources.lines import read_line_table
 
 LABELS = ["boy", "girl"]
@@ -73,6 +73,7 @@ def name_gender_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     ``held_out`` (true for names the model never saw). Accuracy on the
     held-out names measures how well spelling predicts sex.
     """
+    checkpoint_root(spark)
     facts = parsing.name_facts(read_line_table(spark, tables_dir, "name_fact_lines", "file_name", "line_no", "line"))
     examples = labelled_names(facts).withColumn("held_out", split_flag()).checkpoint()
     fitted = train_gender_model(examples.where(~F.col("held_out")))

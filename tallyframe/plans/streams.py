@@ -4,7 +4,7 @@ The streaming jobs read files from a landing folder. These functions first
 land the rows of a line table there in landing-time order, in a few waves of
 consecutive UTC landing days (rows with an unknown landing time first), so
 the stream sees the files arrive in the order they did; then they run the
-library's streaming job over the folder and return its result table.
+streaming job over the folder and return its result table.
 """
 
 from __future__ import annotations
@@ -15,35 +15,30 @@ from pyspark.sql import functions as F
 from tallyframe.plans import citations as _citations
 from tallyframe.plans import names as _names
 from tallyframe.plans import text as _text
-from tallyframe.plans.upserts import landing_day
+from tallyframe.plans.upserts import landed_between, landing_days
 from tallyframe.session import scratch_dir
 from tallyframe.sources.lines import read_table
 from tallyframe.sources.lookup import entries_of
 from tallyframe.streaming import jobs
 
-
-# Landing days are grouped into at most this many waves, one file each.
+# Landing days are grouped into at most this many waves.
 LANDING_WAVES = 6
 
 
 def stage_landing(spark: SparkSession, tables_dir: str, table: str, landing_dir: str) -> int:
-    """Write ``table``'s rows into ``landing_dir`` in landing order, in waves of consecutive days.
+    """Write ``table``'s rows into ``landing_dir`` wave by wave, each in parallel.
 
-    Each wave (rows with an unknown landing time go with the first) is one
-    write, so the files land one after another. Returns the number of files
-    to read per micro-batch.
+    Returns the number of files of an average wave, to be read per micro-batch.
     """
     rows = read_table(spark, tables_dir, table).select("file_name", "line_no", "line", "received_at")
-    day = landing_day()
-    days = sorted(r[0] for r in rows.where(F.col("received_at").isNotNull()).select(day).distinct().collect())
+    days = landing_days(rows)
     per_wave = max(1, -(-len(days) // LANDING_WAVES))
-    waves = [days[i:i + per_wave] for i in range(0, len(days), per_wave)] or [[]]
-    for i, wave in enumerate(waves):
-        in_wave = day.isin(wave) if wave else F.lit(False)
-        if i == 0:
-            in_wave = in_wave | F.col("received_at").isNull()
-        rows.where(in_wave).coalesce(1).write.mode("append").parquet(landing_dir)
-    return 1
+    waves = [landed_between(days[i], days[min(i + per_wave, len(days)) - 1]) for i in range(0, len(days), per_wave)]
+    unknown = F.col("received_at").isNull()
+    waves = [waves[0] | unknown, *waves[1:]] if waves else [unknown]
+    for wave in waves:
+        rows.where(wave).write.mode("append").parquet(landing_dir)
+    return max(1, -(-len(spark.read.parquet(landing_dir).inputFiles()) // len(waves)))
 
 
 def _staged(spark: SparkSession, tables_dir: str, table: str, purpose: str) -> tuple[str, str, int]:

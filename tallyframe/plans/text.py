@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.functions import split_fields, utf16_length
+from tallyframe.functions import path_segment, split_fields, utf16_length
 from tallyframe.operators import aggregates, sketches, tokens
 from tallyframe.operators.ordering import number_in_order
 from tallyframe.sources.lines import read_line_table, read_text_lines
@@ -94,6 +94,13 @@ def word_count_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
     return tokens.word_counts(tokens.words(lines, keep=["file_name"]), ["file_name"])
 
 
+def word_count_by_export_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Word counts per export day (from the file path), to follow how the vocabulary drifts."""
+    day = F.try_to_date(path_segment("file_name", 1), "yyyy-MM-dd")
+    lines = _lines(spark, tables_dir, "file_name", "line").select(day.alias("export_day"), "line")
+    return tokens.word_counts(tokens.words(lines, keep=["export_day"]), ["export_day"])
+
+
 def word_document_frequency(spark: SparkSession, tables_dir: str) -> DataFrame:
     """For each word, the number of distinct files it appears in."""
     lines = _lines(spark, tables_dir, "file_name", "line")
@@ -210,6 +217,10 @@ FROM counts ORDER BY word_count DESC, word LIMIT 100"""
 WORD_COUNT_BY_FILE_SQL = TOKENS_CTE + """
 SELECT file_name, word, count(*) AS word_count FROM tokens GROUP BY file_name, word"""
 
+WORD_COUNT_BY_EXPORT_DAY_SQL = TOKENS_CTE + """
+SELECT TRY_CAST(split_part(file_name, '/', 2) AS DATE) AS export_day, word, count(*) AS word_count
+FROM tokens GROUP BY 1, 2"""
+
 WORD_DOCUMENT_FREQUENCY_SQL = TOKENS_CTE + """
 SELECT word, count(DISTINCT file_name) AS files FROM tokens GROUP BY word"""
 

@@ -1,75 +1,97 @@
-"""Daily batch merges of newly landed files into stored result tables.
-
-A merge run takes the lines of the files that landed on one day and adds
-their contribution to a stored, versioned table (see
-``tallyframe.streaming.tables``). A ledger records which lines of which
-files each run merged. A line (file name and line number) is merged at most
-once: lines already in the ledger of earlier runs are skipped, repeated
-lines within a run count once, and rerunning a finished run changes nothing.
-The ledger is keyed by line rather than by file because the lines of one
-file can reach different runs (a partial load, or rows whose landing time is
-unknown).
+"""Merging newly landed citation files into a stored per-patent count table.
+
+Each run adds the lines that no earlier run has merged. What was merged is
+kept as ranges of line numbers per file, so a file that lands late, a load
+that was cut short and a rerun over everything all add exactly the lines that
+are new. A run's counts and its ranges become visible by one commit: a run
+that stops half-way has merged nothing.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from tallyframe.operators import parsing
-from tallyframe.session import scratch_dir
+from tallyframe.session import checkpoint_root, scratch_dir
 from tallyframe.sources.lines import read_line_table
-from tallyframe.streaming.jobs import CITED_COUNT_SCHEMA, merge_counts
-from tallyframe.streaming.tables import AppendLog, VersionedTable
+from tallyframe.streaming.jobs import CITED_COUNT_SCHEMA
+from tallyframe.streaming.tables import CommitLog
 
-LEDGER_SCHEMA = StructType([StructField("file_name", StringType()), StructField("line_no", LongType())])
+_RANGES = "file_name string, first_no bigint, last_no bigint"
 
 
-def landing_day(received_at: str = "received_at"):
-    """UTC calendar day of a landing time, independent of the session time zone."""
-    return F.date_from_unix_date(F.floor(F.unix_seconds(F.col(received_at)) / F.lit(86400)).cast("int"))
+def landing_days(rows: DataFrame) -> list[dt.date]:
+    """The UTC days on which rows landed, in order; one value per day reaches the driver."""
+    day = F.date_from_unix_date(F.floor(F.unix_seconds("received_at") / 86400).cast("int"))
+    return sorted(r[0] for r in rows.where(F.col("received_at").isNotNull()).select(day).distinct().collect())
 
 
-def merge_citation_run(spark: SparkSession, run_lines: DataFrame, run: int, store_dir: str) -> None:
-    """Add the valid citation lines of one run's files to the stored counts."""
-    counts = VersionedTable(spark, f"{store_dir}/counts", CITED_COUNT_SCHEMA)
-    ledger = AppendLog(spark, f"{store_dir}/merged_lines", LEDGER_SCHEMA)
-    if counts.has_version(run):
-        return
-    earlier = ledger.read(before=run)
-    fresh = run_lines.dropDuplicates(["file_name", "line_no"]).join(earlier, ["file_name", "line_no"], "left_anti")
-    ledger.append(run, fresh.select("file_name", "line_no"))
-    increments = parsing.cited_values(fresh).groupBy("cited").agg(F.count(F.lit(1)).alias("citation_count"))
-    merge_counts(counts, run, increments, ["cited"], "citation_count")
+def landed_between(first: dt.date, last: dt.date) -> Column:
+    """Whether a row landed on one of these UTC days, as a range that the scan can use to skip data."""
+    start = dt.datetime.combine(first, dt.time(), dt.timezone.utc)
+    end = dt.datetime.combine(last + dt.timedelta(days=1), dt.time(), dt.timezone.utc)
+    return (F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(end))
 
 
-def stored_citation_counts(spark: SparkSession, store_dir: str) -> DataFrame:
-    return VersionedTable(spark, f"{store_dir}/counts", CITED_COUNT_SCHEMA).latest()
+def line_ranges(lines: DataFrame) -> DataFrame:
+    """Distinct lines as unbroken ranges of line numbers per file."""
+    place = F.row_number().over(Window.partitionBy("file_name").orderBy("line_no"))
+    return (
+        lines.select("file_name", "line_no").distinct().withColumn("_run", F.col("line_no") - place)
+        .groupBy("file_name", "_run").agg(F.min("line_no").alias("first_no"), F.max("line_no").alias("last_no")).drop("_run")
+    )
+
+
+def merged_ranges(spark: SparkSession, store_dir: str) -> DataFrame:
+    """Line ranges of all files merged so far."""
+    folders = [f"{folder}/ranges" for folder in CommitLog(spark, store_dir).committed().values()]
+    return spark.read.schema(_RANGES).parquet(*folders) if folders else spark.createDataFrame([], _RANGES)
 
 
-def merged_files(spark: SparkSession, store_dir: str) -> DataFrame:
-    """Files merged so far, with the number of their lines merged."""
-    ledger = AppendLog(spark, f"{store_dir}/merged_lines", LEDGER_SCHEMA)
-    return ledger.read().groupBy("file_name").agg(F.count(F.lit(1)).alias("lines"))
+def merge_citations(spark: SparkSession, lines: DataFrame, store_dir: str) -> bool:
+    """Add the valid citations among the lines that are new to the store; False when none is new.
+
+    A run writes only its own increments; ``stored_citation_counts`` adds them up.
+    """
+    checkpoint_root(spark)
+    known = merged_ranges(spark, store_dir).withColumnRenamed("file_name", "of_file")
+    seen = (F.col("file_name") == F.col("of_file")) & F.col("line_no").between(F.col("first_no"), F.col("last_no"))
+    fresh = lines.dropDuplicates(["file_name", "line_no"]).join(known, seen, "left_anti")
+    ranges = line_ranges(fresh).checkpoint()
+    if ranges.isEmpty():
+        return False
+    log = CommitLog(spark, store_dir)
+    version = max(log.committed(), default=-1) + 1
+    folder = log.new_folder(version)
+    ranges.write.parquet(f"{folder}/ranges")
+    increments = parsing.cited_values(fresh).groupBy("cited").agg(F.count(F.lit(1)).alias("citation_count"))
+    increments.write.parquet(f"{folder}/counts")
+    log.commit(version, folder)
+    return True
+
+
+def stored_citation_counts(spark: SparkSession, store_dir: str) -> DataFrame:
+    """The citation count of every patent over all merged runs."""
+    folders = [f"{folder}/counts" for folder in CommitLog(spark, store_dir).committed().values()]
+    if not folders:
+        return spark.createDataFrame([], CITED_COUNT_SCHEMA)
+    runs = spark.read.schema(CITED_COUNT_SCHEMA).parquet(*folders)
+    return runs.groupBy("cited").agg(F.sum("citation_count").cast("bigint").alias("citation_count"))
 
 
 def citation_count_upsert(spark: SparkSession, tables_dir: str, store_dir: str | None = None) -> DataFrame:
     """Run the daily merge for every landing day in order; return the stored counts.
 
-    Runs are the UTC days of ``received_at``; files with an unknown landing
-    time go to the first run. Each run reads only its own day's rows (a range
-    filter on the landing time).
+    Each run reads the rows of its day only. Rows with an unknown landing
+    time are merged first. Calling it again on the same store adds what has
+    landed since, whatever its day.
     """
     store_dir = store_dir or scratch_dir(spark, "citation-count-upsert")
     lines = read_line_table(spark, tables_dir, "cite_lines", "file_name", "line_no", "line", "received_at")
-    day = landing_day()
-    days = sorted(r[0] for r in lines.where(F.col("received_at").isNotNull()).select(day).distinct().collect())
-    for run, current in enumerate(days):
-        in_run = day == F.lit(current)
-        if run == 0:
-            in_run = in_run | F.col("received_at").isNull()
-        merge_citation_run(spark, lines.where(in_run), run, store_dir)
-    if not days:
-        merge_citation_run(spark, lines, 0, store_dir)
+    merge_citations(spark, lines.where(F.col("received_at").isNull()), store_dir)
+    for day in landing_days(lines):
+        merge_citations(spark, lines.where(landed_between(day, day)), store_dir)
     return stored_citation_counts(spark, store_dir)

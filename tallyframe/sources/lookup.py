@@ -22,12 +22,11 @@ def list_entries(list_lines: DataFrame, line: str = "line", list_col: str = "fil
 
 
 def entries_of(list_lines: DataFrame, list_name: str, line: str = "line") -> DataFrame:
-    """Distinct ``entry`` rows of the list stored under ``file_name = list_name``."""
-    return (
-        list_lines.where(F.col("file_name") == F.lit(list_name))
-        .select(upper_key(line).alias("entry"))
-        .distinct()
-    )
+    """Distinct ``entry`` rows of the list stored under ``file_name = list_name``; raises when there is none."""
+    own = list_lines.where(F.col("file_name") == F.lit(list_name))
+    if own.isEmpty():
+        raise FileNotFoundError(f"there is no lookup list {list_name}")
+    return own.select(upper_key(line).alias("entry")).distinct()
 
 
 def read_lookup_text(spark: SparkSession, path: str) -> DataFrame:

@@ -1,4 +1,4 @@
-"""Sinks: tab-separated text output and saved intermediate stages.
+"""Sinks: tab-separated text output and Parquet tables.
 
 Text output is raw: fields joined by tabs, no header, no quoting or escaping
 (the empty word gives a line starting with a tab). Output folders are never
@@ -11,7 +11,7 @@ task.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tallyframe.functions.columns import as_column
@@ -27,11 +27,6 @@ def tab_line(*fields: Column | str) -> Column:
     return F.concat(*parts)
 
 
-def write_lines(lines: DataFrame, path: str, line: str = "line") -> None:
-    """Write a one-column frame as text files; refuses an existing folder."""
-    lines.select(F.col(line).alias("value")).write.mode("errorifexists").text(path)
-
-
 def write_table(df: DataFrame, path: str) -> None:
     """Write ``df`` as a Parquet table; refuses an existing folder."""
     df.write.mode("errorifexists").parquet(path)
@@ -41,31 +36,3 @@ def write_sorted_tsv(df: DataFrame, path: str, fields: list[Column | str], order
     """Write ``fields`` as tab-separated lines in ``order`` (part files in name order)."""
     out = df.orderBy(*order).select(tab_line(*fields).alias("value"))
     out.write.mode("errorifexists").text(path)
-
-
-def read_written_lines(spark: SparkSession, path: str) -> DataFrame:
-    """Lines of a written text output, with the part file they came from."""
-    return spark.read.text(path).select(
-        F.col("_metadata.file_name").alias("part_file"), F.col("value").alias("line")
-    )
-
-
-def stage_complete(spark: SparkSession, path: str) -> bool:
-    """Whether ``path`` holds a completely written output (its commit marker exists)."""
-    jvm = spark.sparkContext._jvm
-    hadoop_path = jvm.org.apache.hadoop.fs.Path(path + "/_SUCCESS")
-    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return bool(fs.exists(hadoop_path))
-
-
-def materialize_stage(df: DataFrame, path: str) -> DataFrame:
-    """Save an intermediate stage as Parquet and continue from the saved copy.
-
-    The folder stays after the job. When it already holds a complete stage
-    (its commit marker exists), the saved copy is reused, so a rerun after a
-    stop starts from there; a folder without the marker is refused.
-    """
-    spark = df.sparkSession
-    if not stage_complete(spark, path):
-        df.write.mode("errorifexists").parquet(path)
-    return spark.read.parquet(path)

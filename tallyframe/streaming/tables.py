@@ -1,26 +1,51 @@
 """Versioned Parquet tables for idempotent incremental merges.
 
 A streaming sink or a daily batch job updates a result table once per batch.
-Each update writes a complete new version of the table into its own folder,
-``v<batch id>-<attempt id>``; Spark's commit marker (``_SUCCESS``) inside it
-makes the version visible. Readers take the committed version with the
-largest batch id. Because a version is only visible once complete, a job that
-stops half-way leaves the previous version in place, and because a batch id is
-written once, replaying a batch after a restart changes nothing.
+Each update writes a complete new version of the table into a folder of its
+own and then adds one row to the table's commit log, a small Parquet table of
+versions and folders. Readers take the logged version with the largest batch
+id. A job that stops half-way leaves the log, and so the previous version, as
+it was, and because a batch id is logged once, replaying a batch after a
+restart changes nothing.
 
 Old versions are kept (they are the table's history); failed attempts leave
-folders without a marker, which readers ignore.
+folders that no log names, which readers never see.
 """
 
 from __future__ import annotations
 
-import re
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-_VERSION_DIR = re.compile(r"^v(\d{12})-[0-9a-f]{32}$")
+
+class CommitLog:
+    """Which folder holds each finished version of something stored under ``path``."""
+
+    def __init__(self, spark: SparkSession, path: str):
+        self.spark = spark
+        self.path = path.rstrip("/")
+
+    def committed(self) -> dict[int, str]:
+        """Folder of each version; empty when nothing was committed yet."""
+        try:
+            rows = self.spark.read.schema("version bigint, folder string").parquet(f"{self.path}/commits").collect()
+        except AnalysisException as error:
+            if error.getCondition() == "PATH_NOT_FOUND":
+                return {}
+            raise
+        return {version: f"{self.path}/{folder}" for version, folder in sorted(map(tuple, rows))}
+
+    def new_folder(self, version: int) -> str:
+        """A folder for one attempt at writing a version."""
+        return f"{self.path}/v{version:012d}-{uuid.uuid4().hex}"
+
+    def commit(self, version: int, folder: str) -> None:
+        """Make what was written to ``folder`` visible, all at once."""
+        entry = self.spark.createDataFrame([(version, folder.rsplit("/", 1)[1])], "version bigint, folder string")
+        entry.coalesce(1).write.mode("append").parquet(f"{self.path}/commits")
 
 
 class VersionedTable:
@@ -28,48 +53,33 @@ class VersionedTable:
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
         self.spark = spark
-        self.path = path.rstrip("/")
         self.schema = schema
-
-    def _fs(self):
-        jvm = self.spark.sparkContext._jvm
-        root = jvm.org.apache.hadoop.fs.Path(self.path)
-        return root, root.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration())
-
-    def _committed(self) -> dict[int, str]:
-        root, fs = self._fs()
-        if not fs.exists(root):
-            return {}
-        jvm = self.spark.sparkContext._jvm
-        versions: dict[int, str] = {}
-        for status in fs.listStatus(root):
-            name = status.getPath().getName()
-            match = _VERSION_DIR.match(name)
-            if not match:
-                continue
-            marker = jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")
-            if fs.exists(marker):
-                version = int(match.group(1))
-                versions[version] = max(versions.get(version, ""), name)
-        return versions
+        self._log = CommitLog(spark, path)
 
     def has_version(self, batch_id: int) -> bool:
-        return batch_id in self._committed()
+        return batch_id in self._log.committed()
 
     def latest(self, before: int | None = None) -> DataFrame:
         """The newest committed version (older than ``before`` if given); empty if none."""
-        versions = {v: n for v, n in self._committed().items() if before is None or v < before}
-        if not versions:
+        versions = {v: folder for v, folder in self._log.committed().items() if before is None or v < before}
+        return self.read([versions[max(versions)]] if versions else [])
+
+    def read(self, folders: list[str]) -> DataFrame:
+        if not folders:
             return self.spark.createDataFrame([], self.schema)
-        newest = versions[max(versions)]
-        return self.spark.read.schema(self.schema).parquet(f"{self.path}/{newest}")
+        return self.spark.read.schema(self.schema).parquet(*folders)
+
+    def all_versions(self, before: int | None = None) -> DataFrame:
+        """The rows of all committed versions together."""
+        return self.read([folder for v, folder in self._log.committed().items() if before is None or v < before])
 
     def commit(self, batch_id: int, df: DataFrame) -> bool:
         """Write ``df`` as the version of ``batch_id``; False when that version already exists."""
         if self.has_version(batch_id):
             return False
-        target = f"{self.path}/v{batch_id:012d}-{uuid.uuid4().hex}"
-        df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(target)
+        folder = self._log.new_folder(batch_id)
+        df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(folder)
+        self._log.commit(batch_id, folder)
         return True
 
 
@@ -77,16 +87,11 @@ class AppendLog:
     """A table that grows by one committed slice per batch, written once per batch id."""
 
     def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self._versions = VersionedTable(spark, path, schema)
+        self._slices = VersionedTable(spark, path, schema)
 
     def append(self, batch_id: int, df: DataFrame) -> bool:
-        return self._versions.commit(batch_id, df)
+        return self._slices.commit(batch_id, df)
 
     def read(self, before: int | None = None) -> DataFrame:
         """All committed slices (of batches older than ``before`` if given)."""
-        table = self._versions
-        slices = {v: n for v, n in table._committed().items() if before is None or v < before}
-        if not slices:
-            return table.spark.createDataFrame([], table.schema)
-        paths = [f"{table.path}/{name}" for name in slices.values()]
-        return table.spark.read.schema(table.schema).parquet(*paths)
+        return self._slices.all_versions(before)

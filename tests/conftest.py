@@ -6,18 +6,14 @@ TEST_DATA_DIR environment variable.
 
 from __future__ import annotations
 
-import math
 import os
 import tempfile
 
-import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
 from tallyframe.session import build_session
 
-LINE_TABLES = ["cite_lines", "count_lines", "name_fact_lines", "name_lists", "text_lines"]
-
 
 @pytest.fixture(scope="session")
 def spark() -> SparkSession:
@@ -40,31 +36,3 @@ def small_tables(data_root: str) -> str:
 
 def tmp_path_for(tmp_path_factory, name: str) -> str:
     return str(tmp_path_factory.mktemp(name))
-
-
-def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
-    """Run ``sql`` in DuckDB with the line tables of ``tables_dir`` as views."""
-    con = duckdb.connect()
-    for table in LINE_TABLES:
-        path = os.path.join(tables_dir, f"{table}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {table} AS SELECT * FROM read_parquet('{path}')")
-    result = con.execute(sql)
-    return [d[0] for d in result.description], result.fetchall()
-
-
-def normalize(value):
-    """Comparable form of a cell: doubles rounded, lists as tuples, time zones dropped."""
-    if isinstance(value, float):
-        if math.isnan(value):
-            return "NaN"
-        return float(f"{value:.10g}")
-    if isinstance(value, (list, tuple)):
-        return tuple(normalize(v) for v in value)
-    if getattr(value, "tzinfo", None) is not None:
-        return value.replace(tzinfo=None)
-    return value
-
-
-def as_multiset(rows) -> list[tuple]:
-    return sorted((tuple(normalize(v) for v in row) for row in rows), key=repr)

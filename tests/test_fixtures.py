@@ -187,3 +187,23 @@ def test_name_list_share_by_list_covers_every_list(spark, tmp_path_factory):
         ("lists/b.txt", 1900, "boy", 0.0, 0, 0.625), ("lists/b.txt", 1900, "girl", 0.25, 1, 0.25),
         ("lists/c.txt", 1900, "boy", 0.0, 0, 0.625), ("lists/c.txt", 1900, "girl", 0.0, 0, 0.25),
     ]
+
+
+def test_a_missing_lookup_list_fails_the_query(spark, tmp_path):
+    d = str(tmp_path)
+    write_lines(spark, d, "name_fact_lines", "names/r0/yob1900.txt", ['1900,"Ann",0.5,"girl"'])
+    write_lines(spark, d, "name_lists", "lists/others.txt", ["Ann"])
+    with pytest.raises(FileNotFoundError):
+        names.name_list_share(spark, d)
+
+
+def test_counts_by_day_and_the_inverted_lists(spark, tmp_path):
+    d = str(tmp_path)
+    write_lines(spark, d, "cite_lines", "cite/2014-07-30/a.txt", ['"CITING","CITED"', "2,100", "1,100", "2,100", "3,20", "4,x"])
+    days = [tuple(map(str, r)) for r in citations.citation_count_by_landing_day(spark, d).collect()]
+    assert days == [("2014-08-01", "2014-07-30", "4", "2")]
+    assert [tuple(r) for r in citations.cited_by_tsv(spark, d).orderBy("position").collect()] == [
+        (1, "20\t3"), (2, "100\t1,2,2")]
+    write_lines(spark, d, "text_lines", "text/2014-07-30/a.txt", ["a b a", ""])
+    words = {r.word: r.word_count for r in text.word_count_by_export_day(spark, d).collect()}
+    assert words == {"a": 2, "b": 1, "": 1}

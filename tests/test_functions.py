@@ -112,3 +112,10 @@ def test_project_fields_and_filter_arity(spark):
     assert sorted(r[0] for r in kept.collect()) == ["a,b,c,d", "p,q,r,s,,"]
     picked = project_fields(df, ",", {"second": 1, "fourth": 3}).orderBy("line").collect()
     assert [(r["second"], r["fourth"]) for r in picked] == [(None, None), ("b", "d"), ("q", "s"), ("y", None)]
+
+
+def test_a_trailing_line_break_is_no_part_of_a_number(spark):
+    from tallyframe.functions import parse_int32
+
+    rows = spark.createDataFrame([("5",), ("5\r",), ("5\n",), ("5\r\n",)], "t string")
+    assert [r[0] for r in rows.select(parse_int32("t")).collect()] == [5, None, None, None]

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
 from tallyframe.plans import citations, counts, names, text
-from tallyframe.sources.sinks import materialize_stage
+from tallyframe.streaming.tables import VersionedTable
 
 
 def _write_text(path: str, lines: list[str]) -> None:
@@ -51,12 +51,12 @@ def test_chained_histogram_reuses_a_complete_stage(spark, tmp_path):
     assert _read_output(str(tmp_path / "hist-of-hist")) == ["2\t2"]
 
 
-def test_materialize_stage_refuses_an_incomplete_folder(spark, tmp_path):
-    folder = tmp_path / "partial"
-    folder.mkdir()
-    (folder / "part-00000.parquet").write_text("truncated")
-    with pytest.raises((Py4JJavaError, PySparkException)):
-        materialize_stage(spark.range(3), str(folder))
+def test_an_unfinished_stage_is_not_used(spark, tmp_path):
+    stage = VersionedTable(spark, str(tmp_path / "stage"), spark.range(1).schema)
+    (tmp_path / "stage" / "v000000000000-stopped").mkdir(parents=True)
+    assert not stage.has_version(0)
+    assert stage.commit(0, spark.range(3))
+    assert stage.latest().count() == 3
 
 
 def test_word_count_job_with_counters(spark, tmp_path):

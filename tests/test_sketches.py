@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tallyframe.operators import sketches
 from tallyframe.plans import citations, text
 
 
@@ -67,3 +68,8 @@ def test_top_words_ties_break_by_utf8_bytes(spark, tables):
     assert [r[0] for r in top] == list(range(1, len(top) + 1))
     ordered = text.word_count(spark, tables).orderBy(F.desc("word_count"), "word").limit(100).collect()
     assert [(r[0], r[1]) for r in ordered] == [(r[1], r[2]) for r in top]
+
+
+def test_the_empty_word_is_a_distinct_word(spark):
+    words = spark.createDataFrame([("",), ("a",), ("b",), ("a",), (None,)], "word string")
+    assert round(sketches.approx_distinct(words, "word", "n").first()["n"]) == 3

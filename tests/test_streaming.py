@@ -87,23 +87,27 @@ def test_versioned_table_writes_a_batch_once(spark, tmp_path):
     assert sorted(r[0] for r in table.latest(before=1).collect()) == [0, 1, 2]
 
 
-def test_daily_upsert_counts_each_line_once_across_runs(spark, tmp_path):
+def test_daily_upsert_adds_exactly_the_lines_that_are_new(spark, tmp_path):
     from fixture_tables import write_table
-    from tallyframe.plans.upserts import citation_count_upsert, merged_files
+    from tallyframe.plans.upserts import citation_count_upsert, merged_ranges
 
     tables, store = str(tmp_path / "tables"), str(tmp_path / "store")
+
+    def counts_after(rows):
+        write_table(spark, tables, "cite_lines", rows)
+        return as_dict(citation_count_upsert(spark, tables, store), "cited", "citation_count")
+
     a = line_rows("cite/2014-08-01/a.txt", ['"CITING","CITED"', "1,100", "2,100"], DAY1)
     b_known = line_rows("cite/2014-08-02/b.txt", ["3,100", "4,20"], DAY2)
     b_unknown = line_rows("cite/2014-08-02/b.txt", ["5,20", "6,30"], None, first_no=3)
     retried = line_rows("cite/2014-08-02/b.txt", ["3,100"], DAY2)
-    write_table(spark, tables, "cite_lines", a + a + b_known + b_unknown + retried)
-    got = as_dict(citation_count_upsert(spark, tables, store), "cited", "citation_count")
-    assert got == {100: 3, 20: 2, 30: 1}
-    again = as_dict(citation_count_upsert(spark, tables, store), "cited", "citation_count")
-    assert again == got
-    assert as_dict(merged_files(spark, store), "file_name", "lines") == {
-        "cite/2014-08-01/a.txt": 3, "cite/2014-08-02/b.txt": 4,
-    }
+    late = line_rows("cite/2014-08-01/late.txt", ["7,100"], DAY1)
+    assert counts_after(a + a) == {100: 2}
+    assert counts_after(b_known + b_unknown + retried) == {100: 3, 20: 2, 30: 1}
+    assert counts_after(late) == {100: 4, 20: 2, 30: 1}
+    assert counts_after(a + b_known + b_unknown + late) == {100: 4, 20: 2, 30: 1}
+    lines = sum(r["last_no"] - r["first_no"] + 1 for r in merged_ranges(spark, store).collect())
+    assert lines == 8
 
 
 def test_histogram_restart_continues_from_stored_counts(spark, tmp_path):
