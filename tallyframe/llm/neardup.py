@@ -17,10 +17,9 @@ documents form groups.
 No group is ever expanded into its pairs. Documents with one and the same set
 are one entry. In each bucket, every entry is first held against a single
 hub. Hubs are the first of their bucket in one order of all entries, so the
-entries of a large group agree on few hubs and are joined at once. What is
-still apart is held against other hubs, and only entries of one bucket that
-are then still in different groups are held against each other, so no link
-between groups is lost.
+entries of a large group agree on few hubs and are joined at once. Only
+entries of one bucket that aren't joined yet are then held against each
+other, so no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -48,8 +47,6 @@ _BITS = 64 * BITMAP_WORDS
 _LEAST_ESTIMATE = 74
 # From this one on, they are expected to be confirmed.
 _SURE_ESTIMATE = 82
-# Rounds in which groups that meet in a bucket are held against another hub.
-OTHER_HUBS = 1
 
 _FACTORS = (mix(np.arange(SAMPLES, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)
 _SHIFTS = mix(np.arange(SAMPLES, 2 * SAMPLES, dtype=np.uint64)).astype(np.uint32)
@@ -183,6 +180,19 @@ def _hub_links(met: DataFrame, bitmaps: DataFrame, sets: DataFrame, preferred: C
     return _confirmed(chosen.select(F.col("id").alias("a"), F.col("hub").alias("b")), sets)
 
 
+def _roots(links: DataFrame) -> DataFrame:
+    """``id`` and ``component``: where each entry gets from hub to hub, in up to eight steps.
+
+    Entries with one root are surely linked. Others may be too, which costs
+    some comparisons and changes no result.
+    """
+    up = links
+    for _ in range(3):
+        further = up.select(F.col("a").alias("b"), F.col("b").alias("beyond"))
+        up = up.join(further, "b", "left").select("a", F.coalesce("beyond", "b").alias("b")).checkpoint()
+    return up.select(F.col("a").alias("id"), F.col("b").alias("component"))
+
+
 def _still_apart(met: DataFrame, groups: DataFrame) -> DataFrame:
     """Entries with their ``component``, in the buckets whose entries aren't all in one."""
     labelled = met.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
@@ -236,19 +246,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     sure = F.col("differ") <= most_differing_bits(_SURE_ESTIMATE)
     preferred = F.struct(~sure, F.when(sure, F.xxhash64("hub")).otherwise(F.col("differ").cast("long")))
     links = _hub_links(met, bitmaps, sets, preferred).checkpoint()
-    groups = _grouped(links)
-
-    for seed in range(OTHER_HUBS):
-        apart = _still_apart(met, groups)
-        hub = F.min_by(F.struct("id", "component"), F.xxhash64("id", "bucket", F.lit(seed)))
-        elsewhere = apart.drop("hub").join(apart.groupBy("bucket").agg(hub.alias("h")), "bucket").where(
-            F.col("component") != F.col("h.component")
-        )
-        more = _hub_links(elsewhere.select("id", F.col("h.id").alias("hub")), bitmaps, sets, F.col("differ"))
-        links = links.union(more).checkpoint()
-        groups = _grouped(links)
-
-    apart = _still_apart(met, groups).join(entries.select("id", "bitmap", "bands"), "id").checkpoint()
+
+    apart = _still_apart(met, _roots(links)).join(entries.select("id", "bitmap", "bands"), "id").checkpoint()
     right = apart.select("bucket", *(F.col(c).alias(f"{c}_2") for c in ("id", "component", "bitmap", "bands")))
     similar = _differing_bits("bitmap", "bitmap_2") <= most_differing_bits(_LEAST_ESTIMATE)
     first_met = F.element_at(F.array_intersect("bands", "bands_2"), 1) == F.col("bucket")  # each pair once
@@ -256,9 +255,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
         apart.join(right, "bucket").where((F.col("component") < F.col("component_2")) & similar & first_met)
         .select(F.col("id").alias("a"), F.col("id_2").alias("b"))
     )
-    more = _confirmed(across, sets).checkpoint()
-    if not more.isEmpty():
-        groups = _grouped(links.union(more))
+    groups = _grouped(links.union(_confirmed(across, sets)))
 
     members = entries.select("set_key", "set_key2", "id").join(groups, "id", "left").select(
         "set_key", "set_key2", F.coalesce("component", "id").alias("component")
