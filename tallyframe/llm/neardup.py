@@ -1,7 +1,6 @@
 """Near-duplicate documents, found with MinHash and odd sketches.
 
-Each document is the set of its word shingles. ``SAMPLES`` MinHash values
-sample that set. They serve twice:
+Each document is the set of its word shingles, sampled by MinHash values. They serve twice:
 
 * Part of them form bucket keys, in ``BANDS`` groups. Documents with a similarity of
   0.8 share no bucket with a probability below 0.00001, more similar ones
@@ -40,27 +39,26 @@ MIN_PERCENT = 80
 
 BANDS = 42
 BAND_VALUES = 6
-SAMPLES = 1024
-BITMAP_WORDS = 32
-_BITS = 64 * BITMAP_WORDS
-# Pairs are confirmed from this estimated percentage on: well over three standard errors below the limit.
-_LEAST_ESTIMATE = 74
+# Samples of a sketch, and 64-bit words of its bitmap; the fine one is for documents that share a bucket.
+COARSE = (1024, 32)
+FINE = (4096, 128)
+# Pairs are confirmed from these estimated percentages on: well over three standard errors below the limit.
+_LEAST_ESTIMATE = {COARSE: 74, FINE: 77}
 # From this one on, they are expected to be confirmed.
 _SURE_ESTIMATE = 82
 
-_FACTORS = (mix(np.arange(SAMPLES, dtype=np.uint64)) | np.uint64(1)).astype(np.uint32)
-_SHIFTS = mix(np.arange(SAMPLES, 2 * SAMPLES, dtype=np.uint64)).astype(np.uint32)
-_SAMPLE_SEEDS = mix(np.arange(2 * SAMPLES, 3 * SAMPLES, dtype=np.uint64))
+_FACTORS, _SHIFTS, _SAMPLE_SEEDS = mix(np.arange(3 * FINE[0], dtype=np.uint64)).reshape(3, -1)
+_FACTORS, _SHIFTS = (_FACTORS | np.uint64(1)).astype(np.uint32), _SHIFTS.astype(np.uint32)
 
 _SKETCH = "struct<n_shingles:bigint,set_key:bigint,set_key2:bigint,bands:array<bigint>,bitmap:array<bigint>>"
 
 
-def _samples(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+def _samples(values: np.ndarray, starts: np.ndarray, count: int) -> np.ndarray:
     """MinHash values, one row per set; ``starts`` are those of sets that aren't empty."""
     low = (values & np.uint64(0xFFFFFFFF)).astype(np.uint32)
-    out = np.empty((SAMPLES, len(starts)), dtype=np.uint32)
+    out = np.empty((count, len(starts)), dtype=np.uint32)
     hashed = np.empty_like(low)
-    for i in range(SAMPLES):
+    for i in range(count):
         np.multiply(low, _FACTORS[i], out=hashed)
         np.add(hashed, _SHIFTS[i], out=hashed)
         np.minimum.reduceat(hashed, starts, out=out[i])
@@ -76,18 +74,19 @@ def _band_keys(samples: np.ndarray) -> np.ndarray:
     return key
 
 
-def _bitmaps(samples: np.ndarray) -> np.ndarray:
-    """Odd sketch of each row of samples, as ``BITMAP_WORDS`` 64-bit numbers."""
-    bit = mix(samples.astype(np.uint64) ^ _SAMPLE_SEEDS) % np.uint64(_BITS)
-    at = bit.astype(np.int64) + np.arange(len(samples))[:, None] * _BITS
-    odd = np.bincount(at.ravel(), minlength=len(samples) * _BITS) & 1
-    return np.packbits(odd.astype(bool)).view(np.int64).reshape(-1, BITMAP_WORDS)
+def _bitmaps(samples: np.ndarray, words: int) -> np.ndarray:
+    """Odd sketch of each row of samples, as 64-bit numbers."""
+    bits = 64 * words
+    bit = mix(samples.astype(np.uint64) ^ _SAMPLE_SEEDS[: samples.shape[1]]) % np.uint64(bits)
+    at = bit.astype(np.int64) + np.arange(len(samples))[:, None] * bits
+    odd = np.bincount(at.ravel(), minlength=len(samples) * bits) & 1
+    return np.packbits(odd.astype(bool)).view(np.int64).reshape(-1, words)
 
 
-def most_differing_bits(percent: float) -> int:
+def most_differing_bits(percent: float, sketch: tuple[int, int] = COARSE) -> int:
     """Bits in which two bitmaps differ at an estimated similarity of ``percent``."""
-    differing_samples = SAMPLES * (1 - percent / 100)
-    return math.floor(_BITS / 2 * (1 - math.exp(-4 * differing_samples / _BITS)))
+    samples, bits = sketch[0], 64 * sketch[1]
+    return math.floor(bits / 2 * (1 - math.exp(-4 * samples * (1 - percent / 100) / bits)))
 
 
 def sketch_texts(texts: pa.Array, shingle_words: int) -> pa.StructArray:
@@ -101,13 +100,13 @@ def sketch_texts(texts: pa.Array, shingle_words: int) -> pa.StructArray:
         full = size > 0
         identity = np.zeros((2, part.rows), dtype=np.uint64)
         bands = np.zeros((part.rows, BANDS), dtype=np.uint64)
-        bitmap = np.zeros((part.rows, BITMAP_WORDS), dtype=np.int64)
+        bitmap = np.zeros((part.rows, COARSE[1]), dtype=np.int64)
         if full.any():
             begin = until[:-1][full]
             identity[0, full] = np.add.reduceat(mix(values), begin)
             identity[1, full] = np.bitwise_xor.reduceat(mix(values ^ np.uint64(1 << 60)), begin)
-            samples = _samples(values, begin)
-            bands[full], bitmap[full] = _band_keys(samples), _bitmaps(samples)
+            samples = _samples(values, begin, COARSE[0])
+            bands[full], bitmap[full] = _band_keys(samples), _bitmaps(samples, COARSE[1])
         for column, found in zip(columns, (size, *identity, bands, bitmap), strict=True):
             column.append(found)
     if not columns[0]:
@@ -118,23 +117,35 @@ def sketch_texts(texts: pa.Array, shingle_words: int) -> pa.StructArray:
         [
             pa.array(size, pa.int64()), pa.array(one.view(np.int64)), pa.array(other.view(np.int64)),
             list_array(bands.view(np.int64).ravel(), rows * BANDS, pa.int64()),
-            list_array(bitmap.ravel(), rows * BITMAP_WORDS, pa.int64()),
+            list_array(bitmap.ravel(), rows * COARSE[1], pa.int64()),
         ],
         ["n_shingles", "set_key", "set_key2", "bands", "bitmap"],
     )
 
 
-def shingle_sets(texts: pa.Array, shingle_words: int) -> pa.ListArray:
-    """The full set of shingle hashes of each text."""
-    values, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)]
+def shingle_sets(texts: pa.Array, shingle_words: int) -> pa.StructArray:
+    """The full set of 32-bit shingle hashes of each text, and its fine odd sketch."""
+    members, sizes, fine = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)], [np.zeros((0, FINE[1]), np.int64)]
     for part in slices(texts):
         part = part.lowered()
         starts, ends, row_words = part.words()
         found, until = row_sets(*windows(part.hashes(starts, ends), row_words, shingle_words))
-        values.append(found)
-        sizes.append(np.diff(until))
+        size = np.diff(until)
+        bitmap = np.zeros((part.rows, FINE[1]), dtype=np.int64)
+        if len(found):
+            bitmap[size > 0] = _bitmaps(_samples(found, until[:-1][size > 0], FINE[0]), FINE[1])
+        members.append(found.astype(np.uint32))
+        sizes.append(size)
+        fine.append(bitmap)
     offsets = np.concatenate(([0], np.cumsum(np.concatenate(sizes))))
-    return list_array(np.concatenate(values).view(np.int64), offsets, pa.int64())
+    bitmaps = np.concatenate(fine)
+    return pa.StructArray.from_arrays(
+        [
+            list_array(np.concatenate(members).view(np.int32), offsets, pa.int32()),
+            list_array(bitmaps.ravel(), np.arange(len(bitmaps) + 1) * FINE[1], pa.int64()),
+        ],
+        ["members", "fine"],
+    )
 
 
 def _sketch(text: str, shingle_words: int) -> Column:
@@ -148,14 +159,12 @@ def _set(text: str, shingle_words: int) -> Column:
     def run(texts: pa.Array) -> pa.Array:
         return shingle_sets(texts, shingle_words)
 
-    return F.arrow_udf(run, "array<bigint>").asNondeterministic()(text)
+    return F.arrow_udf(run, "struct<members:array<int>,fine:array<bigint>>").asNondeterministic()(text)
 
 
 def _differing_bits(one: str, other: str) -> Column:
-    def word(i: int) -> Column:
-        return F.bit_count(F.element_at(one, i).bitwiseXOR(F.element_at(other, i)))
-
-    return sum((word(i) for i in range(2, BITMAP_WORDS + 1)), word(1))
+    differing = F.zip_with(one, other, lambda a, b: F.bit_count(a.bitwiseXOR(b)))
+    return F.aggregate(differing, F.lit(0), lambda total, bits: total + bits)
 
 
 def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -174,7 +183,7 @@ def _hub_links(met: DataFrame, bitmaps: DataFrame, sets: DataFrame, preferred: C
         met.where(F.col("id") != F.col("hub")).select("id", "hub").distinct()
         .join(bitmaps, "id").join(hub_bitmaps, "hub")
         .select("id", "hub", _differing_bits("bitmap", "hub_bitmap").alias("differ"))
-        .where(F.col("differ") <= most_differing_bits(_LEAST_ESTIMATE))
+        .where(F.col("differ") <= most_differing_bits(_LEAST_ESTIMATE[COARSE]))
         .groupBy("id").agg(F.min_by("hub", preferred).alias("hub"))
     )
     return _confirmed(chosen.select(F.col("id").alias("a"), F.col("hub").alias("b")), sets)
@@ -239,7 +248,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     met = placed.join(hubs, "bucket").checkpoint()
     sets = (
         texts.join(met.select("id").distinct(), F.col("doc_id") == F.col("id"), "left_semi")
-        .select(F.col("doc_id").alias("id"), _set("text", shingle_words).alias("members")).checkpoint()
+        .select(F.col("doc_id").alias("id"), _set("text", shingle_words).alias("s")).select("id", "s.*").checkpoint()
     )
 
     # The first hub in the common order of those that are surely similar, else the most similar one.
@@ -247,9 +256,12 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     preferred = F.struct(~sure, F.when(sure, F.xxhash64("hub")).otherwise(F.col("differ").cast("long")))
     links = _hub_links(met, bitmaps, sets, preferred).checkpoint()
 
-    apart = _still_apart(met, _roots(links)).join(entries.select("id", "bitmap", "bands"), "id").checkpoint()
-    right = apart.select("bucket", *(F.col(c).alias(f"{c}_2") for c in ("id", "component", "bitmap", "bands")))
-    similar = _differing_bits("bitmap", "bitmap_2") <= most_differing_bits(_LEAST_ESTIMATE)
+    described = entries.select("id", "bitmap", "bands").join(sets.select("id", "fine"), "id")
+    apart = _still_apart(met, _roots(links)).join(described, "id")
+    right = apart.select("bucket", *(F.col(c).alias(f"{c}_2") for c in ("id", "component", "bitmap", "fine", "bands")))
+    similar = (_differing_bits("bitmap", "bitmap_2") <= most_differing_bits(_LEAST_ESTIMATE[COARSE])) & (
+        _differing_bits("fine", "fine_2") <= most_differing_bits(_LEAST_ESTIMATE[FINE], FINE)
+    )
     first_met = F.element_at(F.array_intersect("bands", "bands_2"), 1) == F.col("bucket")  # each pair once
     across = (
         apart.join(right, "bucket").where((F.col("component") < F.col("component_2")) & similar & first_met)
