@@ -182,11 +182,14 @@ def language(text: Column | str, network: Network) -> Column:
 
 
 def fit_model(examples: DataFrame) -> Network:
-    """Train on at most ``MAX_EXAMPLES`` rows of ``doc_id``, ``text`` and ``lang``, chosen by a hash of the id."""
-    rows = (
-        examples.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang", "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_EXAMPLES).toArrow()
-    )
+    """Train on at most ``MAX_EXAMPLES`` rows of ``doc_id``, ``text`` and ``lang``, chosen by a hash of the id.
+
+    The ids are chosen first, so that only the chosen texts move.
+    """
+    labelled = examples.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang", "doc_id")
+    order = [F.xxhash64("doc_id"), F.col("doc_id")]
+    chosen = F.broadcast(labelled.select("doc_id").orderBy(*order).limit(MAX_EXAMPLES))
+    rows = labelled.join(chosen, "doc_id", "left_semi").orderBy(*order).limit(MAX_EXAMPLES).toArrow()
     return train(rows["text"].combine_chunks(), rows["lang"].to_pylist())
 
 
