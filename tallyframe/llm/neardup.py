@@ -17,8 +17,10 @@ No group is ever expanded into its pairs. Documents with one and the same set
 are one entry. In each bucket, every entry is first held against a single
 hub. Hubs are the first of their bucket in one order of all entries, so the
 entries of a large group agree on few hubs and are joined at once. Only
-entries of one bucket that aren't joined yet are then held against each
-other, so no link between groups is lost.
+entries with a common hub that aren't joined yet are then held against each
+other, so no link between groups is lost. Two entries of one bucket always
+have its hub in common. Full sets travel with the entries, once per hub and
+not once per pair.
 """
 
 from __future__ import annotations
@@ -39,26 +41,28 @@ MIN_PERCENT = 80
 
 BANDS = 42
 BAND_VALUES = 6
-# Samples of a sketch, and 64-bit words of its bitmap; the fine one is for documents that share a bucket.
-COARSE = (1024, 32)
-FINE = (4096, 128)
-# Pairs are confirmed from these estimated percentages on: well over three standard errors below the limit.
-_LEAST_ESTIMATE = {COARSE: 74, FINE: 77}
+# MinHash values of a set, and 64-bit words of the odd sketch that they are folded into.
+SAMPLES = 1024
+BITMAP_WORDS = 32
+# Entries of a large group that are compared with as many others at once.
+BLOCK_ENTRIES = 512
+# Pairs are confirmed from this estimated percentage on: well over three standard errors below the limit.
+_LEAST_ESTIMATE = 74
 # From this one on, they are expected to be confirmed.
 _SURE_ESTIMATE = 82
 
-_FACTORS, _SHIFTS, _SAMPLE_SEEDS = mix(np.arange(3 * FINE[0], dtype=np.uint64)).reshape(3, -1)
+_FACTORS, _SHIFTS, _SAMPLE_SEEDS = mix(np.arange(3 * SAMPLES, dtype=np.uint64)).reshape(3, -1)
 _FACTORS, _SHIFTS = (_FACTORS | np.uint64(1)).astype(np.uint32), _SHIFTS.astype(np.uint32)
 
 _SKETCH = "struct<n_shingles:bigint,set_key:bigint,set_key2:bigint,bands:array<bigint>,bitmap:array<bigint>>"
 
 
-def _samples(values: np.ndarray, starts: np.ndarray, count: int) -> np.ndarray:
+def _samples(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """MinHash values, one row per set; ``starts`` are those of sets that aren't empty."""
     low = (values & np.uint64(0xFFFFFFFF)).astype(np.uint32)
-    out = np.empty((count, len(starts)), dtype=np.uint32)
+    out = np.empty((SAMPLES, len(starts)), dtype=np.uint32)
     hashed = np.empty_like(low)
-    for i in range(count):
+    for i in range(SAMPLES):
         np.multiply(low, _FACTORS[i], out=hashed)
         np.add(hashed, _SHIFTS[i], out=hashed)
         np.minimum.reduceat(hashed, starts, out=out[i])
@@ -74,19 +78,19 @@ def _band_keys(samples: np.ndarray) -> np.ndarray:
     return key
 
 
-def _bitmaps(samples: np.ndarray, words: int) -> np.ndarray:
+def _bitmaps(samples: np.ndarray) -> np.ndarray:
     """Odd sketch of each row of samples, as 64-bit numbers."""
-    bits = 64 * words
-    bit = mix(samples.astype(np.uint64) ^ _SAMPLE_SEEDS[: samples.shape[1]]) % np.uint64(bits)
+    bits = 64 * BITMAP_WORDS
+    bit = mix(samples.astype(np.uint64) ^ _SAMPLE_SEEDS) % np.uint64(bits)
     at = bit.astype(np.int64) + np.arange(len(samples))[:, None] * bits
     odd = np.bincount(at.ravel(), minlength=len(samples) * bits) & 1
-    return np.packbits(odd.astype(bool)).view(np.int64).reshape(-1, words)
+    return np.packbits(odd.astype(bool)).view(np.int64).reshape(-1, BITMAP_WORDS)
 
 
-def most_differing_bits(percent: float, sketch: tuple[int, int] = COARSE) -> int:
+def most_differing_bits(percent: float) -> int:
     """Bits in which two bitmaps differ at an estimated similarity of ``percent``."""
-    samples, bits = sketch[0], 64 * sketch[1]
-    return math.floor(bits / 2 * (1 - math.exp(-4 * samples * (1 - percent / 100) / bits)))
+    bits = 64 * BITMAP_WORDS
+    return math.floor(bits / 2 * (1 - math.exp(-4 * SAMPLES * (1 - percent / 100) / bits)))
 
 
 def sketch_texts(texts: pa.Array, shingle_words: int) -> pa.StructArray:
@@ -100,13 +104,13 @@ def sketch_texts(texts: pa.Array, shingle_words: int) -> pa.StructArray:
         full = size > 0
         identity = np.zeros((2, part.rows), dtype=np.uint64)
         bands = np.zeros((part.rows, BANDS), dtype=np.uint64)
-        bitmap = np.zeros((part.rows, COARSE[1]), dtype=np.int64)
+        bitmap = np.zeros((part.rows, BITMAP_WORDS), dtype=np.int64)
         if full.any():
             begin = until[:-1][full]
             identity[0, full] = np.add.reduceat(mix(values), begin)
             identity[1, full] = np.bitwise_xor.reduceat(mix(values ^ np.uint64(1 << 60)), begin)
-            samples = _samples(values, begin, COARSE[0])
-            bands[full], bitmap[full] = _band_keys(samples), _bitmaps(samples, COARSE[1])
+            samples = _samples(values, begin)
+            bands[full], bitmap[full] = _band_keys(samples), _bitmaps(samples)
         for column, found in zip(columns, (size, *identity, bands, bitmap), strict=True):
             column.append(found)
     if not columns[0]:
@@ -117,35 +121,23 @@ def sketch_texts(texts: pa.Array, shingle_words: int) -> pa.StructArray:
         [
             pa.array(size, pa.int64()), pa.array(one.view(np.int64)), pa.array(other.view(np.int64)),
             list_array(bands.view(np.int64).ravel(), rows * BANDS, pa.int64()),
-            list_array(bitmap.ravel(), rows * COARSE[1], pa.int64()),
+            list_array(bitmap.ravel(), rows * BITMAP_WORDS, pa.int64()),
         ],
         ["n_shingles", "set_key", "set_key2", "bands", "bitmap"],
     )
 
 
-def shingle_sets(texts: pa.Array, shingle_words: int) -> pa.StructArray:
-    """The full set of 32-bit shingle hashes of each text, and its fine odd sketch."""
-    members, sizes, fine = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)], [np.zeros((0, FINE[1]), np.int64)]
+def shingle_sets(texts: pa.Array, shingle_words: int) -> pa.ListArray:
+    """The full set of 32-bit shingle hashes of each text."""
+    members, sizes = [np.zeros(0, np.uint32)], [np.zeros(0, np.int64)]
     for part in slices(texts):
         part = part.lowered()
         starts, ends, row_words = part.words()
         found, until = row_sets(*windows(part.hashes(starts, ends), row_words, shingle_words))
-        size = np.diff(until)
-        bitmap = np.zeros((part.rows, FINE[1]), dtype=np.int64)
-        if len(found):
-            bitmap[size > 0] = _bitmaps(_samples(found, until[:-1][size > 0], FINE[0]), FINE[1])
         members.append(found.astype(np.uint32))
-        sizes.append(size)
-        fine.append(bitmap)
+        sizes.append(np.diff(until))
     offsets = np.concatenate(([0], np.cumsum(np.concatenate(sizes))))
-    bitmaps = np.concatenate(fine)
-    return pa.StructArray.from_arrays(
-        [
-            list_array(np.concatenate(members).view(np.int32), offsets, pa.int32()),
-            list_array(bitmaps.ravel(), np.arange(len(bitmaps) + 1) * FINE[1], pa.int64()),
-        ],
-        ["members", "fine"],
-    )
+    return list_array(np.concatenate(members).view(np.int32), offsets, pa.int32())
 
 
 def _sketch(text: str, shingle_words: int) -> Column:
@@ -159,7 +151,7 @@ def _set(text: str, shingle_words: int) -> Column:
     def run(texts: pa.Array) -> pa.Array:
         return shingle_sets(texts, shingle_words)
 
-    return F.arrow_udf(run, "struct<members:array<int>,fine:array<bigint>>").asNondeterministic()(text)
+    return F.arrow_udf(run, "array<int>").asNondeterministic()(text)
 
 
 def _differing_bits(one: str, other: str) -> Column:
@@ -167,13 +159,10 @@ def _differing_bits(one: str, other: str) -> Column:
     return F.aggregate(differing, F.lit(0), lambda total, bits: total + bits)
 
 
-def _confirmed(pairs: DataFrame, sets: DataFrame) -> DataFrame:
-    """The pairs ``(a, b)`` whose full sets are similar enough."""
-    one = sets.select(F.col("id").alias("a"), F.col("members").alias("of_a"))
-    other = sets.select(F.col("id").alias("b"), F.col("members").alias("of_b"))
-    shared = F.size(F.array_intersect("of_a", "of_b"))
-    union = F.size("of_a") + F.size("of_b") - shared
-    return pairs.join(one, "a").join(other, "b").where(100 * shared >= MIN_PERCENT * union).select("a", "b")
+def _alike(one: str, other: str) -> Column:
+    """Whether two full sets are similar enough."""
+    shared = F.size(F.array_intersect(one, other))
+    return 100 * shared >= MIN_PERCENT * (F.size(one) + F.size(other) - shared)
 
 
 def _hub_links(met: DataFrame, bitmaps: DataFrame, sets: DataFrame, preferred: Column) -> DataFrame:
@@ -183,10 +172,14 @@ def _hub_links(met: DataFrame, bitmaps: DataFrame, sets: DataFrame, preferred: C
         met.where(F.col("id") != F.col("hub")).select("id", "hub").distinct()
         .join(bitmaps, "id").join(hub_bitmaps, "hub")
         .select("id", "hub", _differing_bits("bitmap", "hub_bitmap").alias("differ"))
-        .where(F.col("differ") <= most_differing_bits(_LEAST_ESTIMATE[COARSE]))
+        .where(F.col("differ") <= most_differing_bits(_LEAST_ESTIMATE))
         .groupBy("id").agg(F.min_by("hub", preferred).alias("hub"))
     )
-    return _confirmed(chosen.select(F.col("id").alias("a"), F.col("hub").alias("b")), sets)
+    hub_sets = sets.select(F.col("id").alias("hub"), F.col("members").alias("hub_members"))
+    return (
+        chosen.join(sets, "id").join(hub_sets, "hub").where(_alike("members", "hub_members"))
+        .select(F.col("id").alias("a"), F.col("hub").alias("b"))
+    )
 
 
 def _roots(links: DataFrame) -> DataFrame:
@@ -203,13 +196,76 @@ def _roots(links: DataFrame) -> DataFrame:
 
 
 def _still_apart(met: DataFrame, groups: DataFrame) -> DataFrame:
-    """Entries with their ``component``, in the buckets whose entries aren't all in one."""
-    labelled = met.join(groups, "id", "left").withColumn("component", F.coalesce("component", "id"))
-    open_buckets = (
-        labelled.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
-        .where(F.col("low") < F.col("high")).select("bucket")
+    """Entries with all their ``hubs``, at each hub whose entries aren't all in one component.
+
+    ``outside`` tells those that aren't in the hub's own component.
+    """
+    labelled = (
+        met.groupBy("id").agg(F.collect_set("hub").alias("hubs")).join(groups, "id", "left")
+        .withColumn("component", F.coalesce("component", "id")).select("*", F.explode("hubs").alias("hub"))
+    ).checkpoint()
+    open_hubs = (
+        labelled.groupBy("hub").agg(
+            F.min("component").alias("low"), F.max("component").alias("high"),
+            F.max(F.when(F.col("id") == F.col("hub"), F.col("component"))).alias("home"),
+        ).where(F.col("low") < F.col("high")).select("hub", "home")
+    )
+    return labelled.join(open_hubs, "hub").withColumn("outside", F.col("component") != F.col("home")).checkpoint()
+
+
+def _compare(cell: pa.Table) -> pa.Table:
+    """Similar pairs between the entries that ask and the others of one cell."""
+    hub = cell["hub"][0].as_py()
+    ids, components = cell["id"].to_numpy(), cell["component"].to_numpy()
+    asks, outside = (cell[name].to_numpy(zero_copy_only=False) for name in ("asks", "outside"))
+    bitmaps = cell["bitmap"].combine_chunks().flatten().to_numpy().view(np.uint64).reshape(-1, BITMAP_WORDS)
+    lists = cell["members"].combine_chunks()
+    members, size = lists.flatten().to_numpy(), lists.value_lengths().to_numpy().astype(np.int64)
+    until = np.concatenate(([0], np.cumsum(size)))
+    hubs = [set(found) for found in cell["hubs"].to_pylist()]
+    links: list[tuple[int, int]] = []
+    for one in np.flatnonzero(asks):
+        # Two entries outside the hub's component ask for each other; the smaller id does the work.
+        wanted = ~asks & (components != components[one]) & (~outside | (ids > ids[one]))
+        others = np.flatnonzero(wanted)
+        differing = np.bitwise_count(bitmaps[others] ^ bitmaps[one]).sum(axis=1, dtype=np.int64)
+        others = others[differing <= most_differing_bits(_LEAST_ESTIMATE)]
+        # Entries with several hubs in common are compared at one of them.
+        others = np.array([other for other in others if min(hubs[one] & hubs[other]) == hub], dtype=np.int64)
+        if not len(others):
+            continue
+        own = np.sort(members[until[one]: until[one + 1]])
+        theirs = np.concatenate([members[until[other]: until[other + 1]] for other in others])
+        found = own[np.minimum(np.searchsorted(own, theirs), len(own) - 1)] == theirs
+        shared = np.add.reduceat(found, np.cumsum(size[others]) - size[others], dtype=np.int64)
+        alike = 100 * shared >= MIN_PERCENT * (len(own) + size[others] - shared)
+        links.extend((ids[one], ids[other]) for other in others[alike])
+    return pa.table({"a": pa.array([a for a, _ in links], pa.int64()), "b": pa.array([b for _, b in links], pa.int64())})
+
+
+def _links_across(apart: DataFrame, bitmaps: DataFrame, sets: DataFrame) -> DataFrame:
+    """Confirmed links between entries of one hub that are in different components.
+
+    At each hub, the entries outside its component ask all entries. Both
+    sides are cut into blocks, and each pair of blocks is a cell of bounded
+    size that one task compares, however large the hub's group is.
+    """
+    blocks = apart.groupBy("hub").agg(
+        F.ceil(F.count_if("outside") / BLOCK_ENTRIES).alias("asking"), F.ceil(F.count("id") / BLOCK_ENTRIES).alias("asked")
     )
-    return labelled.join(open_buckets, "bucket").checkpoint()
+    cut = apart.join(blocks, "hub")
+    columns = ["hub", "id", "component", "hubs", "outside"]
+
+    def spread(own: str, other: str) -> list[Column]:
+        return [
+            F.pmod(F.xxhash64("id"), own).alias(f"{own}_block"),
+            F.explode(F.sequence(F.lit(0).cast("long"), F.col(other) - 1)).alias(f"{other}_block"),
+        ]
+
+    asking = cut.where("outside").select(*columns, F.lit(True).alias("asks"), *spread("asking", "asked"))
+    asked = cut.select(*columns, F.lit(False).alias("asks"), *spread("asked", "asking"))
+    cells = asking.unionByName(asked).join(bitmaps.join(sets, "id"), "id")
+    return cells.groupBy("hub", "asking_block", "asked_block").applyInArrow(_compare, "a bigint, b bigint")
 
 
 def _grouped(links: DataFrame) -> DataFrame:
@@ -248,7 +304,7 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     met = placed.join(hubs, "bucket").checkpoint()
     sets = (
         texts.join(met.select("id").distinct(), F.col("doc_id") == F.col("id"), "left_semi")
-        .select(F.col("doc_id").alias("id"), _set("text", shingle_words).alias("s")).select("id", "s.*").checkpoint()
+        .select(F.col("doc_id").alias("id"), _set("text", shingle_words).alias("members")).checkpoint()
     )
 
     # The first hub in the common order of those that are surely similar, else the most similar one.
@@ -256,18 +312,8 @@ def near_duplicates(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> Data
     preferred = F.struct(~sure, F.when(sure, F.xxhash64("hub")).otherwise(F.col("differ").cast("long")))
     links = _hub_links(met, bitmaps, sets, preferred).checkpoint()
 
-    described = entries.select("id", "bitmap", "bands").join(sets.select("id", "fine"), "id")
-    apart = _still_apart(met, _roots(links)).join(described, "id")
-    right = apart.select("bucket", *(F.col(c).alias(f"{c}_2") for c in ("id", "component", "bitmap", "fine", "bands")))
-    similar = (_differing_bits("bitmap", "bitmap_2") <= most_differing_bits(_LEAST_ESTIMATE[COARSE])) & (
-        _differing_bits("fine", "fine_2") <= most_differing_bits(_LEAST_ESTIMATE[FINE], FINE)
-    )
-    first_met = F.element_at(F.array_intersect("bands", "bands_2"), 1) == F.col("bucket")  # each pair once
-    across = (
-        apart.join(right, "bucket").where((F.col("component") < F.col("component_2")) & similar & first_met)
-        .select(F.col("id").alias("a"), F.col("id_2").alias("b"))
-    )
-    groups = _grouped(links.union(_confirmed(across, sets)))
+    across = _links_across(_still_apart(met, _roots(links)), bitmaps, sets)
+    groups = _grouped(links.union(across))
 
     members = entries.select("set_key", "set_key2", "id").join(groups, "id", "left").select(
         "set_key", "set_key2", F.coalesce("component", "id").alias("component")

@@ -122,6 +122,27 @@ def test_chains_of_near_copies_are_one_group(spark):
     assert {row["component_id"] for row in groups.collect()} == {0}
 
 
+def test_links_in_groups_of_several_blocks_equal_those_of_all_pairs(spark, monkeypatch):
+    monkeypatch.setattr(neardup, "BLOCK_ENTRIES", 8)
+    random, base = np.random.default_rng(7), prose(8, 150).split()
+    texts = {}
+    for i in range(90):
+        words = list(base)
+        for at in random.choice(len(words), 2 + i % 14, replace=False):
+            words[at] = f"own{i}x{at}"
+        texts[i] = " ".join(words)
+    sets = {i: set(zip(text.split(), text.split()[1:])) for i, text in texts.items()}
+    group = {i: i for i in texts}
+    for a in texts:
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and group[a] != group[b]:
+                low, high = sorted((group[a], group[b]))
+                group = {i: low if g == high else g for i, g in group.items()}
+    assert 1 < len(set(group.values())) < 90
+    found = neardup.near_duplicates(spark.createDataFrame(list(texts.items()), "doc_id bigint, text string"), 2)
+    assert {row["doc_id"]: row["component_id"] for row in found.collect()} == group
+
+
 def test_fingerprints_merge_and_estimate(spark, docs):
     one, other = prose(4, 2000), prose(5, 2000)
     a, b, both = fingerprints.sketch_texts(pa.array([one, other, f"{one} {other}"]))
