@@ -3,9 +3,11 @@
 Strict patterns with checks (card numbers must pass the Luhn test, parts of
 an IP address are at most 255, and so on) find the certain spans, which
 always count. Beside them, wide patterns propose everything that looks like
-an address or a longer number, overlaps included. Boosted trees judge a
-proposal by its format and by what stands before it. They learn from the
-corpus itself: a proposal that overlaps a certain span is a positive example.
+an address or a longer number. Numbers that stand side by side are proposed in
+every combination of neighbouring groups of digits, so that each is judged on
+its own as well. Boosted trees judge a proposal by its format, its check digit
+and what stands before it. They learn from the corpus itself: a proposal that
+is a certain span is a positive example.
 So they find the shapes and contexts in which personal data stand here, and
 add proposals of those shapes that the strict patterns miss. A calibrated
 probability decides which.
@@ -38,7 +40,12 @@ PROPOSALS = {
     "address": r"""(?<![^\s@,;<>"'|()])[^\s@,;<>"'|()]++@[^\s@,;<>"'|()]++""",
     "number": r"[+(]?[0-9](?:[\x20().:/-]{0,3}[0-9])++",
 }
-LEAST_DIGITS = 7
+# Where a group of digits begins inside a longer number, with the signs that belong to it.
+_GROUP = r"(?<=[^0-9+(])(?=[+(]{0,2}[0-9])|(?<=[0-9])(?=[+(]{1,2}[0-9])"
+# No card number has more digits than the upper limit, and no phone number.
+LEAST_DIGITS, MOST_DIGITS = 7, 19
+# How card numbers are written: in one block, or in groups with one sign between them.
+_CARD_GROUPS = r"^(?:[0-9]{12,19}|[0-9]{4}([\x20-])(?:[0-9]{4}\1){2,3}[0-9]{1,4}|[0-9]{4}([\x20-])[0-9]{6}\2[0-9]{4,5})$"
 # Words that announce personal data, in the 20 characters before it.
 ANNOUNCED = r"(?i)(?:mail|tel|phone|fon|call|fax|mobil|cell|card|visa|karte|tarjeta|carte|account|konto|cuenta|\bip\b)"
 BEFORE_CHARS = 20
@@ -50,7 +57,7 @@ LEAST_EXAMPLES = 20
 _FOUND = "array<struct<start:int,end:int,hit:string,before:string>>"
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
 # The features of a proposal and the number of values each can take.
-_FEATURES = {"number": 2, "digits": 21, "dots": 4, "gaps": 4, "brackets": 2, "plus": 2, "other_signs": 2, "announced": 2}
+_FEATURES = {"number": 2, "digits": 21, "dots": 4, "gaps": 4, "brackets": 2, "plus": 2, "other_signs": 2, "announced": 2, "card": 2}
 
 
 def matches(text: str, pattern: str) -> Column:
@@ -100,6 +107,35 @@ def _valid(kind: str, hit: Column) -> Column:
     return F.lit(True)
 
 
+def _parts(found: Column) -> Column:
+    """All runs of neighbouring digit groups of a number that have a fitting number of digits."""
+    groups = F.split(found["hit"], _GROUP, -1)
+    starts = F.aggregate(
+        groups, F.array(found["start"]), lambda done, group: F.concat(done, F.array(F.element_at(done, -1) + F.length(group)))
+    )
+    whole = F.struct(groups.alias("groups"), starts.alias("starts"), found["before"].alias("before"))
+
+    def run(number: Column, first: Column, last: Column) -> Column:
+        hit = F.regexp_replace(F.array_join(F.slice(number["groups"], first, last - first + 1), ""), r"[^0-9]+$", "")
+        start = F.element_at(number["starts"], first)
+        near = F.greatest(first - BEFORE_CHARS, F.lit(1))
+        before = F.concat(number["before"], F.array_join(F.slice(number["groups"], near, first - near), ""))
+        return F.struct(
+            start.alias("start"), (start + F.length(hit)).alias("end"), hit.alias("hit"), F.right(before, F.lit(BEFORE_CHARS)).alias("before")
+        )
+
+    def runs(number: Column) -> Column:
+        count = F.size(number["groups"])
+        return F.flatten(F.transform(F.sequence(F.lit(1), count), lambda first: F.transform(
+            F.sequence(first, F.least(count, first + MOST_DIGITS - 1)), lambda last: run(number, first, last)
+        )))
+
+    # The array of one number lets its groups be computed once.
+    return F.filter(
+        F.flatten(F.transform(F.array(whole), runs)), lambda x: F.length(_digits(x["hit"])).between(LEAST_DIGITS, MOST_DIGITS)
+    )
+
+
 def _features(source: str, found: Column) -> list[Column]:
     hit = found["hit"]
 
@@ -115,6 +151,7 @@ def _features(source: str, found: Column) -> list[Column]:
         "plus": F.instr(hit, "+").cast("boolean").cast("int"),
         "other_signs": F.regexp_like(hit, F.lit(r"[^A-Za-z0-9\x20().@_%+-]")).cast("int"),
         "announced": F.regexp_like(found["before"], F.lit(ANNOUNCED)).cast("int"),
+        "card": F.when(F.regexp_like(hit, F.lit(_CARD_GROUPS)), passes_luhn(_digits(hit)).cast("int")).otherwise(0),
     }
     return [F.least(values[name], F.lit(most - 1)) for name, most in _FEATURES.items()]
 
@@ -131,7 +168,9 @@ def _likely_kind(source: str, found: Column) -> Column:
 
 
 def find(docs: DataFrame, text: str = "text") -> DataFrame:
-    """``docs`` with ``base_spans`` (certain) and ``proposals`` (each with its shape and whether it overlaps a certain one).
+    """``docs`` with ``base_spans`` (certain) and ``proposals`` (each with its shape and whether it is a certain one).
+
+    Proposals that overlap a certain span without being one are left out.
 
     Spans count characters from 0, with an exclusive end. Null texts have none.
     """
@@ -156,15 +195,22 @@ def find(docs: DataFrame, text: str = "text") -> DataFrame:
         return F.struct(
             found["start"].alias("start"), _likely_kind(source, found).alias("kind"), found["end"].alias("end"),
             code.alias("shape"),
-            F.exists("base_spans", lambda x: (x["start"] < found["end"]) & (found["start"] < x["end"])).alias("certain"),
+            F.exists("base_spans", lambda x: (x["start"] == found["start"]) & (x["end"] == found["end"])).alias("certain"),
         )
 
-    def proposed(source: str) -> Column:
-        least = LEAST_DIGITS if source == "number" else 0
-        return F.transform(
-            F.filter(f"_{source}", lambda x: F.length(_digits(x["hit"])) >= least), lambda x: shape(source, x)
+    def crosses(found: Column) -> Column:
+        """Whether a certain span overlaps, other than in full."""
+        return F.exists("base_spans", lambda x: (x["start"] < found["end"]) & (found["start"] < x["end"])) & ~F.exists(
+            "base_spans", lambda x: (x["start"] == found["start"]) & (x["end"] == found["end"])
         )
 
+    def proposed(source: str) -> Column:
+        found = F.col(f"_{source}")
+        if source == "number":
+            long = F.filter(found, lambda x: F.length(_digits(x["hit"])) >= LEAST_DIGITS)
+            found = F.flatten(F.transform(long, _parts))
+        return F.transform(F.filter(found, lambda x: ~crosses(x)), lambda x: shape(source, x))
+
     return docs.withColumn("proposals", F.concat(*map(proposed, PROPOSALS))).drop(*(f"_{name}" for name in (*PATTERNS, *PROPOSALS)))
 
 
@@ -190,10 +236,22 @@ def learn_shapes(found: DataFrame) -> list[int]:
 
 
 def all_spans(shapes: list[int]) -> Column:
-    """Certain spans and the proposals of the given shapes that overlap none, by start and kind."""
-    added = F.filter("proposals", lambda x: ~x["certain"] & x["shape"].isin(shapes)) if shapes else F.array()
-    plain = F.transform(added, lambda x: F.struct(x["start"], x["kind"], x["end"])) if shapes else added
-    return F.array_sort(F.concat("base_spans", plain.cast(_SPANS)))
+    """Certain spans and the proposals of the given shapes beside them, by start and kind.
+
+    Of proposals that overlap, the one that begins first counts, and of those the longest.
+    """
+    if not shapes:
+        return F.col("base_spans")
+    fitting = F.filter("proposals", lambda x: ~x["certain"] & x["shape"].isin(shapes))
+    ordered = F.array_sort(F.transform(fitting, lambda x: F.struct(x["start"], -x["end"], x["kind"])))
+
+    def add(done: Column, x: Column) -> Column:
+        free = F.coalesce(F.try_element_at(done, F.lit(-1))["end"] <= x["start"], F.lit(True))
+        span = F.struct(x["start"].alias("start"), x["kind"].alias("kind"), (-x["end"]).alias("end"))
+        return F.when(free, F.concat(done, F.array(span)).cast(_SPANS)).otherwise(done)
+
+    ordered = ordered.cast(_SPANS.replace("kind:int,end:int", "end:int,kind:int"))
+    return F.array_sort(F.concat("base_spans", F.aggregate(ordered, F.array().cast(_SPANS), add)))
 
 
 def spans_text(spans: Column | str) -> Column:

@@ -208,6 +208,22 @@ def test_personal_data_is_found_and_replaced(spark, docs, empty):
     assert personal.without_personal_data(empty).count() == 0
 
 
+def found_personal_data(spark, texts):
+    """What is found in each text, as pairs of kind and match."""
+    found = personal.find(spark.createDataFrame(list(enumerate(texts)), "n int, text string"))
+    rows = found.select("n", personal.spans_text(personal.all_spans(personal.learn_shapes(found))).alias("s")).collect()
+    spans = {row["n"]: [span.split(":") for span in row["s"].split(",") if span] for row in rows}
+    return [[(kind, text[int(a):int(b)]) for kind, a, b in spans[n]] for n, text in enumerate(texts)]
+
+
+def test_personal_data_side_by_side_is_found(spark):
+    # Made-up numbers.
+    card, other, phone, ip = "4111111111111111", "5500005555555559", "+1 (826) 555-4081", "190.137.223.204"
+    alone = [f"so {x} it is" for x in (card, phone) for _ in range(30)]
+    found = found_personal_data(spark, [f"so {card} {other} it is", f"so {phone} {ip} it is", *alone])
+    assert found[:2] == [[("card", card), ("card", other)], [("phone", phone), ("ip", ip)]]
+
+
 def test_toxicity_is_learned_from_examples():
     insult = toxicity.INSULTS[0]
     plain = [prose(i, 40) for i in range(120)]
