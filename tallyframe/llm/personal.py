@@ -6,11 +6,14 @@ always count. Beside them, wide patterns propose everything that looks like
 an address or a longer number. Numbers that stand side by side are proposed in
 every combination of neighbouring groups of digits, so that each is judged on
 its own as well. Boosted trees judge a proposal by its format, its check digit
-and what stands before it. They learn from the corpus itself: a proposal that
-is a certain span is a positive example.
-So they find the shapes and contexts in which personal data stand here, and
-add proposals of those shapes that the strict patterns miss. A calibrated
-probability decides which.
+and what stands before it, and a calibrated probability decides.
+
+The trees learn from the corpus itself, but only where there is evidence: a
+certain span, or a number or address that words before it announce, is a
+positive example; one that fails the check of its own format, or is part of
+a longer code, is a negative one. Proposals without evidence teach nothing,
+so formats that no strict pattern covers aren't held against themselves. A
+few examples of what holds in any corpus are always added.
 
 All work on texts is done by DataFrame functions. The trees are fitted on the
 number of proposals with each combination of features, a table that the
@@ -19,6 +22,8 @@ features bound, not the corpus.
 
 from __future__ import annotations
 
+from itertools import product
+
 import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,7 +42,7 @@ PATTERNS = {
     "phone": r"\+[0-9][\x20().0-9-]+[0-9]",
 }
 PROPOSALS = {
-    "address": r"""(?<![^\s@,;<>"'|()])[^\s@,;<>"'|()]++@[^\s@,;<>"'|()]++""",
+    "address": r"""(?<![^\s@,;<>"'|()])[^\s@,;<>"'|()]++@[^\s@,;<>"'|()]*[\p{L}\p{N}]""",
     "number": r"[+(]?[0-9](?:[\x20().:/-]{0,3}[0-9])++",
 }
 # Where a group of digits begins inside a longer number, with the signs that belong to it.
@@ -46,35 +51,48 @@ _GROUP = r"(?<=[^0-9+(])(?=[+(]{0,2}[0-9])|(?<=[0-9])(?=[+(]{1,2}[0-9])"
 LEAST_DIGITS, MOST_DIGITS = 7, 19
 # How card numbers are written: in one block, or in groups with one sign between them.
 _CARD_GROUPS = r"^(?:[0-9]{12,19}|[0-9]{4}([\x20-])(?:[0-9]{4}\1){2,3}[0-9]{1,4}|[0-9]{4}([\x20-])[0-9]{6}\2[0-9]{4,5})$"
-# Words that announce personal data, in the 20 characters before it.
-ANNOUNCED = r"(?i)(?:mail|tel|phone|fon|call|fax|mobil|cell|card|visa|karte|tarjeta|carte|account|konto|cuenta|\bip\b)"
+# An address as it is written in any script, and an IP address whatever its parts.
+_WHOLE_ADDRESS = r"^[\p{L}\p{M}\p{N}._%+-]+@(?:[\p{L}\p{M}\p{N}-]+\.)+[\p{L}\p{M}]{2,}$"
+_IP_GROUPS = r"^[0-9]+(?:\.[0-9]+){3}$"
+MOST_PHONE_DIGITS = 15
+# Words that announce an address or a phone number, in the 20 characters before it.
+ANNOUNCED = {
+    "address": r"(?i)mail|correo|courriel",
+    "number": r"(?i)(?<!\p{L})(?:t[eé]l(?:[eé](?:ph|f)on\p{L}*)?|phone|fon|call|fax|mobile?|mobil\p{L}*nummer|m[oó]vil|portable|cell|handy\p{L}*|rufnummer|whatsapp)(?!\p{L})",
+}
 BEFORE_CHARS = 20
 
 # Proposals are added from this share of personal data among their like.
 ADDED_FROM = 0.9
 LEAST_EXAMPLES = 20
 
-_FOUND = "array<struct<start:int,end:int,hit:string,before:string>>"
+_FOUND = "array<struct<start:int,end:int,hit:string,before:string,after:string>>"
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
 # The features of a proposal and the number of values each can take.
-_FEATURES = {"number": 2, "digits": 21, "dots": 4, "gaps": 4, "brackets": 2, "plus": 2, "other_signs": 2, "announced": 2, "card": 2}
+_FEATURES = {"number": 2, "digits": 21, "dots": 4, "gaps": 4, "brackets": 2, "plus": 2, "other_signs": 2, "announced": 2, "inside": 2, "checked": 2}
+# How much each example of what holds in any corpus counts.
+_KNOWN_WEIGHT = 5
 
 
 def matches(text: str, pattern: str) -> Column:
-    """All matches from left to right: start, end (in characters), the match, and what stands before it."""
+    """All matches from left to right: start, end (in characters), the match, and what stands before and after it."""
     between = F.split(text, pattern, -1)
     hits = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    pairs = F.arrays_zip(F.slice(between, 1, F.size(hits)).alias("gap"), hits.alias("hit"))
+    pairs = F.arrays_zip(
+        F.slice(between, 1, F.size(hits)).alias("gap"), hits.alias("hit"), F.slice(between, 2, F.size(hits)).alias("next")
+    )
 
     def add(state: Column, pair: Column) -> Column:
         start = state["at"] + F.length(pair["gap"])
         end = start + F.length(pair["hit"])
+        before = F.right(F.concat(state["last"], pair["gap"]), F.lit(BEFORE_CHARS))
         found = F.struct(
-            start.alias("start"), end.alias("end"), pair["hit"].alias("hit"), F.right(pair["gap"], F.lit(BEFORE_CHARS)).alias("before")
+            start.alias("start"), end.alias("end"), pair["hit"].alias("hit"), before.alias("before"), F.left(pair["next"], F.lit(1)).alias("after")
         )
-        return F.struct(end.alias("at"), F.concat(state["found"], F.array(found)).cast(_FOUND).alias("found"))
+        last = F.right(F.concat(before, pair["hit"]), F.lit(BEFORE_CHARS))
+        return F.struct(end.alias("at"), last.alias("last"), F.concat(state["found"], F.array(found)).cast(_FOUND).alias("found"))
 
-    nothing = F.struct(F.lit(0).alias("at"), F.array().cast(_FOUND).alias("found"))
+    nothing = F.struct(F.lit(0).alias("at"), F.lit("").alias("last"), F.array().cast(_FOUND).alias("found"))
     return F.aggregate(pairs, nothing, add, lambda state: state["found"])
 
 
@@ -108,20 +126,23 @@ def _valid(kind: str, hit: Column) -> Column:
 
 
 def _parts(found: Column) -> Column:
-    """All runs of neighbouring digit groups of a number that have a fitting number of digits."""
+    """All runs of neighbouring digit groups of a number that have a fitting number of digits.
+
+    What announces the number announces each of them.
+    """
     groups = F.split(found["hit"], _GROUP, -1)
     starts = F.aggregate(
         groups, F.array(found["start"]), lambda done, group: F.concat(done, F.array(F.element_at(done, -1) + F.length(group)))
     )
-    whole = F.struct(groups.alias("groups"), starts.alias("starts"), found["before"].alias("before"))
+    whole = F.struct(groups.alias("groups"), starts.alias("starts"), found["before"].alias("before"), found["after"].alias("after"))
 
     def run(number: Column, first: Column, last: Column) -> Column:
         hit = F.regexp_replace(F.array_join(F.slice(number["groups"], first, last - first + 1), ""), r"[^0-9]+$", "")
         start = F.element_at(number["starts"], first)
-        near = F.greatest(first - BEFORE_CHARS, F.lit(1))
-        before = F.concat(number["before"], F.array_join(F.slice(number["groups"], near, first - near), ""))
         return F.struct(
-            start.alias("start"), (start + F.length(hit)).alias("end"), hit.alias("hit"), F.right(before, F.lit(BEFORE_CHARS)).alias("before")
+            start.alias("start"), (start + F.length(hit)).alias("end"), hit.alias("hit"),
+            F.when(first == 1, number["before"]).otherwise(F.concat(number["before"], F.lit(" "))).alias("before"),
+            F.when(last == F.size(number["groups"]), number["after"]).otherwise("").alias("after"),
         )
 
     def runs(number: Column) -> Column:
@@ -136,6 +157,24 @@ def _parts(found: Column) -> Column:
     )
 
 
+def _announced(source: str, found: Column) -> Column:
+    return F.regexp_like(found["before"], F.lit(ANNOUNCED[source]))
+
+
+def _inside(found: Column) -> Column:
+    """Whether letters or digits adjoin, as in a longer code."""
+    return F.regexp_like(found["before"], F.lit(r"[\p{L}\p{N}_]$")) | F.regexp_like(found["after"], F.lit(r"^[\p{L}\p{N}_]"))
+
+
+def _checked(source: str, hit: Column) -> Column:
+    """Whether a proposal passes the check of its format; null for formats without one."""
+    if source == "address":
+        return F.regexp_like(hit, F.lit(_WHOLE_ADDRESS))
+    return F.when(F.regexp_like(hit, F.lit(_IP_GROUPS)), _valid("ip", hit)).when(
+        F.regexp_like(hit, F.lit(_CARD_GROUPS)), passes_luhn(_digits(hit))
+    )
+
+
 def _features(source: str, found: Column) -> list[Column]:
     hit = found["hit"]
 
@@ -149,21 +188,33 @@ def _features(source: str, found: Column) -> list[Column]:
         "gaps": count(r"[\x20-]+"),
         "brackets": F.instr(hit, "(").cast("boolean").cast("int"),
         "plus": F.instr(hit, "+").cast("boolean").cast("int"),
-        "other_signs": F.regexp_like(hit, F.lit(r"[^A-Za-z0-9\x20().@_%+-]")).cast("int"),
-        "announced": F.regexp_like(found["before"], F.lit(ANNOUNCED)).cast("int"),
-        "card": F.when(F.regexp_like(hit, F.lit(_CARD_GROUPS)), passes_luhn(_digits(hit)).cast("int")).otherwise(0),
+        "other_signs": F.regexp_like(hit, F.lit(r"[^\p{L}\p{M}0-9\x20().@_%+-]")).cast("int"),
+        "announced": _announced(source, found).cast("int"),
+        "inside": _inside(found).cast("int"),
+        "checked": F.coalesce(_checked(source, hit), F.lit(False)).cast("int"),
     }
     return [F.least(values[name], F.lit(most - 1)) for name, most in _FEATURES.items()]
 
 
+def _evidence(source: str, found: Column, certain: Column) -> Column:
+    """1 for a proposal that is personal data by evidence, 0 for one that isn't, null if nothing tells."""
+    if source == "address":
+        return F.when(certain | (_announced(source, found) & _checked(source, found["hit"])), 1)
+    digits = F.length(_digits(found["hit"]))
+    plus = F.instr(found["hit"], "+") > 0
+    return (
+        F.when(certain, 1).when(_inside(found), 0).when(plus & ~digits.between(9, MOST_PHONE_DIGITS), 0)
+        .when(_announced(source, found) & (digits <= MOST_PHONE_DIGITS), 1).when(~_checked(source, found["hit"]), 0)
+    )
+
+
 def _likely_kind(source: str, found: Column) -> Column:
     if source == "address":
         return F.lit(KINDS.index("email"))
     hit = found["hit"]
     return (
-        F.when(F.instr(hit, "+") > 0, KINDS.index("phone"))
-        .when(F.regexp_count(hit, F.lit(r"\.")) == 3, KINDS.index("ip"))
-        .when(F.length(_digits(hit)) >= 12, KINDS.index("card")).otherwise(KINDS.index("phone"))
+        F.when((F.instr(hit, "+") > 0) | ~F.coalesce(_checked(source, hit), F.lit(False)), KINDS.index("phone"))
+        .when(F.regexp_like(hit, F.lit(_IP_GROUPS)), KINDS.index("ip")).otherwise(KINDS.index("card"))
     )
 
 
@@ -192,10 +243,10 @@ def find(docs: DataFrame, text: str = "text") -> DataFrame:
         code = F.lit(0)
         for value, most in zip(_features(source, found), _FEATURES.values(), strict=True):
             code = code * most + value
+        certain = F.exists("base_spans", lambda x: (x["start"] == found["start"]) & (x["end"] == found["end"]))
         return F.struct(
             found["start"].alias("start"), _likely_kind(source, found).alias("kind"), found["end"].alias("end"),
-            code.alias("shape"),
-            F.exists("base_spans", lambda x: (x["start"] == found["start"]) & (x["end"] == found["end"])).alias("certain"),
+            code.alias("shape"), certain.alias("certain"), _evidence(source, found, certain).alias("personal"),
         )
 
     def crosses(found: Column) -> Column:
@@ -214,24 +265,49 @@ def find(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.withColumn("proposals", F.concat(*map(proposed, PROPOSALS))).drop(*(f"_{name}" for name in (*PATTERNS, *PROPOSALS)))
 
 
+def _known_examples() -> tuple[np.ndarray, np.ndarray]:
+    """Features of proposals as any corpus may hold them, and whether each is personal data.
+
+    Addresses and numbers that pass the check of their format are, and so are numbers of a
+    phone's length with a country code or an announcement. Parts of longer codes aren't.
+    """
+    rows, personal = [], []
+    for checked, inside, announced in product((0, 1), repeat=3):
+        rows.append({"announced": announced, "inside": inside, "checked": checked})
+        personal.append(checked)
+        for digits, gaps, brackets, plus in product(range(LEAST_DIGITS, MOST_DIGITS + 1), range(4), (0, 1), (0, 1)):
+            if checked and (digits < 12 or brackets or plus):
+                continue
+            phone = (plus and 9 <= digits <= MOST_PHONE_DIGITS) or (announced and not plus and digits <= MOST_PHONE_DIGITS)
+            rows.append({
+                "number": 1, "digits": digits, "gaps": gaps, "brackets": brackets, "plus": plus,
+                "announced": announced, "inside": inside, "checked": checked,
+            })
+            personal.append(int((checked or phone) and not inside))
+    return np.array([[row.get(name, 0) for name in _FEATURES] for row in rows]), np.array(personal, dtype=float)
+
+
 def learn_shapes(found: DataFrame) -> list[int]:
     """The shapes whose proposals are personal data with a calibrated probability of ``ADDED_FROM``."""
     rows = (
         found.select(F.explode("proposals").alias("p")).groupBy("p.shape")
-        .agg(F.count(F.lit(1)).alias("seen"), F.sum(F.col("p.certain").cast("int")).alias("certain")).collect()
+        .agg(F.count(F.lit(1)).alias("seen"), F.count("p.personal").alias("told"), F.sum("p.personal").alias("personal")).collect()
     )
     if not rows:
         return []
-    shapes = np.array([row["shape"] for row in rows])
-    seen = np.array([row["seen"] for row in rows], dtype=float)
-    share = np.array([row["certain"] for row in rows]) / seen
+    shapes, seen, told = (np.array([row[name] for row in rows]) for name in ("shape", "seen", "told"))
+    share = np.array([row["personal"] or 0 for row in rows]) / np.maximum(told, 1)
     left, features = shapes.copy(), []
     for most in reversed(_FEATURES.values()):
         left, value = np.divmod(left, most)
         features.append(value)
     features = np.stack(features[::-1], axis=1)
-    score = boost(features, share, seen).score(features)
-    sure = calibrate(score, share, seen)(score) >= ADDED_FROM
+    known, personal = _known_examples()
+    examples = np.concatenate((features[told > 0], known))
+    share = np.concatenate((share[told > 0], personal))
+    weight = np.concatenate((told[told > 0], np.full(len(known), _KNOWN_WEIGHT))).astype(float)
+    trees = boost(examples, share, weight)
+    sure = calibrate(trees.score(examples), share, weight)(trees.score(features)) >= ADDED_FROM
     return [int(shape) for shape in shapes[sure & (seen >= LEAST_EXAMPLES)]]
 
 

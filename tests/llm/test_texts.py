@@ -224,6 +224,17 @@ def test_personal_data_side_by_side_is_found(spark):
     assert found[:2] == [[("card", card), ("card", other)], [("phone", phone), ("ip", ip)]]
 
 
+def test_announced_formats_without_a_strict_pattern_are_found(spark):
+    # Made-up addresses and numbers.
+    new = [("phone", "(212) 555-0143"), ("phone", "030 1234567"), ("email", "jo@bücher.example")]
+    lines = ["Tel. {} is right", "so Telefon: {}, or", "e-mail {}."]
+    texts = [line.format(hit) for line, (_, hit) in zip(lines, new, strict=True)]
+    other = ["so jo@books.example it is", "in all 1234567 of them", "the hotel has 030 1234567 of them", 'token = "ab1234567cd"']
+    found = found_personal_data(spark, texts + other * 30 + texts * 30)
+    assert found[:3] == [[pair] for pair in new]
+    assert found[3:7] == [[("email", "jo@books.example")], [], [], []]
+
+
 def test_toxicity_is_learned_from_examples():
     insult = toxicity.INSULTS[0]
     plain = [prose(i, 40) for i in range(120)]
