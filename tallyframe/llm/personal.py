@@ -64,14 +64,13 @@ BEFORE_CHARS = 20
 
 # Proposals are added from this share of personal data among their like.
 ADDED_FROM = 0.9
-LEAST_EXAMPLES = 20
 
 _FOUND = "array<struct<start:int,end:int,hit:string,before:string,after:string>>"
 _SPANS = "array<struct<start:int,kind:int,end:int>>"
 # The features of a proposal and the number of values each can take.
 _FEATURES = {"number": 2, "digits": 21, "dots": 4, "gaps": 4, "brackets": 2, "plus": 2, "other_signs": 2, "announced": 2, "inside": 2, "checked": 2}
-# How much each example of what holds in any corpus counts.
-_KNOWN_WEIGHT = 5
+# How much each example of what holds in any corpus counts, and at most all of one shape in this corpus.
+_KNOWN_WEIGHT, _MOST_WEIGHT = 5, 100
 
 
 def matches(text: str, pattern: str) -> Column:
@@ -288,15 +287,19 @@ def _known_examples() -> tuple[np.ndarray, np.ndarray]:
 
 
 def learn_shapes(found: DataFrame) -> list[int]:
-    """The shapes whose proposals are personal data with a calibrated probability of ``ADDED_FROM``."""
+    """The shapes whose proposals are personal data with a calibrated probability of ``ADDED_FROM``.
+
+    Few examples of a shape are smoothed, and very many count no more than enough of them,
+    so a text is judged much the same in a small table and in a large one.
+    """
     rows = (
         found.select(F.explode("proposals").alias("p")).groupBy("p.shape")
-        .agg(F.count(F.lit(1)).alias("seen"), F.count("p.personal").alias("told"), F.sum("p.personal").alias("personal")).collect()
+        .agg(F.count("p.personal").alias("told"), F.sum("p.personal").alias("personal")).collect()
     )
     if not rows:
         return []
-    shapes, seen, told = (np.array([row[name] for row in rows]) for name in ("shape", "seen", "told"))
-    share = np.array([row["personal"] or 0 for row in rows]) / np.maximum(told, 1)
+    shapes, told = (np.array([row[name] for row in rows]) for name in ("shape", "told"))
+    share = (np.array([row["personal"] or 0 for row in rows]) + 0.5) / (told + 1)
     left, features = shapes.copy(), []
     for most in reversed(_FEATURES.values()):
         left, value = np.divmod(left, most)
@@ -305,10 +308,10 @@ def learn_shapes(found: DataFrame) -> list[int]:
     known, personal = _known_examples()
     examples = np.concatenate((features[told > 0], known))
     share = np.concatenate((share[told > 0], personal))
-    weight = np.concatenate((told[told > 0], np.full(len(known), _KNOWN_WEIGHT))).astype(float)
+    weight = np.concatenate((np.minimum(told[told > 0], _MOST_WEIGHT), np.full(len(known), _KNOWN_WEIGHT))).astype(float)
     trees = boost(examples, share, weight)
     sure = calibrate(trees.score(examples), share, weight)(trees.score(features)) >= ADDED_FROM
-    return [int(shape) for shape in shapes[sure & (seen >= LEAST_EXAMPLES)]]
+    return [int(shape) for shape in shapes[sure]]
 
 
 def all_spans(shapes: list[int]) -> Column:

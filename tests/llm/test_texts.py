@@ -235,6 +235,15 @@ def test_announced_formats_without_a_strict_pattern_are_found(spark):
     assert found[3:7] == [[("email", "jo@books.example")], [], [], []]
 
 
+def test_rare_formats_are_found_in_tables_of_any_size(spark):
+    # Made-up numbers.
+    texts = ["so 4111111111111111 5500005555555559 it is", "Tel. (212) 555-0143", "in all 1234567 of them"]
+    found = found_personal_data(spark, texts)
+    assert found == [[("card", "4111111111111111"), ("card", "5500005555555559")], [("phone", "(212) 555-0143")], []]
+    common = ["so 4111111111111111 it is", "so 4111111111111112 it is", "so +1 (826) 555-4081 it is"]
+    assert found_personal_data(spark, texts + common * 500)[:3] == found
+
+
 def test_toxicity_is_learned_from_examples():
     insult = toxicity.INSULTS[0]
     plain = [prose(i, 40) for i in range(120)]
