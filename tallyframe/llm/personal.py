@@ -224,7 +224,7 @@ def find(docs: DataFrame, text: str = "text") -> DataFrame:
 
     Spans count characters from 0, with an exclusive end. Null texts have none.
     """
-    has = {"email": F.contains(text, F.lit("@")), "number": F.regexp_like(text, F.lit(r"[0-9][^A-Za-z]{0,3}[0-9]"))}
+    has = {"email": F.contains(text, F.lit("@")), "number": F.regexp_like(text, F.lit(r"[0-9][^A-Za-z]{0,3}[0-9]|\+[0-9]"))}
     none = F.array().cast(_FOUND)
     for name, pattern in {**PATTERNS, **PROPOSALS}.items():
         worth_it = has["email"] if name in ("email", "address") else has["number"]

@@ -244,6 +244,12 @@ def test_rare_formats_are_found_in_tables_of_any_size(spark):
     assert found_personal_data(spark, texts + common * 500)[:3] == found
 
 
+def test_phone_numbers_with_wide_gaps_are_certain(spark):
+    phone = "+" + "    ".join("493012345")  # made up
+    found = personal.find(spark.createDataFrame([(f"so {phone} it is",)], "text string"))
+    assert found.select(personal.spans_text("base_spans")).first()[0] == f"phone:3:{3 + len(phone)}"
+
+
 def test_toxicity_is_learned_from_examples():
     insult = toxicity.INSULTS[0]
     plain = [prose(i, 40) for i in range(120)]
