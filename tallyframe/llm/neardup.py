@@ -46,8 +46,8 @@ SAMPLES = 1024
 BITMAP_WORDS = 32
 # Entries of a large group that are compared with as many others at once.
 BLOCK_ENTRIES = 512
-# Pairs are confirmed from this estimated percentage on: well over three standard errors below the limit.
-_LEAST_ESTIMATE = 74
+# Pairs are confirmed from this estimated percentage on: five standard errors below the limit.
+_LEAST_ESTIMATE = 72
 # From this one on, they are expected to be confirmed.
 _SURE_ESTIMATE = 82
 

@@ -143,6 +143,14 @@ def test_links_in_groups_of_several_blocks_equal_those_of_all_pairs(spark, monke
     assert {row["doc_id"]: row["component_id"] for row in found.collect()} == group
 
 
+def test_sketches_dismiss_no_pair_at_the_limit():
+    random = np.random.default_rng(1)
+    one, new = random.integers(0, 2**32, (2, 4000, neardup.SAMPLES), dtype=np.uint32)
+    other = np.where(random.random(one.shape) < neardup.MIN_PERCENT / 100, one, new)
+    differ = np.bitwise_count((neardup._bitmaps(one) ^ neardup._bitmaps(other)).view(np.uint64)).sum(axis=1, dtype=np.int64)
+    assert differ.mean() + 4.9 * differ.std() < neardup.most_differing_bits(neardup._LEAST_ESTIMATE)
+
+
 def test_fingerprints_merge_and_estimate(spark, docs):
     one, other = prose(4, 2000), prose(5, 2000)
     a, b, both = fingerprints.sketch_texts(pa.array([one, other, f"{one} {other}"]))
