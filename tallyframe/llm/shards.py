@@ -3,7 +3,8 @@
 Records are ordered by a hash of their text, then by id, so copies of a text
 lie together. A sample of keys, drawn in proportion to size, gives boundaries
 that cut this order into ranges of about equal size. A range that comes out
-too large, because one text has very many copies, is divided further. With
+too large, because one text has very many copies, has these copies divided
+further; all else in it stays in order. With
 the exact totals of the ranges, every record then knows how many bytes lie
 before it in the whole order, and from that its shard.
 """
@@ -49,16 +50,18 @@ def assign_shards(records: DataFrame, shards: int = SHARDS) -> DataFrame:
     placed = records.withColumn("range", _range_of(F.col("key"), sorted(set(splitters or []))))
 
     fair = max(1, total // ranges)
-    overfull = F.broadcast(  # at most one row per range
-        placed.groupBy("range").agg(F.ceil(F.sum("size") / (2 * fair)).alias("pieces")).withColumnRenamed("range", "of_range")
+    overfull = placed.groupBy("range").agg(F.sum("size").alias("bytes")).where(F.col("bytes") > 2 * fair)
+    crowded = placed.join(F.broadcast(overfull.select("range")), "range", "left_semi")
+    large = F.broadcast(  # fewer rows than ranges
+        crowded.groupBy(F.col("key").alias("large_key")).agg(F.sum("size").alias("bytes")).where(F.col("bytes") > fair)
+        .select("large_key", F.ceil(F.col("bytes") / (2 * fair)).alias("pieces"))
     )
-    divided = placed.join(overfull, F.col("range") == F.col("of_range")).withColumn(
-        "piece", F.pmod(F.xxhash64("doc_id"), F.col("pieces"))
-    ).drop("of_range", "pieces")
-    ordered = with_positions(
-        divided.withColumn("all", F.lit(0)), ["all"], ["range", "piece"], [F.col("key"), F.col("doc_id")], "size"
-    )
-    copies = Window.partitionBy("range", "piece", "key")
+    divided = placed.join(large, F.col("key") == F.col("large_key"), "left").withColumn(
+        "piece", F.coalesce(F.pmod(F.xxhash64("doc_id"), F.col("pieces")), F.lit(0))
+    ).drop("pieces")
+    parts = ["range", "large_key", "piece"]  # what isn't large comes first in its range, by key
+    ordered = with_positions(divided.withColumn("all", F.lit(0)), ["all"], parts, [F.col("key"), F.col("doc_id")], "size")
+    copies = Window.partitionBy(*parts, "key")
     group_size, group_start = F.sum("size").over(copies), F.min("size_before").over(copies)
     together = group_size <= int(_TOGETHER * total / shards)
     middle = F.when(together, 2 * group_start + group_size).otherwise(2 * F.col("size_before") + F.col("size"))

@@ -201,6 +201,17 @@ def test_shards_are_even_and_gapless(spark, docs, empty):
     assert shards.assign_shards(shards.text_records(empty)).count() == 0
 
 
+def test_small_groups_of_copies_stay_together_beside_a_large_one(spark):
+    rows = [(i, f"{i % 1200:04} " + "x" * 95) for i in range(3600)] + [(5000 + i, "y" * 100) for i in range(1800)]
+    found = shards.assign_shards(shards.text_records(spark.createDataFrame(rows, "doc_id bigint, text string")), 8).collect()
+    places, size = collections.defaultdict(set), collections.Counter()
+    for row in found:
+        places[row["key"]].add(row["shard"])
+        size[row["shard"]] += row["size"]
+    assert len(found) == 5400 and max(size.values()) < 1.05 * min(size.values())
+    assert sum(len(shard) > 1 for shard in places.values()) == 1
+
+
 def test_personal_data_is_found_and_replaced(spark, docs, empty):
     # Made-up addresses and numbers.
     text = "write a.b@c.example, or +49 (30) 1234-5678; 4111 1111 1111 1111 and 10.0.0.255, not 300.1.1.1 or 4111 1111 1111 1112"
