@@ -5,7 +5,7 @@ slide over a window, each keeps its strongest response, and a softmax layer
 turns the responses into language probabilities. A text's language is that
 of its windows together, each counting by its length.
 
-The network is trained in numpy on a bounded sample of labelled texts. A
+The network is trained in numpy on a bounded sample of labelled texts of each language. A
 filter is a table of one weight per place and byte value, so sliding it means
 looking weights up and adding them.
 """
@@ -18,7 +18,7 @@ from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.llm.textarrays import slices
@@ -28,8 +28,8 @@ WIDTHS = (2, 3, 4)
 FILTERS = 8
 UNKNOWN = "und"
 
-# Labelled texts that a model is trained on, at most, and windows taken from each.
-MAX_EXAMPLES = 4_000
+# Labelled texts of each language that a model is trained on, at most, and windows taken from each.
+MAX_EXAMPLES = 2_500
 WINDOWS_PER_TEXT = 2
 EPOCHS = 10
 _BATCH = 128
@@ -182,14 +182,22 @@ def language(text: Column | str, network: Network) -> Column:
 
 
 def fit_model(examples: DataFrame) -> Network:
-    """Train on at most ``MAX_EXAMPLES`` rows of ``doc_id``, ``text`` and ``lang``, chosen by a hash of the id.
+    """Train on at most ``MAX_EXAMPLES`` rows of ``doc_id``, ``text`` and ``lang`` for each language, chosen by a hash of the id.
 
-    The ids are chosen first, so that only the chosen texts move.
+    A language with fewer rows has all of them in the sample, however large the table is.
+    The ids are chosen first, so that only the chosen texts move. Rows with one id and
+    language are one example.
     """
     labelled = examples.where(F.col("lang").isNotNull() & F.col("text").isNotNull()).select("text", "lang", "doc_id")
+    ids = labelled.select("lang", "doc_id")
+    # Somewhat more than are needed pass by their hash, so that no language is ever sorted as a whole.
+    share = ids.groupBy("lang").agg((F.lit(1.4 * MAX_EXAMPLES) / F.approx_count_distinct("doc_id")).alias("share"))
+    some = ids.join(F.broadcast(share), "lang").where(F.pmod(F.xxhash64("doc_id"), F.lit(1 << 40)) < F.col("share") * (1 << 40))
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
-    chosen = F.broadcast(labelled.select("doc_id").orderBy(*order).limit(MAX_EXAMPLES))
-    rows = labelled.join(chosen, "doc_id", "left_semi").orderBy(*order).limit(MAX_EXAMPLES).toArrow()
+    place = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
+    chosen = some.distinct().withColumn("place", place).where(F.col("place") <= MAX_EXAMPLES).drop("place")
+    texts = labelled.join(F.broadcast(chosen), ["lang", "doc_id"], "left_semi").groupBy("lang", "doc_id").agg(F.min("text").alias("text"))
+    rows = texts.orderBy(*order, "lang").toArrow()
     return train(rows["text"].combine_chunks(), rows["lang"].to_pylist())
 
 

@@ -187,6 +187,12 @@ def test_languages_are_learned(docs):
     assert found[1]["lang"] == found[2]["lang"] == "und" and found[4]["lang"] == "xa"
 
 
+def test_rare_languages_are_learned(spark, monkeypatch):
+    monkeypatch.setattr(language, "MAX_EXAMPLES", 20)
+    rows = [(i, f"{NEAR} {i}", "xb" if i == 1234 else "xa") for i in range(3000)]
+    assert language.fit_model(spark.createDataFrame(rows, "doc_id bigint, text string, lang string")).languages == ["xa", "xb"]
+
+
 def test_shards_are_even_and_gapless(spark, docs, empty):
     rows = [(i, prose(i % 700, 5 + i % 40)) for i in range(2000)] + [(5000 + i, "the same text") for i in range(1500)]
     records = shards.text_records(spark.createDataFrame(rows, "doc_id bigint, text string"))
