@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import PySparkException
 from py4j.protocol import Py4JJavaError
 
+from tallyframe import launch
 from tallyframe.plans import citations, counts, names, text
 from tallyframe.streaming.tables import VersionedTable
 
@@ -39,6 +40,17 @@ def test_citation_jobs_write_sorted_text_and_refuse_existing_output(spark, tmp_p
         citations.run_citation_count(spark, str(tmp_path / "in"), out)
 
 
+def test_jobs_start_from_a_command_line(spark, tmp_path):
+    _write_text(str(tmp_path / "in/a.txt"), ["3,100", "2,100", "3,20"])
+    arguments = ["cited_by", str(tmp_path / "in/*.txt"), str(tmp_path / "out")]
+    launch.main(arguments)
+    assert _read_output(arguments[-1]) == ["20\t3", "100\t2,3"]
+    with pytest.raises((Py4JJavaError, PySparkException)):
+        launch.main(arguments)
+    with pytest.raises(SystemExit):
+        launch.main(arguments[:2])
+
+
 def test_chained_histogram_reuses_a_complete_stage(spark, tmp_path):
     _write_text(str(tmp_path / "in/a.txt"), ["1,100", "2,100", "3,20", "4,+9", "5,9", "6,7"])
     stage, out = str(tmp_path / "stage"), str(tmp_path / "out")
