@@ -32,33 +32,33 @@ def _cut(data: np.ndarray, start: int, end: int, max_bytes: int) -> int:
     return end
 
 
+def row_portions(texts: pa.Array, max_bytes: int = PART_BYTES) -> Iterator[range]:
+    """Consecutive rows of a text column, about ``max_bytes`` at a time; a longer text is by itself."""
+    until = np.concatenate(([0], np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False), dtype=np.int64)))
+    row = 0
+    while row < len(texts):
+        end = max(row + 1, int(np.searchsorted(until, until[row] + max_bytes, side="right")) - 1)
+        yield range(row, end)
+        row = end
+
+
 def text_parts(texts: pa.Array, max_bytes: int = PART_BYTES) -> Iterator[tuple[pa.Array, np.ndarray]]:
     """A text column in portions of about ``max_bytes``: some texts, and the row of each.
 
     A longer text comes in several parts. It is cut at spaces, and the space
     at a cut is in neither part. Nulls are empty texts.
     """
-    texts = texts.cast(pa.large_string())
-    if texts.null_count:
-        texts = texts.fill_null("")
-    if not len(texts):
-        return
-    _, offset_buffer, data_buffer = texts.buffers()
-    offsets = np.frombuffer(offset_buffer, dtype=np.int64, count=texts.offset + len(texts) + 1)[texts.offset:]
-    data = np.zeros(0, np.uint8) if data_buffer is None else np.frombuffer(data_buffer, dtype=np.uint8)
-    row = 0
-    while row < len(texts):
-        until = int(np.searchsorted(offsets, offsets[row] + max_bytes, side="right")) - 1
-        if until > row:
-            yield texts.slice(row, until - row), np.arange(row, until)
-            row = until
+    for rows in row_portions(texts, max_bytes):
+        part = texts.slice(rows.start, len(rows)).cast(pa.large_string()).fill_null("")
+        if len(rows) > 1 or pc.binary_length(part[0]).as_py() <= max_bytes:
+            yield part, np.array(rows)
             continue
-        start, end = int(offsets[row]), int(offsets[row + 1])
-        while start < end:
-            cut = _cut(data, start, end, max_bytes)
-            yield pa.array([data[start:cut].tobytes()], pa.large_binary()).cast(pa.large_string()), np.array([row])
-            start = cut + 1
-        row += 1
+        data = np.frombuffer(part[0].as_buffer(), dtype=np.uint8)
+        start = 0
+        while start < len(data):
+            end = _cut(data, start, len(data), max_bytes)
+            yield pa.array([data[start:end].tobytes()], pa.large_binary()).cast(pa.large_string()), np.array(rows)
+            start = end + 1
 
 
 def digest_texts(texts: pa.Array, encode: Callable[[pa.Array], pa.ListArray], decode: Callable[[pa.ListArray], pa.Array],

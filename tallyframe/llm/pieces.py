@@ -12,6 +12,7 @@ never outgrows one batch.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 from functools import lru_cache
 from itertools import chain, pairwise
 
@@ -20,7 +21,9 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, BooleanType, IntegerType, StructField, StructType
 
+from tallyframe.llm.digests import digest_documents, row_portions
 from tallyframe.llm.textarrays import TextSlice, list_array, slices
 
 MODEL_FILE = "piece_bpe_32k.model"
@@ -126,23 +129,38 @@ def decode(ids: Column | str, path: str) -> Column:
     return F.arrow_udf(run, "string").asNondeterministic()(ids)
 
 
-def encoded_documents(docs: DataFrame, path: str) -> DataFrame:
-    """``doc_id``, the ids of the whole text with the end id, and the text they decode to.
+def with_pieces(docs: DataFrame, path: str) -> DataFrame:
+    """``docs`` with ``ids``, the piece ids of the whole text with the end id, and ``exact``.
 
-    One row per row of ``docs``, repeated rows included. A null or empty text
-    has just the end id and decodes to an empty text.
+    ``exact`` says whether the ids decode to the very text. One row per row of
+    ``docs``, repeated rows included. A null or empty text has just the end
+    id. A worker encodes and decodes a few megabytes of text at a time and
+    passes on the ids alone.
     """
-    return docs.select("doc_id", encode("text", path).alias("ids")).select(
-        "doc_id", "ids", decode("ids", path).alias("decoded")
-    )
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column(batch.schema.get_field_index("text"))
+            for part in row_portions(texts):
+                here = texts.slice(part.start, len(part)).fill_null("")
+                ids = encode_texts(here, path)
+                exact = pc.equal(decode_ids(ids, path), here)
+                columns = [column.slice(part.start, len(part)) for column in batch.columns]
+                yield pa.RecordBatch.from_arrays([*columns, ids, exact], schema.names)
+
+    schema = StructType([*docs.schema, StructField("ids", ArrayType(IntegerType())), StructField("exact", BooleanType())])
+    return docs.mapInArrow(run, schema)
 
 
 def document_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Encode and decode every document: number of ids, and digests of ids and decoded text."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    return encoded_documents(docs, model_path()).select(
-        "doc_id",
-        F.size("ids").cast("long").alias("n_tokens"),
-        F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+    """Encode and decode every document: number of ids, and digests of ids and decoded text.
+
+    One row per row of ``documents``. A null or empty text has just the end id
+    and decodes to an empty text.
+    """
+    path = model_path()
+    return digest_documents(
+        spark.read.parquet(f"{sf_dir}/documents.parquet"),
+        lambda texts: encode_texts(texts, path, end_id=False), lambda ids: decode_ids(ids, path),
+        last=(load_model(path).eos_id(),),
     )

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pytest
 
 from tallyframe.llm import (
+    digests,
     fingerprints, language, mergecount, mixture, neardup, personal, pieces, quality, shards, textarrays, toxicity,
 )
 
@@ -289,3 +290,28 @@ def test_digests_of_decoded_texts(spark, docs, tmp_path):
     found = {row["doc_id"]: row for row in pieces.document_pieces(spark, str(tmp_path)).collect()}
     assert found[1]["n_tokens"] == 1 and found[1]["ids_sha256"] == hashlib.sha256(b"2").hexdigest()
     assert found[4]["decoded_sha256"] == hashlib.sha256(LONG.encode()).hexdigest()
+
+
+def test_pieces_beside_their_documents(docs, empty):
+    path = pieces.model_path()
+    found = pieces.with_pieces(docs.drop("ids"), path)
+    assert found.columns == [*(name for name in docs.columns if name != "ids"), "ids", "exact"]
+    rows = found.collect()
+    assert len(rows) == len(ODD)
+    for row in rows:
+        assert row["ids"] == [*pieces.load_model(path).encode(row["text"] or ""), 2]
+        assert row["exact"] == ("▁" not in (row["text"] or ""))
+    assert pieces.with_pieces(empty.drop("ids"), path).count() == 0
+
+
+def test_piece_digests_of_long_texts_in_parts(monkeypatch):
+    path = pieces.model_path()
+    texts = ["a  b c", "▁ x ▁▁ y z" * 9, "  two  spaces  " * 9, "é " * 40, "x" * 99, " " * 50, None]
+    monkeypatch.setattr(digests.text_parts, "__defaults__", (16,))
+    found = digests.digest_texts(
+        pa.array(texts), lambda part: pieces.encode_texts(part, path, end_id=False), lambda ids: pieces.decode_ids(ids, path), (2,))
+    model = pieces.load_model(path)
+    whole = [[*model.encode(text or ""), 2] for text in texts]
+    assert [column.to_pylist() for column in found] == [
+        list(map(len, whole)), [hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest() for ids in whole],
+        [hashlib.sha256(model.decode(ids).encode()).hexdigest() for ids in whole]]
