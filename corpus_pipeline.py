@@ -37,12 +37,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of every document, and whether they decode to its text."""
-    path = pieces.model_path()
-    encoded = docs.select("doc_id", "lang", "source", "text", pieces.encode("text", path).alias("ids"))
-    return encoded.select(
-        "doc_id", "lang", "source", "ids", F.size("ids").cast("long").alias("n_tokens"),
-        (pieces.decode("ids", path) == F.coalesce("text", F.lit(""))).alias("exact"),
-    )
+    encoded = pieces.with_pieces(docs.select("doc_id", "lang", "source", "text"), pieces.model_path())
+    return encoded.select("doc_id", "lang", "source", "ids", F.size("ids").cast("long").alias("n_tokens"), "exact")
 
 
 STAGES = [
