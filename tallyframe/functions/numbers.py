@@ -24,8 +24,11 @@ DECIMAL_PATTERN = r"^[+-]?(NaN|Infinity|([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9
 # to and including the space.
 _EDGE_WHITESPACE = r"^[\x00-\x20]+|[\x00-\x20]+$"
 
-# Exact decimal type used to add shares without order-dependent rounding.
+# Exact decimal type used to add shares without order-dependent rounding, and
+# the magnitudes it takes: room for 10**12 of the largest values, and at least
+# eleven digits of the smallest.
 EXACT_SUM_TYPE = "decimal(38,20)"
+EXACT_SUM_RANGE = (1e-9, 1e6)
 
 
 def parse_int32(text: Column | str) -> Column:
@@ -43,28 +46,7 @@ def parse_double(text: Column | str) -> Column:
     return F.when(trimmed.rlike(DECIMAL_PATTERN), trimmed.try_cast("double"))
 
 
-def exact_double_sum(value: Column | str) -> Column:
-    """Sum of doubles that does not depend on the order rows are added in.
-
-    Finite values are added as exact decimals and the total is rounded to a
-    double once, so every run gives the same, correctly rounded result. The
-    plain double sum is used instead when the decimal type cannot hold the
-    inputs exactly: a NaN or an infinity, a magnitude beyond its range, a
-    non-zero value too small for its scale, or an overflowing total.
-    """
-    value = as_column(value)
-    as_decimal = value.try_cast(EXACT_SUM_TYPE)
-    float_sum = F.sum(value)
-    decimal_sum = F.try_sum(as_decimal)
-    all_exact = F.count(value) == F.count(as_decimal)
-    smallest = F.min(F.when(value != F.lit(0.0), F.abs(value)))
-    representable = all_exact & (smallest.isNull() | (smallest >= F.lit(1e-9)))
-    return F.when(
-        representable & decimal_sum.isNotNull(), decimal_sum.cast("double")
-    ).otherwise(float_sum)
-
-
-def exact_sum_parts(value: Column | str, name: str) -> Column:
+def exact_sum_parts(value: Column | str, name: str = "parts") -> Column:
     """Aggregate: mergeable partial state of ``exact_double_sum`` as one struct.
 
     Partial states of separate batches combine with ``merge_exact_sum_parts``
@@ -72,13 +54,11 @@ def exact_sum_parts(value: Column | str, name: str) -> Column:
     as one ``exact_double_sum`` over all rows.
     """
     value = as_column(value)
-    as_decimal = value.try_cast(EXACT_SUM_TYPE)
+    least, most = map(F.lit, EXACT_SUM_RANGE)
+    exact = (value == F.lit(0.0)) | F.abs(value).between(least, most)
     return F.struct(
-        F.try_sum(as_decimal).alias("dec"),
-        F.sum(value).alias("dbl"),
-        F.count(value).alias("n"),
-        F.count(as_decimal).alias("n_dec"),
-        F.min(F.when(value != F.lit(0.0), F.abs(value))).alias("small"),
+        F.sum(F.when(exact, value.try_cast(EXACT_SUM_TYPE))).cast(EXACT_SUM_TYPE).alias("exact"),
+        F.sum(F.when(~exact, value)).alias("other"),
     ).alias(name)
 
 
@@ -86,20 +66,26 @@ def merge_exact_sum_parts(name: str) -> Column:
     """Aggregate: combine the partial states in struct column ``name``."""
     part = F.col(name)
     return F.struct(
-        F.try_sum(part["dec"]).alias("dec"),
-        F.sum(part["dbl"]).alias("dbl"),
-        F.sum(part["n"]).cast("bigint").alias("n"),
-        F.sum(part["n_dec"]).cast("bigint").alias("n_dec"),
-        F.min(part["small"]).alias("small"),
+        F.sum(part["exact"]).cast(EXACT_SUM_TYPE).alias("exact"), F.sum(part["other"]).alias("other")
     ).alias(name)
 
 
 def finish_exact_sum(parts: Column | str) -> Column:
-    """The double total of a partial state (0.0 for no values)."""
+    """The double total of a partial state; null if nothing was added."""
     part = as_column(parts)
-    representable = (part["n"] == part["n_dec"]) & (part["small"].isNull() | (part["small"] >= F.lit(1e-9)))
-    total = F.when(representable & part["dec"].isNotNull(), part["dec"].cast("double")).otherwise(part["dbl"])
-    return F.coalesce(total, F.lit(0.0))
+    exact = part["exact"].cast("double")
+    return F.coalesce(exact + part["other"], exact, part["other"])
+
+
+def exact_double_sum(value: Column | str) -> Column:
+    """Sum of doubles that does not depend on the order rows are added in.
+
+    Each value is added in the way its own magnitude asks for, whatever else is
+    in the group: shares, and anything else in ``EXACT_SUM_RANGE``, as exact
+    decimals whose total is rounded to a double once; tiny and huge values,
+    NaN and infinities as doubles beside it.
+    """
+    return finish_exact_sum(exact_sum_parts(value))
 
 
 def exact_double_sum_if(value: Column | str, cond: Column) -> Column:

@@ -5,6 +5,9 @@ aggregate gives its exact row count and text bytes. Within the bound every
 executor gets a copy and the large side is probed where it lies, with no
 shuffle (and so no trouble with a hot name). Beyond the bound the join is left
 to Spark's shuffle join with adaptive skew handling.
+
+Where both sides are large and a few keys hold many rows, ``spread_join`` deals
+the rows of such a key over several tasks.
 """
 
 from __future__ import annotations
@@ -16,6 +19,9 @@ from pyspark.sql import functions as F
 MAX_BROADCAST_ROWS = 2_000_000
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
 
+# A key with more rows than this is dealt over several tasks.
+ROWS_PER_KEY = 1_000_000
+
 
 def measured_size(df: DataFrame) -> tuple[int, int]:
     """Exact ``(rows, string bytes)`` of ``df`` from one aggregate."""
@@ -47,3 +53,23 @@ def mark_join(facts: DataFrame, keys: DataFrame, fact_key: Column, key_col: str,
         distinct_keys = broadcast_if_bounded(distinct_keys)
     joined = facts.join(distinct_keys, fact_key == F.col("_lookup_key"), "left")
     return joined.withColumn(matched, F.col("_lookup_key").isNotNull()).drop("_lookup_key")
+
+
+def spread_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Inner join of ``rows`` with the few rows of ``table`` that each ``key`` has.
+
+    A key with more than ``ROWS_PER_KEY`` rows is cut into slots of about that
+    many, and its part of ``table`` is repeated for each slot. There are at
+    most ``rows / ROWS_PER_KEY`` such keys. ``rows`` is read twice, so it
+    should be saved or cheap.
+    """
+    heavy = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > ROWS_PER_KEY).select(
+        key, F.ceil(F.col("_rows") / ROWS_PER_KEY).alias("_slots"))
+    if heavy.isEmpty():
+        return rows.join(table, key)
+    heavy = broadcast_if_bounded(heavy)
+    slots = F.coalesce("_slots", F.lit(1).cast("long"))
+    dealt = rows.join(heavy, key, "left").withColumn("_slot", F.pmod(F.xxhash64(*rows.columns), slots)).drop("_slots")
+    repeated = table.join(heavy, key, "left").withColumn(
+        "_slot", F.explode(F.sequence(F.lit(0).cast("long"), slots - 1))).drop("_slots")
+    return dealt.join(repeated, [key, "_slot"]).drop("_slot")

@@ -48,17 +48,18 @@ def line_location(lines: DataFrame, line: str = "line") -> Column:
     return F.col(line)
 
 
-def second_int_field(lines: DataFrame, sep: str, line: str = "line", fail_on_short: bool = True) -> Column:
-    """Field 1 as a strict 32-bit integer (``bigint``), null when malformed.
+def second_int_field(lines: DataFrame, sep: str, line: str = "line", fail_on_short: bool = False) -> Column:
+    """Field 1 as a strict 32-bit integer (``bigint``), null when malformed or missing.
 
-    With ``fail_on_short`` the job fails on a line with fewer than two fields.
+    With ``fail_on_short`` a line with fewer than two fields fails the job
+    instead: it shows that the file isn't what the job takes it for.
     """
     if not fail_on_short:
         return parse_int32(second_field(line, sep))
     return require_two_fields(parse_int32(known_second_field(line, sep)), line, sep, line_location(lines, line))
 
 
-def with_citation(lines: DataFrame, line: str = "line", fail_on_short: bool = True) -> DataFrame:
+def with_citation(lines: DataFrame, line: str = "line", fail_on_short: bool = False) -> DataFrame:
     """Add ``citing`` and ``cited``: the parsed fields 0 and 1, null when malformed."""
     return lines.withColumns({
         "cited": second_int_field(lines, CITE_SEP, line, fail_on_short),
@@ -66,19 +67,19 @@ def with_citation(lines: DataFrame, line: str = "line", fail_on_short: bool = Tr
     })
 
 
-def cited_values(lines: DataFrame, line: str = "line", fail_on_short: bool = True) -> DataFrame:
+def cited_values(lines: DataFrame, line: str = "line", fail_on_short: bool = False) -> DataFrame:
     """Valid citation lines (field 1 parses), with ``cited``."""
     parsed = lines.withColumn("cited", second_int_field(lines, CITE_SEP, line, fail_on_short))
     return parsed.where(F.col("cited").isNotNull())
 
 
-def citation_edges(lines: DataFrame, line: str = "line", fail_on_short: bool = True) -> DataFrame:
+def citation_edges(lines: DataFrame, line: str = "line", fail_on_short: bool = False) -> DataFrame:
     """Edges: citation lines whose fields 0 and 1 both parse, with ``citing``, ``cited``."""
     parsed = with_citation(lines, line, fail_on_short)
     return parsed.where(F.col("cited").isNotNull() & F.col("citing").isNotNull())
 
 
-def with_count(lines: DataFrame, line: str = "line", fail_on_short: bool = True) -> DataFrame:
+def with_count(lines: DataFrame, line: str = "line", fail_on_short: bool = False) -> DataFrame:
     """Add ``key`` (field 0 as text) and ``count`` (field 1 parsed, null when malformed)."""
     return lines.withColumns({
         "key": first_field(line, COUNT_SEP),
@@ -132,6 +133,6 @@ def filter_arity(lines: DataFrame, sep: str, n: int, line: str = "line") -> Data
 
 
 def short_lines(lines: DataFrame, sep: str, line: str = "line") -> DataFrame:
-    """Lines with fewer than two fields: the lines that make a key/value job fail."""
+    """Lines with fewer than two fields: the lines that make a strict job fail."""
     trimmed = F.rtrim(F.col(line), F.lit(sep))
     return lines.where(F.instr(trimmed, sep) == F.lit(0))

@@ -34,6 +34,15 @@ def positioned_words(lines: DataFrame, line: str = "line", keep: list[str] | Non
     ).select(*(keep or []), (F.col("_pos") + 1).cast("int").alias("position"), "word")
 
 
+def neighbours(lines: DataFrame, line: str = "line") -> DataFrame:
+    """One row per two consecutive tokens of a line: ``first_word`` and ``second_word``."""
+    split = lines.select(split_fields(line, WORD_SEP).alias("_words")).where(F.size("_words") > 1)
+    followed = F.arrays_zip(
+        F.slice("_words", F.lit(1), F.size("_words") - 1).alias("first_word"),
+        F.slice("_words", F.lit(2), F.size("_words") - 1).alias("second_word"))
+    return split.select(F.inline(followed).alias("first_word", "second_word"))
+
+
 def token_count(line: str = "line"):
     """Number of tokens of a line, without exploding it."""
     return F.size(split_fields(line, WORD_SEP))

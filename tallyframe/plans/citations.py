@@ -6,8 +6,10 @@ locations instead and write tab-separated text, as a file-to-file batch job.
 
 A citation line is ``citing,cited``. A line counts for the citation count
 when its field 1 is a strict signed 32-bit integer; it is an edge when field
-0 parses too. Headers and malformed lines are skipped, but a line with fewer
-than two fields fails the job: it means the file is not a citation export.
+0 parses too. Headers and malformed lines are skipped. The jobs that make the
+counts, their histogram, the edge table and the quarantine also fail on a line
+with fewer than two fields, which means that the file is not a citation
+export; the other analyses skip such lines too.
 
 The ``*_SQL`` constants state the same results in DuckDB SQL over the tables
 registered as views under their names; the tests compare both.
@@ -40,10 +42,13 @@ def _lines(spark: SparkSession, tables_dir: str, *extra: str) -> DataFrame:
     return read_line_table(spark, tables_dir, CITE_TABLE, "file_name", "line_no", "line", *extra)
 
 
-def _cited(spark: SparkSession, tables_dir: str) -> DataFrame:
+def _cited_of(lines: DataFrame, fail_on_short: bool = False) -> DataFrame:
     """``cited`` of every line, null where field 1 does not parse."""
-    lines = _lines(spark, tables_dir)
-    return lines.select(parsing.second_int_field(lines, parsing.CITE_SEP).alias("cited"))
+    return lines.select(parsing.second_int_field(lines, parsing.CITE_SEP, fail_on_short=fail_on_short).alias("cited"))
+
+
+def _cited(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return _cited_of(_lines(spark, tables_dir))
 
 
 def _parsed_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -56,20 +61,20 @@ def _edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     return parsing.citation_edges(_lines(spark, tables_dir)).select("citing", "cited")
 
 
-def _counts(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return citations.citations_received(_cited(spark, tables_dir))
+def _counts(spark: SparkSession, tables_dir: str, fail_on_short: bool = False) -> DataFrame:
+    return citations.citations_received(_cited_of(_lines(spark, tables_dir), fail_on_short))
 
 
 # --- counts and their histogram -------------------------------------------
 
 def citation_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per cited patent, the number of valid citation lines naming it."""
-    return _counts(spark, tables_dir)
+    return _counts(spark, tables_dir, fail_on_short=True)
 
 
 def citation_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many patents are cited exactly n times (counts, then counts of counts)."""
-    return aggregates.count_of_counts(_counts(spark, tables_dir), "citation_count",
+    return aggregates.count_of_counts(_counts(spark, tables_dir, fail_on_short=True), "citation_count",
                                       "citation_count", "patent_count")
 
 
@@ -86,13 +91,13 @@ def citation_record_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
 def citation_rejected_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Citation lines the count job skips (headers included), with the reason."""
     lines = _lines(spark, tables_dir)
-    parsed = lines.withColumn("cited", parsing.second_int_field(lines, parsing.CITE_SEP))
+    parsed = lines.withColumn("cited", parsing.second_int_field(lines, parsing.CITE_SEP, fail_on_short=True))
     return parsing.rejected_lines(parsed, "cited", ["file_name", "line_no", "line"])
 
 
 def parse_citation_edges(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Typed edge table: lines whose citing and cited fields both parse."""
-    edges = parsing.citation_edges(_lines(spark, tables_dir, "received_at"))
+    edges = parsing.citation_edges(_lines(spark, tables_dir, "received_at"), fail_on_short=True)
     return edges.select("file_name", "line_no", "received_at", "citing", "cited")
 
 
@@ -124,7 +129,7 @@ def citation_count_for_glob(spark: SparkSession, tables_dir: str, pattern: str =
     prefix = pattern.split("*", 1)[0]
     lines = _lines(spark, tables_dir).where(F.col("file_name").startswith(prefix))
     lines = lines.where(F.col("file_name").rlike(glob_regex(pattern)))
-    return citations.citations_received(lines.select(parsing.second_int_field(lines, parsing.CITE_SEP).alias("cited")))
+    return citations.citations_received(_cited_of(lines, fail_on_short=True))
 
 
 def citation_count_by_export_day(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -295,7 +300,7 @@ def run_citation_count(spark: SparkSession, input_path: str, output_path: str) -
     into ``output_path`` (which must not exist) and returns the job counters.
     """
     lines = read_text_lines(spark, input_path)
-    counts = citations.citations_received(lines.select(parsing.second_int_field(lines, parsing.CITE_SEP).alias("cited")))
+    counts = citations.citations_received(_cited_of(lines, fail_on_short=True))
     observed = Observation("citation_count")
     ordered = counts.orderBy("cited").observe(observed, F.count(F.lit(1)).alias("patents"))
     ordered.select(tab_line(decimal_text("cited"), "citation_count").alias("value")) \
@@ -313,9 +318,7 @@ def run_citation_histogram(spark: SparkSession, input_path: str, stage_path: str
     stage = VersionedTable(spark, stage_path, SAVED_COUNTS)
     if not stage.has_version(0):
         lines = read_text_lines(spark, input_path)
-        stage.commit(0, citations.citations_received(
-            lines.select(parsing.second_int_field(lines, parsing.CITE_SEP).alias("cited"))
-        ))
+        stage.commit(0, citations.citations_received(_cited_of(lines, fail_on_short=True)))
     saved = stage.latest()
     histogram = aggregates.count_of_counts(saved, "citation_count", "citation_count", "patent_count")
     write_sorted_tsv(histogram, output_path, ["citation_count", "patent_count"], [F.asc("citation_count")])
@@ -329,7 +332,7 @@ def run_parse_citation_edges(spark: SparkSession, tables_dir: str, edges_path: s
     two fields fails the job before anything is committed to either table.
     """
     write_table(parse_citation_edges(spark, tables_dir), edges_path)
-    parsed = parsing.with_citation(_lines(spark, tables_dir, "received_at"))
+    parsed = parsing.with_citation(_lines(spark, tables_dir, "received_at"), fail_on_short=True)
     not_edges = parsed.where(F.col("cited").isNull() | F.col("citing").isNull())
     write_table(not_edges.select("file_name", "line_no", "line", "received_at",
                                  F.lit(parsing.BAD_NUMBER).alias("reason")), quarantine_path)

@@ -9,7 +9,7 @@ the order rows meet in.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions import exact_double_sum, exact_double_sum_if, java_double_text, upper_key
@@ -175,6 +175,77 @@ def top_name_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return best.select("year", "gender", "_best.name", "_best.total_percent")
 
 
+def name_share_trend(spark: SparkSession, tables_dir: str, list_name: str = DEFAULT_LIST) -> DataFrame:
+    """Per year and sex, the part of the total share that listed names hold, and its change since the year before.
+
+    The window looks exactly one year back, so a year after a gap has no
+    change rather than the one since the last year on record. A total of 0, or
+    one that isn't finite, gives no share.
+    """
+    shares = share_by(_tagged(spark, tables_dir, list_name), ["year", "gender"])
+    total = F.col("total_percent")
+    usable = (total != 0) & (F.abs(total) < F.lit(float("inf")))
+    year_before = Window.partitionBy("gender").orderBy("year").rangeBetween(-1, -1)
+    return shares.select(
+        "year", "gender", F.when(usable, F.col("matched_percent") / total).alias("listed_share"),
+    ).withColumn("change", F.round(F.col("listed_share") - F.first("listed_share").over(year_before), 9))
+
+
+def _distinct_facts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Valid facts with a finite percent, each line once however often it was loaded; names in upper case."""
+    facts = parsing.name_facts(_fact_lines(spark, tables_dir).distinct())
+    return facts.where(F.abs("percent") < F.lit(float("inf"))).withColumn("name", upper_key("name"))
+
+
+def name_popularity_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per name and sex, the first and last year it was given and the year it was most popular.
+
+    The registries' shares of a year are added up first; a tie goes to the
+    earlier year. No name's years are ever sorted: the best one is an aggregate.
+    """
+    yearly = _distinct_facts(spark, tables_dir).groupBy("name", "gender", "year").agg(
+        F.round(exact_double_sum("percent"), 9).alias("percent"))
+    best = F.max_by(F.struct("year", "percent"), F.struct("percent", -F.col("year")))
+    return yearly.groupBy("name", "gender").agg(
+        F.min("year").alias("first_year"), F.max("year").alias("last_year"), best.alias("_peak"),
+    ).select("name", "gender", "first_year", "last_year",
+             F.col("_peak.year").alias("peak_year"), F.col("_peak.percent").alias("peak_percent"))
+
+
+def one_edit_apart(names: DataFrame) -> DataFrame:
+    """Pairs of rows of ``names`` whose ``name`` differs by one inserted, deleted or replaced character.
+
+    Each name gives the texts it leaves when one character is taken out. Two
+    names that leave the same text at the same place differ by a replacement
+    there; a name that equals what another leaves lacks one character. So the
+    pairs come from joins on equal texts and need no comparison. Names must be
+    distinct; a pair comes once, in the order of the names' UTF-8 bytes.
+    """
+    name, place = F.col("name"), F.col("place")
+    row = F.struct(*names.columns)
+    cut = names.where(F.length("name") > 0).select(
+        row.alias("row"), "name", F.explode(F.sequence(F.lit(1), F.length("name"))).alias("place"),
+    ).select("row", "place", F.concat(name.substr(F.lit(1), place - 1), name.substr(place + 1, F.length(name))).alias("rest"),
+             (name.substr(place, F.lit(1)) == name.substr(place - 1, F.lit(1))).alias("again"))
+    one, other = cut.alias("one"), cut.alias("other")
+    replaced = one.join(other, ["place", "rest"]).where("one.row.name < other.row.name").select(
+        F.col("one.row").alias("a"), F.col("other.row").alias("b"))
+    # Taking out any letter of a run of equal ones leaves the same text.
+    longer = cut.where(~F.col("again") | (F.col("place") == 1)).select(F.col("row").alias("long"), "rest")
+    inserted = longer.join(names.select(row.alias("short"), F.col("name").alias("rest")), "rest").select(
+        F.when(F.col("long.name") < F.col("short.name"), F.col("long")).otherwise(F.col("short")).alias("a"),
+        F.when(F.col("long.name") < F.col("short.name"), F.col("short")).otherwise(F.col("long")).alias("b"))
+    return replaced.union(inserted)
+
+
+def name_spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Names that differ by a single letter, with the number of lines that record each."""
+    counted = _distinct_facts(spark, tables_dir).groupBy("name").agg(F.count(F.lit(1)).alias("lines"))
+    return one_edit_apart(counted).select(
+        F.col("a.name").alias("name_a"), F.col("b.name").alias("name_b"),
+        F.col("a.lines").alias("lines_a"), F.col("b.lines").alias("lines_b"))
+
+
 def share_report_line(share: DataFrame) -> DataFrame:
     """Report lines ``year TAB gender TAB matched TAB count TAB total`` with their sort key."""
     return share.select(
@@ -282,3 +353,42 @@ WHERE rn = 1"""
 UNMATCHED_LIST_NAMES_SQL = FACT_TYPED_CTE + """
 SELECT file_name, entry FROM entries
 WHERE entry NOT IN (SELECT replace(replace(upper(name), 'ẞ', 'SS'), 'ß', 'SS') FROM facts)"""
+
+NAME_SHARE_TREND_SQL = FACT_TYPED_CTE + """
+, shares AS (
+  SELECT year, gender, CASE WHEN sum(percent) <> 0 AND isfinite(sum(percent))
+                            THEN coalesce(sum(percent) FILTER (matched), 0.0) / sum(percent) END AS listed_share
+  FROM tagged GROUP BY year, gender)
+SELECT s.year, s.gender, s.listed_share, round(s.listed_share - b.listed_share, 9) AS change
+FROM shares s LEFT JOIN shares b ON b.year = s.year - 1 AND b.gender = s.gender"""
+
+DISTINCT_FACTS_CTE = FACT_TYPED_CTE + """
+, named AS (
+  SELECT DISTINCT file_name, line_no, year, gender, percent, replace(replace(upper(name), 'ẞ', 'SS'), 'ß', 'SS') AS name
+  FROM facts WHERE isfinite(percent))
+"""
+
+NAME_POPULARITY_HISTORY_SQL = DISTINCT_FACTS_CTE + """
+, yearly AS (SELECT name, gender, year, round(sum(percent), 9) AS percent FROM named GROUP BY name, gender, year)
+SELECT name, gender, min(year) AS first_year, max(year) AS last_year,
+       arg_max(year, (percent, -year)) AS peak_year, max(percent) AS peak_percent
+FROM yearly GROUP BY name, gender"""
+
+NAME_SPELLING_VARIANTS_SQL = DISTINCT_FACTS_CTE + """
+, counted AS (SELECT name, count(*) AS lines FROM named GROUP BY name),
+-- Names one edit apart share the text that is left when a character is taken out of one or both.
+forms AS (
+  SELECT name, lines, name AS form FROM counted
+  UNION ALL
+  SELECT name, lines, name[1:i - 1] || name[i + 1:] FROM (
+    SELECT name, lines, unnest(range(1, length(name) + 1)) AS i FROM counted)),
+candidates AS (
+  SELECT DISTINCT a.name AS name_a, b.name AS name_b, a.lines AS lines_a, b.lines AS lines_b
+  FROM forms a JOIN forms b USING (form) WHERE a.name < b.name)
+SELECT * FROM candidates
+WHERE length(name_a) = length(name_b)
+  AND list_sum([CASE WHEN name_a[i] <> name_b[i] THEN 1 ELSE 0 END FOR i IN range(1, length(name_a) + 1)]) = 1
+  OR abs(length(name_a) - length(name_b)) = 1
+  AND list_contains([name_a[1:i - 1] || name_a[i + 1:] FOR i IN range(1, length(name_a) + 1)]
+    || [name_b[1:i - 1] || name_b[i + 1:] FOR i IN range(1, length(name_b) + 1)],
+    CASE WHEN length(name_a) < length(name_b) THEN name_a ELSE name_b END)"""

@@ -10,18 +10,25 @@ combined map-side, so it costs one shuffled row per partition.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions import path_segment, split_fields, utf16_length
 from tallyframe.operators import aggregates, sketches, tokens
+from tallyframe.operators.joins import spread_join
 from tallyframe.operators.ordering import number_in_order
+from tallyframe.session import checkpoint_root
 from tallyframe.sources.lines import read_line_table, read_text_lines
 from tallyframe.sources.sinks import tab_line
 
 TEXT_TABLE = "text_lines"
 TOP_WORDS_K = 100
 HEAVY_HITTER_PHI = 0.001
+KEYWORDS_K = 10
+# A pair of words is a phrase from so many occurrences on, and from this
+# log-likelihood ratio on (a chance of one in a thousand).
+MIN_PAIR_COUNT = 5
+MIN_PAIR_SCORE = 10.83
 
 
 def _lines(spark: SparkSession, tables_dir: str, *cols: str) -> DataFrame:
@@ -138,6 +145,51 @@ def text_record_audit(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def _distinct_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each line once, however often its file was loaded."""
+    return _lines(spark, tables_dir, "file_name", "line_no", "line").distinct()
+
+
+def file_keywords(spark: SparkSession, tables_dir: str, k: int = KEYWORDS_K) -> DataFrame:
+    """The ``k`` words that best set each text file apart from the others (TF-IDF).
+
+    A word scores its occurrences in the file times ``ln(files / files with
+    the word)``, so words found everywhere never appear. Each task first keeps
+    the best ``k`` of the files it holds, and only those meet for the ranking.
+    """
+    counts = tokens.word_counts(tokens.words(_distinct_lines(spark, tables_dir), keep=["file_name"]), ["file_name"])
+    files_with = counts.groupBy("word").agg(F.count(F.lit(1)).alias("files"))
+    files = _lines(spark, tables_dir, "file_name").agg(F.count_distinct("file_name")).scalar()
+    scored = counts.join(files_with, "word").select(
+        "file_name", "word", F.round(F.col("word_count") * F.ln(files / F.col("files")), 6).alias("score"))
+    best = Window.partitionBy("file_name").orderBy(F.desc("score"), F.asc("word"))
+    ranked = scored.where(F.col("score") > 0).withColumn("rank", F.row_number().over(best))
+    return ranked.where(F.col("rank") <= k).select("file_name", "rank", "word", "score")
+
+
+def word_collocations(spark: SparkSession, tables_dir: str, min_count: int = MIN_PAIR_COUNT,
+                      min_score: float = MIN_PAIR_SCORE) -> DataFrame:
+    """Neighbouring words that occur together more often than chance explains, with the log-likelihood ratio.
+
+    Pairs are counted once and saved; how often their words begin and end a
+    pair comes from those counts. The pairs of a very common word are dealt
+    over several tasks when they are joined with its totals.
+    """
+    checkpoint_root(spark)
+    pairs = tokens.neighbours(_distinct_lines(spark, tables_dir)).groupBy("first_word", "second_word").agg(
+        F.count(F.lit(1)).alias("pair_count")).checkpoint()
+    every = pairs.agg(F.sum("pair_count").cast("double")).scalar()
+    joined = pairs.where(F.col("pair_count") >= min_count)
+    for word, total in (("first_word", "a"), ("second_word", "b")):
+        totals = pairs.groupBy(word).agg(F.sum("pair_count").cast("double").alias(total))
+        joined = spread_join(joined, totals, word)
+    k, a, b, n = F.col("pair_count"), F.col("a"), F.col("b"), F.col("n")
+    cells = [(k, a * b / n), (a - k, a * (n - b) / n), (b - k, (n - a) * b / n), (n - a - b + k, (n - a) * (n - b) / n)]
+    score = 2 * sum((F.when(seen > 0, seen * F.ln(seen / expected)).otherwise(0.0) for seen, expected in cells), F.lit(0.0))
+    scored = joined.withColumn("n", every).where(k > a * b / n).withColumn("score", score)
+    return scored.where(F.col("score") >= min_score).select("first_word", "second_word", "pair_count", "score")
+
+
 def approx_top_words(spark: SparkSession, tables_dir: str, phi: float = HEAVY_HITTER_PHI) -> DataFrame:
     """Words making up at least ``phi`` of all occurrences, with their counts."""
     return sketches.heavy_hitters(tokens.words(_lines(spark, tables_dir)), "word", phi)
@@ -233,3 +285,29 @@ SELECT count(*) AS input_rows, count(*) FILTER (line = '') AS empty_lines,
        count(*) FILTER (line <> '' AND rtrim(line, ' ') = '') AS blank_lines,
        sum(len(toks)) AS tokens, (SELECT count(*) FROM counts) AS distinct_words
 FROM tl"""
+
+DISTINCT_TOKENS_CTE = TOKENS_CTE.replace("FROM text_lines\n", "FROM (SELECT DISTINCT file_name, line_no, line FROM text_lines)\n")
+
+FILE_KEYWORDS_SQL = DISTINCT_TOKENS_CTE + """
+, per_file AS (SELECT file_name, word, count(*) AS n FROM tokens GROUP BY file_name, word),
+scored AS (
+  SELECT file_name, word, round(n * ln((SELECT count(DISTINCT file_name) FROM text_lines)
+                                       / count(*) OVER (PARTITION BY word)), 6) AS score
+  FROM per_file)
+SELECT file_name, CAST(row_number() OVER (PARTITION BY file_name ORDER BY score DESC, word) AS INTEGER) AS rank, word, score
+FROM scored WHERE score > 0 QUALIFY rank <= 10"""
+
+WORD_COLLOCATIONS_SQL = DISTINCT_TOKENS_CTE + """
+, placed AS (SELECT toks, unnest(range(1, len(toks))) AS i FROM tl),
+pairs AS (SELECT toks[i] AS first_word, toks[i + 1] AS second_word, count(*) AS k FROM placed GROUP BY 1, 2),
+totals AS (
+  SELECT *, CAST(sum(k) OVER (PARTITION BY first_word) AS DOUBLE) AS a, CAST(sum(k) OVER () AS DOUBLE) AS n,
+         CAST(sum(k) OVER (PARTITION BY second_word) AS DOUBLE) AS b
+  FROM pairs),
+scored AS (
+  SELECT *, 2 * (k * ln(k / (a * b / n))
+    + CASE WHEN a > k THEN (a - k) * ln((a - k) / (a * (n - b) / n)) ELSE 0 END
+    + CASE WHEN b > k THEN (b - k) * ln((b - k) / ((n - a) * b / n)) ELSE 0 END
+    + CASE WHEN n - a - b + k > 0 THEN (n - a - b + k) * ln((n - a - b + k) / ((n - a) * (n - b) / n)) ELSE 0 END) AS score
+  FROM totals WHERE k >= 5 AND k > a * b / n)
+SELECT first_word, second_word, k AS pair_count, score FROM scored WHERE score >= 10.83"""

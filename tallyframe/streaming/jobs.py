@@ -107,17 +107,14 @@ CITED_COUNT_SCHEMA = _count_schema([StructField("cited", LongType())], "citation
 HISTOGRAM_SCHEMA = StructType([StructField("citation_count", LongType()), StructField("patent_count", LongType())])
 
 
-def _valid_cited(batch: DataFrame) -> DataFrame:
-    return parsing.cited_values(batch)
-
-
 def run_citation_count(spark: SparkSession, landing_dir: str, work_dir: str,
                        files_per_batch: int = 1) -> DataFrame:
     """Per-patent citation counts kept current as citation files land."""
     table = VersionedTable(spark, f"{work_dir}/counts", CITED_COUNT_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        increments = _valid_cited(batch).groupBy("cited").agg(F.count(F.lit(1)).alias("citation_count"))
+        valid = parsing.cited_values(batch, fail_on_short=True)
+        increments = valid.groupBy("cited").agg(F.count(F.lit(1)).alias("citation_count"))
         merge_counts(table, batch_id, increments, ["cited"], "citation_count")
 
     _run(landing_stream(spark, landing_dir, files_per_batch), f"{work_dir}/checkpoint", handle)
@@ -136,7 +133,7 @@ def run_citation_histogram(spark: SparkSession, landing_dir: str, work_dir: str,
     histogram = VersionedTable(spark, f"{work_dir}/histogram", HISTOGRAM_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        increments = _valid_cited(batch).groupBy("cited").agg(F.count(F.lit(1)).alias("k")).persist()
+        increments = parsing.cited_values(batch).groupBy("cited").agg(F.count(F.lit(1)).alias("k")).persist()
         old = counts.latest(before=batch_id)
         moved = increments.join(old, "cited", "left").select(
             "cited", F.coalesce("citation_count", F.lit(0)).alias("old"), "k"
@@ -176,7 +173,7 @@ def run_daily_citation_counts(spark: SparkSession, landing_dir: str, work_dir: s
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         day = F.try_to_date(path_segment("file_name", 1), "yyyy-MM-dd").cast("string")
-        increments = _valid_cited(batch).groupBy(day.alias("export_day"), "cited").agg(
+        increments = parsing.cited_values(batch).groupBy(day.alias("export_day"), "cited").agg(
             F.count(F.lit(1)).alias("citation_count")
         )
         merge_counts(table, batch_id, increments, ["export_day", "cited"], "citation_count")
@@ -216,13 +213,7 @@ def run_word_count(spark: SparkSession, landing_dir: str, work_dir: str,
 
 # --- name facts -----------------------------------------------------------
 
-_PARTS = StructType([
-    StructField("dec", DecimalType(38, 20)),
-    StructField("dbl", DoubleType()),
-    StructField("n", LongType()),
-    StructField("n_dec", LongType()),
-    StructField("small", DoubleType()),
-])
+_PARTS = StructType([StructField("exact", DecimalType(38, 20)), StructField("other", DoubleType())])
 
 SHARE_STATE_SCHEMA = StructType([
     StructField("year", IntegerType()),
@@ -266,9 +257,9 @@ def run_name_list_share(spark: SparkSession, landing_dir: str, entries: DataFram
     _run(landing_stream(spark, landing_dir, files_per_batch), f"{work_dir}/checkpoint", handle)
     return table.latest().select(
         "year", "gender",
-        finish_exact_sum("matched_parts").alias("matched_percent"),
+        F.coalesce(finish_exact_sum("matched_parts"), F.lit(0.0)).alias("matched_percent"),
         "matched_count",
-        finish_exact_sum("total_parts").alias("total_percent"),
+        F.coalesce(finish_exact_sum("total_parts"), F.lit(0.0)).alias("total_percent"),
     )
 
 
