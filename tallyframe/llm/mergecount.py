@@ -16,9 +16,11 @@ from __future__ import annotations
 import heapq
 import json
 import os
+import re
 import sys
 import unicodedata
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -45,7 +47,8 @@ class MergeCounter:
         with open(path, encoding="utf-8") as file:
             described = json.load(file)
         merges = described["model"]["merges"]
-        self.specials = [x["content"].encode() for x in described.get("added_tokens", [])]
+        specials = [re.escape(x["content"].encode()) for x in described.get("added_tokens", [])]
+        self.special = re.compile(b"|".join(specials)) if specials else None
         shown = sorted({c for pair in merges for part in pair for c in part} | set(described["model"]["vocab"]) & _SHOWN)
         symbol = {c: i for i, c in enumerate(shown)}
         # A pair of symbols, as one number, to its rank and merged symbol, as one number.
@@ -176,38 +179,40 @@ def word_starts(part: TextSlice) -> np.ndarray:
     return lead[begins]
 
 
+def _count_slice(counter: MergeCounter, part: TextSlice) -> np.ndarray:
+    """Tokens of each row, special strings taken for ordinary text."""
+    held = part.data.tobytes()
+    starts = word_starts(part) if len(held) else np.zeros(0, np.int64)
+    ends = np.concatenate((starts, [len(held)])).astype(np.int32)
+    words = pa.BinaryArray.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(held)])
+    table = words.dictionary_encode()
+    each = counter.count(table.dictionary.to_pylist())[table.indices.to_numpy(zero_copy_only=False)]
+    until = np.concatenate(([0], np.cumsum(each)))
+    return np.diff(until[np.searchsorted(starts, part.offsets)])
+
+
 def count_tokens(texts: pa.Array, path: str) -> np.ndarray:
     """Tokens of each text; special strings inside a text are one token each."""
     counter = load_counter(path)
-    counts = []
+    counts = [np.zeros(0, np.int64)]
     for part in slices(texts, _TABLE_BYTES):
-        held = part.data.tobytes()
-        if any(special in held for special in counter.specials):
-            counts.append(_with_specials(held, part, path))
-            continue
-        starts = word_starts(part) if len(held) else np.zeros(0, np.int64)
-        ends = np.concatenate((starts, [len(held)])).astype(np.int32)
-        words = pa.BinaryArray.from_buffers(pa.binary(), len(starts), [None, pa.py_buffer(ends), pa.py_buffer(held)])
-        table = words.dictionary_encode()
-        each = counter.count(table.dictionary.to_pylist())[table.indices.to_numpy(zero_copy_only=False)]
-        until = np.concatenate(([0], np.cumsum(each)))
-        counts.append(np.diff(until[np.searchsorted(starts, part.offsets)]))
-    return np.concatenate(counts) if counts else np.zeros(0, np.int64)
-
-
-def _with_specials(held: bytes, part: TextSlice, path: str) -> np.ndarray:
-    """Cut the texts at special strings, count what lies between, and add one for each."""
-    counter = load_counter(path)
-    pieces, row_of, extra = [], [], np.zeros(part.rows, dtype=np.int64)
-    for row in range(part.rows):
-        cut = [held[part.offsets[row]: part.offsets[row + 1]]]
-        for special in counter.specials:
-            cut = [x for piece in cut for x in piece.split(special)]
-            extra[row] = len(cut) - 1
-        pieces += cut
-        row_of += [row] * len(cut)
-    between = count_tokens(pa.array([x.decode() for x in pieces], pa.large_string()), path)
-    return extra + np.bincount(row_of, weights=between, minlength=part.rows).astype(np.int64)
+        special = counter.special.search(part.data) if counter.special else None
+        counts.append(_with_specials(counter, part) if special else _count_slice(counter, part))
+    return np.concatenate(counts)
+
+
+def _with_specials(counter: MergeCounter, part: TextSlice) -> np.ndarray:
+    """Cut the rows at special strings, count what lies between, and add one for each.
+
+    What lies between is not searched again: two pieces side by side may look
+    like a special string that the text doesn't hold.
+    """
+    held = part.data.tobytes()
+    cut = [counter.special.split(held[a:b]) for a, b in pairwise(part.offsets.tolist())]
+    size = np.array([len(pieces) for pieces in cut])
+    between = pa.array([piece for pieces in cut for piece in pieces], pa.large_binary()).cast(pa.large_string())
+    counted = np.concatenate([_count_slice(counter, pieces) for pieces in slices(between, _TABLE_BYTES)])
+    return np.add.reduceat(counted, np.cumsum(size) - size) + size - 1
 
 
 def token_count(text: Column | str, path: str) -> Column:

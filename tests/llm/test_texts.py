@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import collections
 import hashlib
+import random
 import re
 
 import numpy as np
@@ -77,6 +78,18 @@ def test_token_counts_equal_those_of_the_library():
     ]
 
 
+def test_special_strings_within_and_across_texts(monkeypatch):
+    from tokenizers import Tokenizer
+
+    path, end = mergecount.vocabulary_path(), "<|endoftext|>"
+    draw = random.Random(1)
+    texts = [f"<|end{end}oftext|>", "a <|endof", "text|> b", f"{end}{end} x", "", None, end, "<|end", "oftext|>"]
+    texts += ["".join(draw.choices([end, end[:5], end[5:], " a", "'s", "é"], k=draw.randrange(9))) for _ in range(2000)]
+    library = Tokenizer.from_file(path)
+    expected = [len(library.encode(text or "", add_special_tokens=False).ids) for text in texts]
+    assert mergecount.count_tokens(pa.array(texts), path).tolist() == expected
+
+
 def test_quality_counts_and_verdicts(docs, empty):
     def plain(text):
         words, seen, repeated = WORD.findall(text), set(), 0
