@@ -9,7 +9,9 @@ streaming job over the folder and return its result table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.plans import citations as _citations
@@ -20,9 +22,20 @@ from tallyframe.session import scratch_dir
 from tallyframe.sources.lines import read_table
 from tallyframe.sources.lookup import entries_of
 from tallyframe.streaming import jobs
+from tallyframe.streaming.bursts import run_delivery_bursts
 
 # Landing days are grouped into at most this many waves.
 LANDING_WAVES = 6
+DELIVERED_TABLES = ["cite_lines", "count_lines", "name_fact_lines", "register_name_lines", "text_lines"]
+
+
+def landing_waves(rows: DataFrame) -> list[Column]:
+    """Conditions that cut ``rows`` into a few waves of consecutive landing days, unknown times first."""
+    days = landing_days(rows)
+    per_wave = max(1, -(-len(days) // LANDING_WAVES))
+    waves = [landed_between(days[i], days[min(i + per_wave, len(days)) - 1]) for i in range(0, len(days), per_wave)]
+    unknown = F.col("received_at").isNull()
+    return [waves[0] | unknown, *waves[1:]] if waves else [unknown]
 
 
 def stage_landing(spark: SparkSession, tables_dir: str, table: str, landing_dir: str) -> int:
@@ -31,11 +44,7 @@ def stage_landing(spark: SparkSession, tables_dir: str, table: str, landing_dir:
     Returns the number of files of an average wave, to be read per micro-batch.
     """
     rows = read_table(spark, tables_dir, table).select("file_name", "line_no", "line", "received_at")
-    days = landing_days(rows)
-    per_wave = max(1, -(-len(days) // LANDING_WAVES))
-    waves = [landed_between(days[i], days[min(i + per_wave, len(days)) - 1]) for i in range(0, len(days), per_wave)]
-    unknown = F.col("received_at").isNull()
-    waves = [waves[0] | unknown, *waves[1:]] if waves else [unknown]
+    waves = landing_waves(rows)
     for wave in waves:
         rows.where(wave).write.mode("append").parquet(landing_dir)
     return max(1, -(-len(spark.read.parquet(landing_dir).inputFiles()) // len(waves)))
@@ -98,6 +107,18 @@ def name_fact_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     return facts.select("registry", "year", "name", "gender", "percent", "file_name", "line_no")
 
 
+def delivery_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per table and folder, the bursts in which files landed; the job runs anew for each wave of landings."""
+    work = scratch_dir(spark, "delivery-bursts")
+    keys = reduce(DataFrame.unionByName, (
+        read_table(spark, tables_dir, table).select(F.lit(table).alias("table_name"), "file_name", "line_no", "received_at")
+        for table in DELIVERED_TABLES))
+    for wave in landing_waves(keys):
+        keys.where(wave).write.mode("append").parquet(f"{work}/landing")
+        bursts = run_delivery_bursts(spark, f"{work}/landing", work)
+    return bursts
+
+
 # DuckDB statements of the streaming results: each (file_name, line_no)
 # counts once, so they are the batch statements over one copy of each line.
 
@@ -130,3 +151,15 @@ SELECT registry, year, name, gender, percent, file_name, line_no FROM (
                        ORDER BY r.received_at DESC NULLS LAST, f.file_name DESC, f.line_no DESC) AS rn
   FROM facts f JOIN (SELECT DISTINCT file_name, line_no, received_at FROM name_fact_lines) r USING (file_name, line_no)
 ) WHERE rn = 1"""
+DELIVERY_BURSTS_SQL = "WITH lines AS (" + " UNION ".join(
+    f"SELECT '{table}' AS table_name, file_name, line_no, received_at FROM {table} WHERE received_at IS NOT NULL"
+    for table in DELIVERED_TABLES) + """
+), placed AS (SELECT *, regexp_extract(file_name, '^(.*)/', 1) AS folder FROM lines),
+begun AS (
+  SELECT *, CASE WHEN received_at < lag(received_at) OVER place + INTERVAL 12 HOURS THEN 0 ELSE 1 END AS begins
+  FROM placed WINDOW place AS (PARTITION BY table_name, folder ORDER BY received_at)
+), numbered AS (
+  SELECT *, sum(begins) OVER (PARTITION BY table_name, folder ORDER BY received_at) AS burst FROM begun)
+SELECT table_name, folder, min(received_at) AS first_landing, max(received_at) AS last_landing,
+       count(DISTINCT file_name) AS files, count(*) AS lines
+FROM numbered GROUP BY table_name, folder, burst"""

@@ -8,12 +8,12 @@ files land (``file_name``, ``line_no``, ``line``, ``received_at``):
 * ``dropDuplicates(file_name, line_no)`` keeps the line keys already seen in
   Spark's state store (partitioned by key, checkpointed with the query), so
   a file loaded twice, or a retried partial load, counts once;
-* results are merged per micro-batch (``foreachBatch``) into versioned
-  tables written once per batch id (see ``tables``), or appended by Spark's
-  exactly-once file sink, so a replayed micro-batch changes nothing.
+* results are added per micro-batch (``foreachBatch``) to tables written once
+  per batch id (see ``tables``), or appended by Spark's exactly-once file sink,
+  so a replayed micro-batch changes nothing.
 
-Merges only touch aggregated rows: each micro-batch is first reduced to its
-own per-key increments, which are then added to the stored table.
+Each micro-batch is first reduced to its own per-key increments, and only
+those are written; whoever reads a table adds them up.
 
 The ``run_*`` functions process everything that has landed (trigger
 ``availableNow``, at most ``files_per_batch`` files per micro-batch) and
@@ -41,7 +41,7 @@ from tallyframe.functions import exact_sum_parts, finish_exact_sum, merge_exact_
 from tallyframe.functions.text import path_segment
 from tallyframe.operators import parsing, tokens
 from tallyframe.operators.joins import broadcast_if_bounded
-from tallyframe.streaming.tables import AppendLog, VersionedTable
+from tallyframe.streaming.tables import AppendLog, GrowingTable
 
 LINE_SCHEMA = StructType([
     StructField("file_name", StringType()),
@@ -63,7 +63,7 @@ def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int =
     return stream.dropDuplicates(_KEY)
 
 
-def _run(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None]) -> None:
+def run_batches(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None]) -> None:
     query = (
         stream.writeStream.option("checkpointLocation", checkpoint)
         .foreachBatch(handler)
@@ -85,16 +85,14 @@ def _append(stream: DataFrame, checkpoint: str, output: str) -> None:
         raise query.exception()
 
 
-def merge_counts(table: VersionedTable, batch_id: int, increments: DataFrame, keys: list[str],
-                 count_col: str) -> None:
-    """Add per-key ``increments`` to the version of ``table`` before this batch."""
-    if table.has_version(batch_id):
-        return
-    stored = table.latest(before=batch_id)
-    merged = stored.unionByName(increments).groupBy(*keys).agg(
-        F.sum(count_col).cast("bigint").alias(count_col)
-    )
-    table.commit(batch_id, merged)
+def _count_table(spark: SparkSession, path: str, schema: StructType) -> GrowingTable:
+    """A table whose last column is a count that is added up per key, the other columns."""
+    *keys, count = schema.fieldNames()
+
+    def add_up(rows: DataFrame) -> DataFrame:
+        return rows.groupBy(*keys).agg(F.sum(count).cast("bigint").alias(count))
+
+    return GrowingTable(spark, path, schema, add_up)
 
 
 def _count_schema(keys: list[StructField], count_col: str) -> StructType:
@@ -110,54 +108,41 @@ HISTOGRAM_SCHEMA = StructType([StructField("citation_count", LongType()), Struct
 def run_citation_count(spark: SparkSession, landing_dir: str, work_dir: str,
                        files_per_batch: int = 1) -> DataFrame:
     """Per-patent citation counts kept current as citation files land."""
-    table = VersionedTable(spark, f"{work_dir}/counts", CITED_COUNT_SCHEMA)
+    table = _count_table(spark, f"{work_dir}/counts", CITED_COUNT_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         valid = parsing.cited_values(batch, fail_on_short=True)
-        increments = valid.groupBy("cited").agg(F.count(F.lit(1)).alias("citation_count"))
-        merge_counts(table, batch_id, increments, ["cited"], "citation_count")
+        table.add(batch_id, valid.groupBy("cited").agg(F.count(F.lit(1)).alias("citation_count")))
 
-    _run(landing_stream(spark, landing_dir, files_per_batch), f"{work_dir}/checkpoint", handle)
-    return table.latest()
+    run_batches(landing_stream(spark, landing_dir, files_per_batch), f"{work_dir}/checkpoint", handle)
+    return table.read()
 
 
 def run_citation_histogram(spark: SparkSession, landing_dir: str, work_dir: str,
                            files_per_batch: int = 1) -> DataFrame:
-    """The citation-count histogram, replaced after every batch of landed files.
+    """The citation-count histogram, brought up to date with every batch of landed files.
 
     Per batch, each touched patent moves from its old count n to n + k: the
-    histogram loses one at n and gains one at n + k. Only those deltas are
-    added to the stored histogram, next to the per-patent counts they come from.
+    histogram loses one at n and gains one at n + k. Only those changes are
+    written, next to the per-patent counts they come from.
     """
-    counts = VersionedTable(spark, f"{work_dir}/counts", CITED_COUNT_SCHEMA)
-    histogram = VersionedTable(spark, f"{work_dir}/histogram", HISTOGRAM_SCHEMA)
+    counts = _count_table(spark, f"{work_dir}/counts", CITED_COUNT_SCHEMA)
+    histogram = _count_table(spark, f"{work_dir}/histogram", HISTOGRAM_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         increments = parsing.cited_values(batch).groupBy("cited").agg(F.count(F.lit(1)).alias("k")).persist()
-        old = counts.latest(before=batch_id)
-        moved = increments.join(old, "cited", "left").select(
-            "cited", F.coalesce("citation_count", F.lit(0)).alias("old"), "k"
-        )
-        deltas = moved.select(F.explode(F.array(
-            F.struct(F.col("old").alias("citation_count"), F.lit(-1).alias("d")),
-            F.struct((F.col("old") + F.col("k")).alias("citation_count"), F.lit(1).alias("d")),
-        )).alias("e")).where(F.col("e.citation_count") > 0).select(
-            F.col("e.citation_count").cast("bigint").alias("citation_count"),
-            F.col("e.d").cast("bigint").alias("patent_count"),
-        )
-        if not histogram.has_version(batch_id):
-            merged = (
-                histogram.latest(before=batch_id).unionByName(deltas)
-                .groupBy("citation_count").agg(F.sum("patent_count").cast("bigint").alias("patent_count"))
-                .where(F.col("patent_count") != 0)
-            )
-            histogram.commit(batch_id, merged)
-        merge_counts(counts, batch_id, moved.select("cited", F.col("k").alias("citation_count")),
-                     ["cited"], "citation_count")
+        old, new = F.coalesce("citation_count", F.lit(0).cast("bigint")), F.col("old") + F.col("k")
+        moved = increments.join(counts.read(before=batch_id), "cited", "left").select("k", old.alias("old"))
+        changes = moved.select(F.explode(F.array(
+            F.struct(F.col("old").alias("citation_count"), F.lit(-1).cast("bigint").alias("patent_count")),
+            F.struct(new.alias("citation_count"), F.lit(1).cast("bigint").alias("patent_count")),
+        )).alias("e")).select("e.*").where(F.col("citation_count") > 0)
+        histogram.add(batch_id, changes.groupBy("citation_count").agg(F.sum("patent_count").alias("patent_count")))
+        counts.add(batch_id, increments.withColumnRenamed("k", "citation_count"))
         increments.unpersist()
 
-    _run(landing_stream(spark, landing_dir, files_per_batch), f"{work_dir}/checkpoint", handle)
-    return histogram.latest()
+    run_batches(landing_stream(spark, landing_dir, files_per_batch), f"{work_dir}/checkpoint", handle)
+    return histogram.read().where(F.col("patent_count") != 0)
 
 
 def run_daily_citation_counts(spark: SparkSession, landing_dir: str, work_dir: str,
@@ -169,17 +154,16 @@ def run_daily_citation_counts(spark: SparkSession, landing_dir: str, work_dir: s
     """
     schema = _count_schema([StructField("export_day", StringType()), StructField("cited", LongType())],
                            "citation_count")
-    table = VersionedTable(spark, f"{work_dir}/daily", schema)
+    table = _count_table(spark, f"{work_dir}/daily", schema)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         day = F.try_to_date(path_segment("file_name", 1), "yyyy-MM-dd").cast("string")
-        increments = parsing.cited_values(batch).groupBy(day.alias("export_day"), "cited").agg(
+        table.add(batch_id, parsing.cited_values(batch).groupBy(day.alias("export_day"), "cited").agg(
             F.count(F.lit(1)).alias("citation_count")
-        )
-        merge_counts(table, batch_id, increments, ["export_day", "cited"], "citation_count")
+        ))
 
-    _run(landing_stream(spark, landing_dir, files_per_batch), f"{work_dir}/checkpoint", handle)
-    return table.latest().select(F.col("export_day").cast("date").alias("export_day"), "cited", "citation_count")
+    run_batches(landing_stream(spark, landing_dir, files_per_batch), f"{work_dir}/checkpoint", handle)
+    return table.read().select(F.col("export_day").cast("date").alias("export_day"), "cited", "citation_count")
 
 
 def run_citation_quarantine(spark: SparkSession, landing_dir: str, work_dir: str,
@@ -201,14 +185,13 @@ WORD_COUNT_SCHEMA = _count_schema([StructField("word", StringType())], "word_cou
 def run_word_count(spark: SparkSession, landing_dir: str, work_dir: str,
                    files_per_batch: int = 1) -> DataFrame:
     """Word counts kept current as text files land."""
-    table = VersionedTable(spark, f"{work_dir}/words", WORD_COUNT_SCHEMA)
+    table = _count_table(spark, f"{work_dir}/words", WORD_COUNT_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        increments = tokens.word_counts(tokens.words(batch))
-        merge_counts(table, batch_id, increments, ["word"], "word_count")
+        table.add(batch_id, tokens.word_counts(tokens.words(batch)))
 
-    _run(landing_stream(spark, landing_dir, files_per_batch), f"{work_dir}/checkpoint", handle)
-    return table.latest()
+    run_batches(landing_stream(spark, landing_dir, files_per_batch), f"{work_dir}/checkpoint", handle)
+    return table.read()
 
 
 # --- name facts -----------------------------------------------------------
@@ -232,30 +215,29 @@ def run_name_list_share(spark: SparkSession, landing_dir: str, entries: DataFram
     stored table keeps mergeable partial sums, so the shares stay exact
     however the files are split into batches.
     """
-    table = VersionedTable(spark, f"{work_dir}/share", SHARE_STATE_SCHEMA)
+    def add_up(shares: DataFrame) -> DataFrame:
+        return shares.groupBy("year", "gender").agg(
+            merge_exact_sum_parts("matched_parts"),
+            F.sum("matched_count").cast("bigint").alias("matched_count"),
+            merge_exact_sum_parts("total_parts"),
+        )
+
+    table = GrowingTable(spark, f"{work_dir}/share", SHARE_STATE_SCHEMA, add_up)
     keys = broadcast_if_bounded(entries.select(F.col("entry").alias("_entry")).distinct())
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        if table.has_version(batch_id):
-            return
         facts = parsing.name_facts(batch)
         tagged = facts.join(keys, upper_key("name") == F.col("_entry"), "left").withColumn(
             "matched", F.col("_entry").isNotNull()
         )
-        increments = tagged.groupBy("year", "gender").agg(
+        table.add(batch_id, tagged.groupBy("year", "gender").agg(
             exact_sum_parts(F.when(F.col("matched"), F.col("percent")), "matched_parts"),
             F.count_if("matched").alias("matched_count"),
             exact_sum_parts("percent", "total_parts"),
-        )
-        merged = table.latest(before=batch_id).unionByName(increments).groupBy("year", "gender").agg(
-            merge_exact_sum_parts("matched_parts"),
-            F.sum("matched_count").cast("bigint").alias("matched_count"),
-            merge_exact_sum_parts("total_parts"),
-        )
-        table.commit(batch_id, merged)
+        ))
 
-    _run(landing_stream(spark, landing_dir, files_per_batch), f"{work_dir}/checkpoint", handle)
-    return table.latest().select(
+    run_batches(landing_stream(spark, landing_dir, files_per_batch), f"{work_dir}/checkpoint", handle)
+    return table.read().select(
         "year", "gender",
         F.coalesce(finish_exact_sum("matched_parts"), F.lit(0.0)).alias("matched_percent"),
         "matched_count",
@@ -317,31 +299,24 @@ def run_name_fact_upsert(spark: SparkSession, landing_dir: str, work_dir: str,
 
     Returns the fact table and the quarantine of rejected lines.
     """
-    facts_table = VersionedTable(spark, f"{work_dir}/facts", FACT_TABLE_SCHEMA)
+    facts_table = GrowingTable(spark, f"{work_dir}/facts", FACT_TABLE_SCHEMA, latest_fact_per_key)
     rejected_log = AppendLog(spark, f"{work_dir}/rejected", REJECTED_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         parsed = parsing.with_name_fact(batch).persist()
         rejected_log.append(batch_id, parsed.where(F.col("reason").isNotNull()).select(
             "file_name", "line_no", "line", "received_at", "reason"))
-        if facts_table.has_version(batch_id):
-            parsed.unpersist()
-            return
         facts = parsed.where(F.col("reason").isNull()).withColumn("registry", path_segment("file_name", 1))
-        merged = latest_fact_per_key(
-            facts_table.latest(before=batch_id).unionByName(facts.select(*FACT_TABLE_SCHEMA.fieldNames()))
-        )
-        facts_table.commit(batch_id, merged)
+        facts_table.add(batch_id, latest_fact_per_key(facts))
         parsed.unpersist()
 
-    _run(landing_stream(spark, landing_dir, files_per_batch), f"{work_dir}/checkpoint", handle)
-    return facts_table.latest(), rejected_log.read()
+    run_batches(landing_stream(spark, landing_dir, files_per_batch), f"{work_dir}/checkpoint", handle)
+    return facts_table.read(), rejected_log.read()
 
 
 __all__ = [
     "landing_stream",
     "latest_fact_per_key",
-    "merge_counts",
     "run_citation_count",
     "run_citation_histogram",
     "run_citation_quarantine",

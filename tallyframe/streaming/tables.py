@@ -8,6 +8,9 @@ id. A job that stops half-way leaves the log, and so the previous version, as
 it was, and because a batch id is logged once, replaying a batch after a
 restart changes nothing.
 
+A table that only ever grows by sums needs no complete versions: each batch adds
+its own rows, and readers combine them (``GrowingTable``).
+
 Old versions are kept (they are the table's history); failed attempts leave
 folders that no log names, which readers never see.
 """
@@ -15,11 +18,15 @@ folders that no log names, which readers never see.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+# After so many batches one of them writes the combined rows of all.
+BATCHES_PER_SUMMARY = 32
+
 
 class CommitLog:
     """Which folder holds each finished version of something stored under ``path``."""
@@ -69,9 +76,14 @@ class VersionedTable:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(*folders)
 
-    def all_versions(self, before: int | None = None) -> DataFrame:
-        """The rows of all committed versions together."""
-        return self.read([folder for v, folder in self._log.committed().items() if before is None or v < before])
+    def all_versions(self, before: int | None = None, since: int = 0) -> DataFrame:
+        """The rows of all committed versions together (from ``since`` on, older than ``before`` if given)."""
+        return self.read([
+            folder for v, folder in self._log.committed().items() if v >= since and (before is None or v < before)])
+
+    def versions(self) -> list[int]:
+        """The batch ids committed so far."""
+        return list(self._log.committed())
 
     def commit(self, batch_id: int, df: DataFrame) -> bool:
         """Write ``df`` as the version of ``batch_id``; False when that version already exists."""
@@ -95,3 +107,41 @@ class AppendLog:
     def read(self, before: int | None = None) -> DataFrame:
         """All committed slices (of batches older than ``before`` if given)."""
         return self._slices.all_versions(before)
+
+
+class GrowingTable:
+    """A table of combined rows to which each batch adds only its own.
+
+    ``combine`` merges rows of equal keys, in any order and grouping. Every
+    ``BATCHES_PER_SUMMARY``-th batch id writes the combined rows of all batches
+    up to it instead of its own, so readers never combine more slices than
+    that, and most batches write no more than they bring.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, combine: Callable[[DataFrame], DataFrame]):
+        self._slices = VersionedTable(spark, path, schema)
+        self._combine = combine
+
+    def add(self, batch_id: int, rows: DataFrame) -> None:
+        """Add the rows of one batch; does nothing if that batch was added before."""
+        if self._slices.has_version(batch_id):
+            return
+        if _is_summary(batch_id):
+            rows = self._combine(self._all(batch_id).unionByName(rows))
+        self._slices.commit(batch_id, rows)
+
+    def versions(self) -> list[int]:
+        """The batch ids added so far."""
+        return self._slices.versions()
+
+    def _all(self, before: int | None) -> DataFrame:
+        earlier = [v for v in self._slices.versions() if before is None or v < before]
+        return self._slices.all_versions(before, since=max(filter(_is_summary, earlier), default=0))
+
+    def read(self, before: int | None = None) -> DataFrame:
+        """The combined rows of all batches (older than ``before`` if given)."""
+        return self._combine(self._all(before))
+
+
+def _is_summary(batch_id: int) -> bool:
+    return batch_id % BATCHES_PER_SUMMARY == BATCHES_PER_SUMMARY - 1

@@ -7,7 +7,7 @@ import os
 
 import duckdb
 
-LINE_TABLES = ["cite_lines", "count_lines", "name_fact_lines", "name_lists", "text_lines"]
+LINE_TABLES = ["cite_lines", "count_lines", "name_fact_lines", "register_name_lines", "name_lists", "text_lines"]
 
 
 def duck_rows(tables_dir: str, sql: str) -> tuple[list[str], list[tuple]]:

@@ -8,7 +8,7 @@ import random
 import pytest
 
 from fixture_tables import write_lines
-from tallyframe.operators import joins, network
+from tallyframe.operators import communities, joins, network
 from tallyframe.plans import network as queries
 
 # A much cited patent (1), a cycle (10 -> 11 -> 12 -> 10), repeated edges, self-citations, a triangle
@@ -96,3 +96,46 @@ def test_queries_skip_headers_and_short_lines(spark, tmp_path):
     assert sorted(map(tuple, queries.citation_reach(spark, tables).collect())) == [(5, 1), (6, 1), (7, 2)]
     assert sorted(map(tuple, queries.citation_disruption(spark, tables).collect())) == [(5, 1, 1, -1.0), (6, 1, 0, 1.0)]
     assert sorted(map(tuple, queries.citation_core(spark, tables).collect())) == [(5, 2), (6, 2), (7, 1), (2614731, 2)]
+
+
+def modularity(edges, community):
+    pairs = {frozenset(edge) for edge in edges if edge[0] != edge[1]}
+    degree = collections.Counter(patent for pair in pairs for patent in pair)
+    size = collections.Counter()
+    for patent, links_of in degree.items():
+        size[community[patent]] += links_of
+    inside = sum(len({community[patent] for patent in pair}) == 1 for pair in pairs)
+    return inside / len(pairs) - sum((n / (2 * len(pairs))) ** 2 for n in size.values())
+
+
+def test_communities_are_groups_that_cite_each_other(spark):
+    # Five groups of eight that all cite each other in a ring of single links, a patent without links and a pair.
+    edges = [(10 * g + a, 10 * g + b) for g in range(5) for a in range(8) for b in range(a)]
+    edges += [(10 * g, 10 * ((g + 1) % 5) + 1) for g in range(5)] + [(99, 99), (201, 200), (200, 201)]
+    found = {row["patent"]: row["community"] for row in communities.communities(frame(spark, edges)).collect()}
+    assert found == {patent: patent // 10 * 10 if patent < 99 else min(patent, 200) for edge in edges for patent in edge}
+    divided = spark.createDataFrame(list(found.items()), "patent bigint, community bigint")
+    assert communities.modularity(frame(spark, edges), divided) == pytest.approx(modularity(edges, found))
+    assert communities.communities(frame(spark, [])).count() == 0
+
+
+def test_communities_of_the_given_tables_are_clear_and_hang_together(spark, small_tables):
+    found = {row["patent"]: row["community"] for row in queries.citation_communities(spark, small_tables).collect()}
+    edges = [tuple(row) for row in queries._edges(spark, small_tables).collect()]
+    assert set(found) == {patent for edge in edges for patent in edge}
+    assert modularity(edges, found) >= 0.3
+    _, received = links([edge for edge in edges if found[edge[0]] == found[edge[1]]])
+    near = collections.defaultdict(set)
+    for cited, citers in received.items():
+        for citer in citers:
+            near[cited].add(citer)
+            near[citer].add(cited)
+    left = set(found)
+    while left:
+        start = min(left)
+        group, border = {start}, {start}
+        while border:
+            border = {other for patent in border for other in near[patent]} - group
+            group |= border
+        assert {found[patent] for patent in group} == {start}
+        left -= group

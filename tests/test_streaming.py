@@ -7,7 +7,8 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from fixture_tables import SCHEMA, line_rows
-from tallyframe.streaming import jobs
+from tallyframe.plans.history import CountHistory
+from tallyframe.streaming import bursts, jobs, tables
 from tallyframe.streaming.tables import VersionedTable
 
 DAY1 = dt.datetime(2014, 8, 1, 9, 0, tzinfo=dt.timezone.utc)
@@ -119,3 +120,62 @@ def test_histogram_restart_continues_from_stored_counts(spark, tmp_path):
     land(spark, landing, line_rows("cite/2014-08-01/a.txt", ["1,100", "2,100", "3,20"], DAY1))
     second = jobs.run_citation_histogram(spark, landing, work)
     assert as_dict(second, "citation_count", "patent_count") == {1: 1, 2: 1, 3: 1}
+
+
+def test_summaries_replace_slices_and_skipped_batches_lose_nothing(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(tables, "BATCHES_PER_SUMMARY", 3)
+    table = tables.GrowingTable(spark, str(tmp_path / "t"), spark.createDataFrame([], "k int, n bigint").schema,
+                                lambda rows: rows.groupBy("k").agg(F.sum("n").alias("n")))
+    expected = {}
+    for batch_id in (0, 1, 2, 3, 4, 6, 7, 8, 9):  # 5 would have been a summary
+        rows = [(batch_id % 2, 1), (batch_id, 10)]
+        table.add(batch_id, spark.createDataFrame(rows, "k int, n bigint"))
+        table.add(batch_id, spark.createDataFrame(rows, "k int, n bigint"))
+        for k, n in rows:
+            expected[k] = expected.get(k, 0) + n
+        assert as_dict(table.read(), "k", "n") == expected
+    assert table.read().inputFiles() and all("v000000000000" not in name for name in table.read().inputFiles())
+    assert as_dict(table.read(before=1), "k", "n") == {0: 11}
+
+
+def test_bursts_end_after_a_pause_and_survive_restarts(spark, tmp_path):
+    landing, work = str(tmp_path / "landing"), str(tmp_path / "work")
+    hours = [DAY1 + dt.timedelta(hours=h) for h in range(80)]
+
+    def after(*landings):
+        rows = [("t", name, line, at) for name, at, lines in landings for line in lines]
+        spark.createDataFrame(rows, bursts.LINE_KEY_SCHEMA).coalesce(1).write.mode("append").parquet(landing)
+        found = bursts.run_delivery_bursts(spark, landing, work).collect()
+        return sorted((r["folder"], hours.index(r["first_landing"].replace(tzinfo=dt.timezone.utc)),
+                       hours.index(r["last_landing"].replace(tzinfo=dt.timezone.utc)), r["files"], r["lines"]) for r in found)
+
+    assert after(("a/x", hours[0], [1, 2]), ("a/x", hours[0], [1, 2]), ("a/y", hours[11], [1]), ("z", None, [1])) == [("a", 0, 11, 2, 3)]
+    # The first burst goes on in a later run; 12 hours of silence end it.
+    assert after(("a/x", hours[22], [3]), ("a/b/x", hours[22], [1]), ("top", hours[23], [1])) == [
+        ("", 23, 23, 1, 1), ("a", 0, 22, 2, 4), ("a/b", 22, 22, 1, 1)]
+    assert after(("a/z", hours[34], [1]), ("a/z", hours[34], [1])) == [
+        ("", 23, 23, 1, 1), ("a", 0, 22, 2, 4), ("a", 34, 34, 1, 1), ("a/b", 22, 22, 1, 1)]
+    open_ones = tables.VersionedTable(spark, f"{work}/open", bursts.LANDING_SCHEMA).latest()
+    assert {(r["folder"], r["file_name"]) for r in open_ones.collect()} == {("a", "a/z"), ("", "top")}
+
+
+def test_count_history_grows_by_days(spark, tmp_path):
+    store = str(tmp_path / "history")
+    day = [dt.date(2014, 8, 1), dt.date(2014, 8, 2), dt.date(2014, 8, 9)]
+
+    def after(*rows):
+        CountHistory(spark, store).extend(spark.createDataFrame([row for some in rows for row in some], SCHEMA))
+        return sorted((tuple(row) for row in CountHistory(spark, store).read().collect()), key=str)
+
+    unknown = line_rows("cite/u.txt", ["1,100"], None)
+    first = line_rows("cite/a.txt", ["CITING,CITED", "1,100", "2,100", "3,20", "9"], DAY1)
+    start = [(100, 1, None, day[0]), (100, 3, day[0], None), (20, 1, day[0], None)]
+    assert after(unknown, first, first) == start
+    assert after(first, unknown) == start  # a rerun
+    second = line_rows("cite/b.txt", ["4,100", "5,30", "x,y"], DAY2)
+    both = [(100, 1, None, day[0]), (100, 3, day[0], day[1]), (100, 4, day[1], None), (20, 1, day[0], None), (30, 1, day[1], None)]
+    assert after(second, first) == both
+    third = [(100, 1, None, day[0]), (100, 3, day[0], day[1]), (100, 4, day[1], day[2]), (100, 5, day[2], None),
+             (20, 1, day[0], None), (30, 1, day[1], None)]
+    assert after(line_rows("cite/c.txt", ["6,100"], DAY9)) == third
+    assert after([]) == third
