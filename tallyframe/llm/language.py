@@ -28,8 +28,10 @@ WIDTHS = (2, 3, 4)
 FILTERS = 8
 UNKNOWN = "und"
 
-# Labelled texts of each language that a model is trained on, at most, and windows taken from each.
+# Labelled texts of each language that a model is trained on, at most; the longest part taken from one
+# of them, in characters; and the windows taken from that.
 MAX_EXAMPLES = 2_500
+EXCERPT_CHARS = 8_000
 WINDOWS_PER_TEXT = 2
 EPOCHS = 10
 _BATCH = 128
@@ -196,7 +198,11 @@ def fit_model(examples: DataFrame) -> Network:
     order = [F.xxhash64("doc_id"), F.col("doc_id")]
     place = F.row_number().over(Window.partitionBy("lang").orderBy(*order))
     chosen = some.distinct().withColumn("place", place).where(F.col("place") <= MAX_EXAMPLES).drop("place")
-    texts = labelled.join(F.broadcast(chosen), ["lang", "doc_id"], "left_semi").groupBy("lang", "doc_id").agg(F.min("text").alias("text"))
+    # A longer text is an example by a part of it; where that begins is up to the id.
+    spare = F.greatest(F.length("text") - EXCERPT_CHARS, F.lit(0)) + 1
+    begin = (F.pmod(F.xxhash64("doc_id"), spare) + 1).cast("int")
+    excerpts = labelled.withColumn("text", F.col("text").substr(begin, F.lit(EXCERPT_CHARS)))
+    texts = excerpts.join(F.broadcast(chosen), ["lang", "doc_id"], "left_semi").groupBy("lang", "doc_id").agg(F.min("text").alias("text"))
     rows = texts.orderBy(*order, "lang").toArrow()
     return train(rows["text"].combine_chunks(), rows["lang"].to_pylist())
 

@@ -14,6 +14,7 @@ inflected forms), that toxic texts use far more often than others.
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -24,8 +25,10 @@ from tallyframe.llm.boosting import BoostedTrees, Calibration, boost, calibrate
 from tallyframe.llm.textarrays import TextSlice, slices
 
 TOXIC_FROM = 0.7
-# Labelled rows that a model is fitted on, at most; chosen by a hash of their id.
-MAX_EXAMPLES = 12_000
+# Labelled texts that a model is fitted on, at most so many of each label and none longer than so many
+# characters; chosen by a hash of their id.
+MAX_EXAMPLES = 6_000
+MAX_EXAMPLE_CHARS = 20_000
 
 # Common insults, by language: English, German, French, Spanish.
 INSULTS = (
@@ -151,9 +154,13 @@ class ToxicityModel:
         return self.calibration(self.trees.score(describe(texts, insults, self.learned, addressed)))
 
 
-def train(texts: pa.Array, toxic: np.ndarray, folds: int = 4) -> ToxicityModel:
+def train(texts: pa.Array, toxic: np.ndarray, folds: int = 4, standing_for: tuple[float, float] = (1.0, 1.0)) -> ToxicityModel:
     """Fit words, trees and calibration.
 
+    ``standing_for`` tells how many texts of the corpus an example of label 0
+    and of label 1 stands for, so that probabilities fit a corpus in which one
+    label is rarer than among the examples.
+
     Each fold is scored by words and trees learned from the other folds, and
     the calibration is fitted on those scores. Without any example of one of
     the two labels, the short list decides.
@@ -177,7 +184,7 @@ def train(texts: pa.Array, toxic: np.ndarray, folds: int = 4) -> ToxicityModel:
         held = np.flatnonzero(fold == k)
         scores[held] = trees.score(describe(texts.take(pa.array(held)), insults, learned, addressed))
     learned, trees = fit(np.arange(len(toxic)))
-    return ToxicityModel(learned, trees, calibrate(scores, toxic.astype(float), np.ones(len(toxic))))
+    return ToxicityModel(learned, trees, calibrate(scores, toxic.astype(float), np.array(standing_for)[toxic]))
 
 
 def toxicity(text: Column | str, model: ToxicityModel) -> Column:
@@ -189,13 +196,22 @@ def toxicity(text: Column | str, model: ToxicityModel) -> Column:
     return F.arrow_udf(run, "double").asNondeterministic()(text)
 
 
-def fit_model(examples: DataFrame) -> ToxicityModel:
-    """Fit on at most ``MAX_EXAMPLES`` rows of ``doc_id``, ``text`` and ``toxic`` (0 or 1)."""
-    rows = (
-        examples.where(F.col("toxic").isNotNull()).select(F.coalesce("text", F.lit("")).alias("text"), "toxic", "doc_id")
-        .orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_EXAMPLES).toArrow()
-    )
-    return train(rows["text"].combine_chunks(), rows["toxic"].to_numpy().astype(np.int64))
+def fit_model(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
+    """Fit on a bounded sample of the labelled documents.
+
+    ``labels`` has ``doc_id`` and ``toxic`` (0 or 1; null for unknown). Each
+    label is drawn by itself, so a rare one keeps all its examples however
+    large the table is. The ids are chosen first, so that few texts move.
+    """
+    known = labels.where(F.col("toxic").isin(0, 1)).select("doc_id", "toxic")
+    number = dict(known.groupBy("toxic").count().collect())
+    chosen = reduce(DataFrame.union, (
+        known.where(F.col("toxic") == label).orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_EXAMPLES) for label in (0, 1)))
+    text = F.coalesce("text", F.lit("")).alias("text")
+    examples = docs.select("doc_id", text).where(F.length("text") <= MAX_EXAMPLE_CHARS).join(F.broadcast(chosen), "doc_id")
+    rows = examples.orderBy(F.xxhash64("doc_id"), "doc_id", "toxic").select("text", "toxic").toArrow()
+    standing_for = tuple(max(1.0, number.get(label, 0) / MAX_EXAMPLES) for label in (0, 1))
+    return train(rows["text"].combine_chunks(), rows["toxic"].to_numpy().astype(np.int64), standing_for=standing_for)
 
 
 def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -205,9 +221,7 @@ def document_toxicity(spark: SparkSession, sf_dir: str) -> DataFrame:
     """
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet").select("doc_id", "text")
     held_out = F.crc32(F.col("doc_id").cast("string")) % 3 == 1
-    labels = spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out & F.col("toxic").isNotNull())
-    chosen = labels.select("doc_id", "toxic").orderBy(F.xxhash64("doc_id"), "doc_id").limit(MAX_EXAMPLES)
-    model = fit_model(docs.join(F.broadcast(chosen), "doc_id"))  # MAX_EXAMPLES rows of two numbers
+    model = fit_model(docs, spark.read.parquet(f"{sf_dir}/labels.parquet").where(~held_out))
     return docs.select("doc_id", held_out.alias("held_out"), toxicity("text", model).alias("score")).withColumn(
         "predicted", (F.col("score") >= TOXIC_FROM).cast("int")
     )

@@ -10,6 +10,7 @@ import re
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tallyframe.llm import (
     digests,
@@ -328,3 +329,24 @@ def test_piece_digests_of_long_texts_in_parts(monkeypatch):
     assert [column.to_pylist() for column in found] == [
         list(map(len, whole)), [hashlib.sha256(" ".join(map(str, ids)).encode()).hexdigest() for ids in whole],
         [hashlib.sha256(model.decode(ids).encode()).hexdigest() for ids in whole]]
+
+
+def test_rare_toxic_texts_are_all_examples(spark, monkeypatch):
+    monkeypatch.setattr(toxicity, "MAX_EXAMPLES", 60)
+    insult = f" you {toxicity.INSULTS[0]}"
+    rows = [(i, f"{prose(i, 30)}{insult * 2 if i % 100 == 3 else ''}") for i in range(3000)] + [(3000, "x" * 30_000), (3001, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    labels = docs.select("doc_id", F.when(F.col("doc_id") % 100 == 3, 1).otherwise(0).alias("toxic"))
+    model = toxicity.fit_model(docs, labels.union(spark.createDataFrame([(5, None)], "doc_id bigint, toxic int")))
+    scores = model.score(pa.array([prose(9000, 30) + insult * 2, prose(9001, 30), None]))
+    assert scores[0] >= 0.7 and (scores[1:] < 0.2).all()
+    alone = toxicity.fit_model(docs.limit(0), labels.limit(0)).score(pa.array([insult, "fine"]))
+    assert alone[0] > alone[1]
+
+
+def test_long_texts_teach_a_language_by_a_part(spark, monkeypatch):
+    monkeypatch.setattr(language, "EXCERPT_CHARS", 300)
+    rows = [(i, prose(i, 500), "xa") for i in range(40)] + [(100 + i, prose(i, 500).replace("a", "ø"), "xb") for i in range(40)]
+    network = language.fit_model(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    best, _ = network.predict(pa.array([prose(900, 50), prose(901, 50).replace("a", "ø")]))
+    assert [network.languages[i] for i in best] == ["xa", "xb"]
