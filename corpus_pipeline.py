@@ -4,6 +4,10 @@ Each stage is a function of the session, the documents that the stage before
 it left, and the folder of the other tables. ``run`` saves every stage's
 result in the shared checkpoint folder and goes on from the saved copy, so a
 lost executor costs at most one stage's work.
+
+Null and empty texts have no words, so the first stage drops them. Rows that
+repeat a document are its copies, of which the second leaves one. A table
+without rows, or one of which nothing is left, gives an empty result.
 """
 
 from __future__ import annotations

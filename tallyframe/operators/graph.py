@@ -49,8 +49,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
     The weighted arcs are written once as a table bucketed by source, and
     each round's values as a table bucketed by node into the same number of
     buckets (about ``NODES_PER_BUCKET`` nodes each, at least the default
-    parallelism and at most ``spark.sql.shuffle.partitions``), both in the
-    shared checkpoint folder. The arcs-values join then
+    parallelism), both in the shared checkpoint folder. The arcs-values join then
     needs no shuffle at all, and a round moves only the partially summed
     contributions per target; the arcs, by far the larger side, never move
     again after the first write. The joins build hash tables of the values
@@ -73,9 +72,7 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
         if n == 0:
             return spark.createDataFrame([], "patent bigint, pagerank double")
         if not buckets:
-            most = int(spark.conf.get("spark.sql.shuffle.partitions"))
-            least = spark.sparkContext.defaultParallelism
-            buckets = max(1, min(most, max(least, -(-n // NODES_PER_BUCKET))))
+            buckets = max(spark.sparkContext.defaultParallelism, -(-n // NODES_PER_BUCKET))
         base = F.lit(1.0 / n)
         arcs = edges.where(F.col("citing") != F.col("cited")).select("citing", "cited").distinct()
         out_degree = arcs.groupBy("citing").agg(F.count(F.lit(1)).alias("_out"))

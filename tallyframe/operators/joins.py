@@ -55,21 +55,33 @@ def mark_join(facts: DataFrame, keys: DataFrame, fact_key: Column, key_col: str,
     return joined.withColumn(matched, F.col("_lookup_key").isNotNull()).drop("_lookup_key")
 
 
-def spread_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
-    """Inner join of ``rows`` with the few rows of ``table`` that each ``key`` has.
+def heavy_keys(rows: DataFrame, key: str) -> DataFrame | None:
+    """Keys with more than ``ROWS_PER_KEY`` rows and the tasks to deal them over; None if there are none.
 
-    A key with more than ``ROWS_PER_KEY`` rows is cut into slots of about that
-    many, and its part of ``table`` is repeated for each slot. There are at
-    most ``rows / ROWS_PER_KEY`` such keys. ``rows`` is read twice, so it
-    should be saved or cheap.
+    There are at most ``rows / ROWS_PER_KEY`` of them.
     """
     heavy = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > ROWS_PER_KEY).select(
         key, F.ceil(F.col("_rows") / ROWS_PER_KEY).alias("_slots"))
-    if heavy.isEmpty():
+    return None if heavy.isEmpty() else broadcast_if_bounded(heavy)
+
+
+def deal_join(rows: DataFrame, table: DataFrame, key: str, heavy: DataFrame | None) -> DataFrame:
+    """Inner join in which the rows of each of the ``heavy`` keys are dealt over several tasks.
+
+    The part of ``table`` that belongs to such a key is repeated for each of them.
+    """
+    if heavy is None:
         return rows.join(table, key)
-    heavy = broadcast_if_bounded(heavy)
     slots = F.coalesce("_slots", F.lit(1).cast("long"))
     dealt = rows.join(heavy, key, "left").withColumn("_slot", F.pmod(F.xxhash64(*rows.columns), slots)).drop("_slots")
     repeated = table.join(heavy, key, "left").withColumn(
         "_slot", F.explode(F.sequence(F.lit(0).cast("long"), slots - 1))).drop("_slots")
     return dealt.join(repeated, [key, "_slot"]).drop("_slot")
+
+
+def spread_join(rows: DataFrame, table: DataFrame, key: str) -> DataFrame:
+    """Inner join of ``rows`` with the few rows of ``table`` that each ``key`` has, safe for keys with very many rows.
+
+    ``rows`` is read twice, so it should be saved or cheap.
+    """
+    return deal_join(rows, table, key, heavy_keys(rows, key))

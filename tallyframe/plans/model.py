@@ -9,6 +9,7 @@ computes its gradients as distributed aggregates over the examples.
 
 Names are split into training and held-out sets by a hash of the name, so a
 name never appears on both sides and the split does not depend on partitioning.
+For the registers the split is by time: the model is judged on new names.
 """
 
 from __future__ import annotations
@@ -28,6 +29,7 @@ from tallyframe.sources.lines import read_line_table
 LABELS = ["boy", "girl"]
 HASH_FEATURES = 1 << 18
 HELD_OUT_PERCENT = 20
+FIRST_NEW_YEAR = 2010
 
 
 def labelled_names(facts: DataFrame) -> DataFrame:
@@ -66,16 +68,16 @@ def train_gender_model(examples: DataFrame) -> PipelineModel:
     return gender_pipeline().fit(with_grams(examples))
 
 
-def name_gender_model(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Predicted sex for every distinct name, from a model fitted on the training names.
+def score_names(examples: DataFrame) -> DataFrame:
+    """Fit on the examples that aren't ``held_out``, and predict the sex of all of them.
 
     Columns: ``name``, ``recorded_sex``, ``predicted_sex``, ``p_girl`` and
     ``held_out`` (true for names the model never saw). Accuracy on the
     held-out names measures how well spelling predicts sex.
     """
+    spark = examples.sparkSession
     checkpoint_root(spark)
-    facts = parsing.name_facts(read_line_table(spark, tables_dir, "name_fact_lines", "file_name", "line_no", "line"))
-    examples = labelled_names(facts).withColumn("held_out", split_flag()).checkpoint()
+    examples = examples.checkpoint()
     fitted = train_gender_model(examples.where(~F.col("held_out")))
     # The fitted pipeline is kept in the shared checkpoint folder and scored
     # from there: a reloaded model carries no training summary, which would
@@ -90,3 +92,24 @@ def name_gender_model(spark: SparkSession, tables_dir: str) -> DataFrame:
         probability.alias("p_girl"),
         "held_out",
     )
+
+
+def _facts(spark: SparkSession, tables_dir: str, table: str) -> DataFrame:
+    return parsing.name_facts(read_line_table(spark, tables_dir, table, "file_name", "line_no", "line"))
+
+
+def name_gender_model(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Predicted sex for every distinct name of the fact files; a fixed share of the names is held out."""
+    return score_names(labelled_names(_facts(spark, tables_dir, "name_fact_lines")).withColumn("held_out", split_flag()))
+
+
+def new_name_gender_model(spark: SparkSession, tables_dir: str, first_new_year: int = FIRST_NEW_YEAR) -> DataFrame:
+    """Predicted sex for every name of the registers, learned from those given before ``first_new_year``.
+
+    The names held out are the ones that nobody bore before, so their accuracy
+    is what can be expected of names that are yet to come.
+    """
+    facts = _facts(spark, tables_dir, "register_name_lines")
+    first_given = facts.groupBy(upper_key("name").alias("name")).agg(F.min("year").alias("first_year"))
+    examples = labelled_names(facts).join(first_given, "name")
+    return score_names(examples.withColumn("held_out", F.col("first_year") >= first_new_year).drop("first_year"))

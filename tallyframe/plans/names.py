@@ -12,7 +12,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyframe.functions import exact_double_sum, exact_double_sum_if, java_double_text, upper_key
+from tallyframe.functions import (
+    exact_double_sum,
+    exact_double_sum_if,
+    exact_sum_parts,
+    finish_exact_sum,
+    java_double_text,
+    merge_exact_sum_parts,
+    upper_key,
+)
 from tallyframe.operators import parsing
 from tallyframe.operators.joins import broadcast_if_bounded, mark_join
 from tallyframe.operators.ordering import number_in_order
@@ -75,28 +83,23 @@ def name_list_share_by_year(spark: SparkSession, tables_dir: str, list_name: str
 def name_list_share_by_list(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The name-list share of every list at once, per list, year and sex.
 
-    Totals are computed once per (year, sex); matches come from one join of
-    the facts with the entries of all lists (a fact can be on several lists).
-    Every list gets a row for every (year, sex), with zeros where nothing
-    matched; the list names are the handful of list files the job reads.
+    Shares are first added up per year, sex and name, which is all that both
+    the totals and the matches need; a name can be on several lists. Every
+    list gets a row for every (year, sex), with zeros where nothing matched.
     """
-    facts = parsing.with_name_fact(_fact_lines(spark, tables_dir)).withColumn("uname", upper_key("name"))
+    facts = parsing.with_name_fact(_fact_lines(spark, tables_dir)).withColumn("entry", upper_key("name"))
     valid = F.col("reason").isNull()
+    per_name = facts.groupBy("year", "gender", "entry").agg(
+        exact_sum_parts(F.when(valid, F.col("percent"))), F.count_if(valid).alias("rows")).where(F.col("rows") > 0)
     entries = list_entries(_list_lines(spark, tables_dir)).withColumnRenamed("file_name", "list_name")
-    totals = facts.groupBy("year", "gender").agg(
-        exact_double_sum(F.when(valid, F.col("percent"))).alias("total_percent"),
-        F.count_if(valid).alias("_valid_rows"),
-    ).where(F.col("_valid_rows") > 0).drop("_valid_rows")
-    hits = facts.join(broadcast_if_bounded(entries), F.col("uname") == F.col("entry"))
-    matched = hits.groupBy("list_name", "year", "gender").agg(
-        exact_double_sum(F.when(valid, F.col("percent"))).alias("matched_percent"),
-        F.count_if(valid).alias("matched_count"),
-    ).where(F.col("matched_count") > 0)
-    list_names = sorted(r["list_name"] for r in entries.select("list_name").distinct().collect())
-    grid = totals.withColumn("list_name", F.explode(F.array(*[F.lit(n) for n in list_names])))
-    return grid.join(matched, ["list_name", "year", "gender"], "left").select(
+    matched = per_name.join(broadcast_if_bounded(entries), "entry").groupBy("list_name", "year", "gender").agg(
+        merge_exact_sum_parts("parts"), F.sum("rows").alias("matched_count"))
+    lists = entries.agg(F.collect_set("list_name")).scalar()  # one name per list file
+    totals = per_name.groupBy("year", "gender").agg(merge_exact_sum_parts("parts")).select(
+        "year", "gender", finish_exact_sum("parts").alias("total_percent"), F.explode(lists).alias("list_name"))
+    return totals.join(matched, ["list_name", "year", "gender"], "left").select(
         "list_name", "year", "gender",
-        F.coalesce("matched_percent", F.lit(0.0)).alias("matched_percent"),
+        F.coalesce(finish_exact_sum("parts"), F.lit(0.0)).alias("matched_percent"),
         F.coalesce("matched_count", F.lit(0)).cast("bigint").alias("matched_count"),
         "total_percent",
     )

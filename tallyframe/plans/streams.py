@@ -29,10 +29,10 @@ LANDING_WAVES = 6
 DELIVERED_TABLES = ["cite_lines", "count_lines", "name_fact_lines", "register_name_lines", "text_lines"]
 
 
-def landing_waves(rows: DataFrame) -> list[Column]:
-    """Conditions that cut ``rows`` into a few waves of consecutive landing days, unknown times first."""
+def landing_waves(rows: DataFrame, most: int = LANDING_WAVES) -> list[Column]:
+    """Conditions that cut ``rows`` into at most ``most`` waves of consecutive landing days, unknown times first."""
     days = landing_days(rows)
-    per_wave = max(1, -(-len(days) // LANDING_WAVES))
+    per_wave = max(1, -(-len(days) // most))
     waves = [landed_between(days[i], days[min(i + per_wave, len(days)) - 1]) for i in range(0, len(days), per_wave)]
     unknown = F.col("received_at").isNull()
     return [waves[0] | unknown, *waves[1:]] if waves else [unknown]
@@ -113,7 +113,7 @@ def delivery_bursts(spark: SparkSession, tables_dir: str) -> DataFrame:
     keys = reduce(DataFrame.unionByName, (
         read_table(spark, tables_dir, table).select(F.lit(table).alias("table_name"), "file_name", "line_no", "received_at")
         for table in DELIVERED_TABLES))
-    for wave in landing_waves(keys):
+    for wave in landing_waves(keys, 3):
         keys.where(wave).write.mode("append").parquet(f"{work}/landing")
         bursts = run_delivery_bursts(spark, f"{work}/landing", work)
     return bursts

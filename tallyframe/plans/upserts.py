@@ -20,6 +20,9 @@ from tallyframe.sources.lines import read_line_table
 from tallyframe.streaming.jobs import CITED_COUNT_SCHEMA
 from tallyframe.streaming.tables import CommitLog
 
+# Line numbers of one file that one task looks at.
+BLOCK_LINES = 1_000_000
+
 _RANGES = "file_name string, first_no bigint, last_no bigint"
 
 
@@ -37,12 +40,22 @@ def landed_between(first: dt.date, last: dt.date) -> Column:
 
 
 def line_ranges(lines: DataFrame) -> DataFrame:
-    """Distinct lines as unbroken ranges of line numbers per file."""
-    place = F.row_number().over(Window.partitionBy("file_name").orderBy("line_no"))
-    return (
-        lines.select("file_name", "line_no").distinct().withColumn("_run", F.col("line_no") - place)
-        .groupBy("file_name", "_run").agg(F.min("line_no").alias("first_no"), F.max("line_no").alias("last_no")).drop("_run")
+    """Distinct lines as unbroken ranges of line numbers per file.
+
+    Ranges are found within blocks of ``BLOCK_LINES`` line numbers first, so a
+    very large file is the work of many tasks; then the few ranges of a file
+    that touch each other are joined.
+    """
+    block = F.floor(F.col("line_no") / BLOCK_LINES).alias("_block")
+    place = F.row_number().over(Window.partitionBy("file_name", "_block").orderBy("line_no"))
+    ranges = (
+        lines.select("file_name", "line_no", block).distinct().withColumn("_run", F.col("line_no") - place)
+        .groupBy("file_name", "_block", "_run").agg(F.min("line_no").alias("first_no"), F.max("line_no").alias("last_no"))
     )
+    in_file = Window.partitionBy("file_name").orderBy("first_no")
+    follows = F.coalesce(F.lag("last_no").over(in_file) + 1 == F.col("first_no"), F.lit(False))
+    return ranges.withColumn("_begins", (~follows).cast("int")).withColumn("_run", F.sum("_begins").over(in_file)).groupBy(
+        "file_name", "_run").agg(F.min("first_no").alias("first_no"), F.max("last_no").alias("last_no")).drop("_run")
 
 
 def merged_ranges(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -86,12 +99,13 @@ def citation_count_upsert(spark: SparkSession, tables_dir: str, store_dir: str |
     """Run the daily merge for every landing day in order; return the stored counts.
 
     Each run reads the rows of its day only. Rows with an unknown landing
-    time are merged first. Calling it again on the same store adds what has
+    time go to the first run. Calling it again on the same store adds what has
     landed since, whatever its day.
     """
     store_dir = store_dir or scratch_dir(spark, "citation-count-upsert")
     lines = read_line_table(spark, tables_dir, "cite_lines", "file_name", "line_no", "line", "received_at")
-    merge_citations(spark, lines.where(F.col("received_at").isNull()), store_dir)
-    for day in landing_days(lines):
-        merge_citations(spark, lines.where(landed_between(day, day)), store_dir)
+    unknown = F.col("received_at").isNull()
+    first, *others = [landed_between(day, day) for day in landing_days(lines)] or [unknown]
+    for run in (first | unknown, *others):
+        merge_citations(spark, lines.where(run), store_dir)
     return stored_citation_counts(spark, store_dir)

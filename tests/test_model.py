@@ -33,3 +33,9 @@ def test_labels_follow_the_larger_share(spark):
     )
     got = {r["name"]: r["recorded_sex"] for r in model.labelled_names(facts).collect()}
     assert got == {"ANN": "girl", "BO": "boy"}
+
+
+def test_spelling_predicts_the_sex_of_new_names(spark, data_root):
+    scored = model.new_name_gender_model(spark, f"{data_root}/sf0.01").where("held_out")
+    right = scored.agg(F.avg((F.col("predicted_sex") == F.col("recorded_sex")).cast("double")), F.count("name")).first()
+    assert right[0] > 0.75 and right[1] > 20

@@ -7,6 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from fixture_tables import SCHEMA, line_rows
+from tallyframe.plans import upserts
 from tallyframe.plans.history import CountHistory
 from tallyframe.streaming import bursts, jobs, tables
 from tallyframe.streaming.tables import VersionedTable
@@ -179,3 +180,11 @@ def test_count_history_grows_by_days(spark, tmp_path):
              (20, 1, day[0], None), (30, 1, day[1], None)]
     assert after(line_rows("cite/c.txt", ["6,100"], DAY9)) == third
     assert after([]) == third
+
+
+def test_line_ranges_go_on_across_blocks(spark, monkeypatch):
+    monkeypatch.setattr(upserts, "BLOCK_LINES", 10)
+    numbers = [*range(1, 36), *range(37, 40), 40, 40, 52]
+    lines = spark.createDataFrame([("a", n) for n in numbers] + [("b", 5)], "file_name string, line_no bigint")
+    assert sorted(map(tuple, upserts.line_ranges(lines).select("file_name", "first_no", "last_no").collect())) == [
+        ("a", 1, 35), ("a", 37, 40), ("a", 52, 52), ("b", 5, 5)]
