@@ -17,14 +17,15 @@ BATCH_QUERIES = [
                      "citation_degrees", "self_citations", "duplicate_citations", "distinct_citing_count",
                      "two_hop_citation_count", "file_ingest_log", "approx_distinct_cited", "approx_top_cited",
                      "approx_citation_quantiles", "citation_count_by_export_day"]),
-        (counts, ["count_of_counts", "parse_count_lines", "count_lines_rejected_rows", "count_lines_audit"]),
+        (counts, ["count_of_counts", "parse_count_lines", "count_lines_rejected_rows", "count_lines_audit", "citation_count_changes"]),
         (names, ["name_list_share", "name_list_share_by_year", "name_list_share_by_list", "load_name_list",
                  "lookup_mark_join", "parse_name_facts", "name_fact_rejected_rows", "name_fact_audit",
-                 "unmatched_list_names", "top_name_per_year"]),
+                 "unmatched_list_names", "top_name_per_year", "name_share_trend", "name_popularity_history",
+                 "name_spelling_variants"]),
         (text, ["word_count", "word_count_with_counters", "word_length_counters", "tokenize",
                 "token_length_histogram", "word_length_buckets", "word_frequency_histogram", "top_words",
                 "word_count_by_file", "word_document_frequency", "text_record_audit", "approx_top_words",
-                "approx_distinct_words"]),
+                "approx_distinct_words", "file_keywords", "word_collocations"]),
     ]
     for name in names_
 ]
@@ -94,3 +95,12 @@ def test_two_hop_reads_the_input_once(spark, tables):
     plan = executed_plan(citations.two_hop_citation_count(spark, tables))
     assert plan.count("FileScan parquet") == 1
     assert "ReusedExchange" in plan
+
+
+def test_keywords_are_cut_to_the_best_before_they_meet(spark, tables):
+    assert "WindowGroupLimit" in executed_plan(text.file_keywords(spark, tables))
+
+
+def test_name_variants_meet_by_equal_texts(spark, tables):
+    plan = executed_plan(names.name_spelling_variants(spark, tables))
+    assert "HashJoin" in plan or "SortMergeJoin" in plan
