@@ -5,9 +5,9 @@ files land (``file_name``, ``line_no``, ``line``, ``received_at``):
 
 * the file source records in the checkpoint which files each micro-batch
   read, so a restart after a stop neither skips nor rereads a file;
-* ``dropDuplicates(file_name, line_no)`` keeps the line keys already seen in
-  Spark's state store (partitioned by key, checkpointed with the query), so
-  a file loaded twice, or a retried partial load, counts once;
+* the lines that earlier micro-batches brought are kept as marks, one bit per
+  line (see ``operators.copies``), so a file loaded twice, or a retried partial
+  load, counts once;
 * results are added per micro-batch (``foreachBatch``) to tables written once
   per batch id (see ``tables``), or appended by Spark's exactly-once file sink,
   so a replayed micro-batch changes nothing.
@@ -39,7 +39,7 @@ from pyspark.sql.types import (
 
 from tallyframe.functions import exact_sum_parts, finish_exact_sum, merge_exact_sum_parts, upper_key
 from tallyframe.functions.text import path_segment
-from tallyframe.operators import parsing, tokens
+from tallyframe.operators import copies, parsing, tokens
 from tallyframe.operators.joins import broadcast_if_bounded
 from tallyframe.streaming.tables import AppendLog, GrowingTable
 
@@ -54,13 +54,12 @@ _KEY = ["file_name", "line_no"]
 
 
 def landing_stream(spark: SparkSession, landing_dir: str, files_per_batch: int = 1) -> DataFrame:
-    """Stream of the line files landing in ``landing_dir``, oldest first, de-duplicated by line key."""
-    stream = (
+    """Stream of the line files landing in ``landing_dir``, oldest first, copies included."""
+    return (
         spark.readStream.schema(LINE_SCHEMA)
         .option("maxFilesPerTrigger", files_per_batch)
         .parquet(landing_dir)
     )
-    return stream.dropDuplicates(_KEY)
 
 
 def run_batches(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None]) -> None:
@@ -75,6 +74,24 @@ def run_batches(stream: DataFrame, checkpoint: str, handler: Callable[[DataFrame
         raise query.exception()
 
 
+def run_new_lines(spark: SparkSession, landing_dir: str, work_dir: str, files_per_batch: int,
+                  handler: Callable[[DataFrame, int], None]) -> None:
+    """Give ``handler`` the lines of each micro-batch that no earlier one brought, each once.
+
+    The marks of a batch are stored before it is handled. A batch that is
+    replayed only looks at those of earlier batches, so it gets the same lines.
+    """
+    seen = GrowingTable(spark, f"{work_dir}/seen", spark.createDataFrame([], copies.MARKS_SCHEMA).schema, copies.add_marks)
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        marks = copies.line_marks(batch).persist()
+        seen.add(batch_id, marks.drop("rows"))
+        handler(copies.drop_copies(batch, marks, seen.read(before=batch_id)), batch_id)
+        marks.unpersist()
+
+    run_batches(landing_stream(spark, landing_dir, files_per_batch), f"{work_dir}/checkpoint", handle)
+
+
 def _append(stream: DataFrame, checkpoint: str, output: str) -> None:
     query = (
         stream.writeStream.format("parquet").option("checkpointLocation", checkpoint)
@@ -114,7 +131,7 @@ def run_citation_count(spark: SparkSession, landing_dir: str, work_dir: str,
         valid = parsing.cited_values(batch, fail_on_short=True)
         table.add(batch_id, valid.groupBy("cited").agg(F.count(F.lit(1)).alias("citation_count")))
 
-    run_batches(landing_stream(spark, landing_dir, files_per_batch), f"{work_dir}/checkpoint", handle)
+    run_new_lines(spark, landing_dir, work_dir, files_per_batch, handle)
     return table.read()
 
 
@@ -141,7 +158,7 @@ def run_citation_histogram(spark: SparkSession, landing_dir: str, work_dir: str,
         counts.add(batch_id, increments.withColumnRenamed("k", "citation_count"))
         increments.unpersist()
 
-    run_batches(landing_stream(spark, landing_dir, files_per_batch), f"{work_dir}/checkpoint", handle)
+    run_new_lines(spark, landing_dir, work_dir, files_per_batch, handle)
     return histogram.read().where(F.col("patent_count") != 0)
 
 
@@ -162,14 +179,14 @@ def run_daily_citation_counts(spark: SparkSession, landing_dir: str, work_dir: s
             F.count(F.lit(1)).alias("citation_count")
         ))
 
-    run_batches(landing_stream(spark, landing_dir, files_per_batch), f"{work_dir}/checkpoint", handle)
+    run_new_lines(spark, landing_dir, work_dir, files_per_batch, handle)
     return table.read().select(F.col("export_day").cast("date").alias("export_day"), "cited", "citation_count")
 
 
 def run_citation_quarantine(spark: SparkSession, landing_dir: str, work_dir: str,
                             files_per_batch: int = 1) -> DataFrame:
     """Citation lines that cannot be counted, appended to a quarantine table as files land."""
-    stream = landing_stream(spark, landing_dir, files_per_batch)
+    stream = landing_stream(spark, landing_dir, files_per_batch).dropDuplicates(_KEY)
     parsed = stream.withColumn("cited", parsing.second_int_field(stream, parsing.CITE_SEP))
     rejected = parsing.rejected_lines(parsed, "cited", ["file_name", "line_no", "line", "received_at"])
     output = f"{work_dir}/quarantine"
@@ -190,7 +207,7 @@ def run_word_count(spark: SparkSession, landing_dir: str, work_dir: str,
     def handle(batch: DataFrame, batch_id: int) -> None:
         table.add(batch_id, tokens.word_counts(tokens.words(batch)))
 
-    run_batches(landing_stream(spark, landing_dir, files_per_batch), f"{work_dir}/checkpoint", handle)
+    run_new_lines(spark, landing_dir, work_dir, files_per_batch, handle)
     return table.read()
 
 
@@ -236,7 +253,7 @@ def run_name_list_share(spark: SparkSession, landing_dir: str, entries: DataFram
             exact_sum_parts("percent", "total_parts"),
         ))
 
-    run_batches(landing_stream(spark, landing_dir, files_per_batch), f"{work_dir}/checkpoint", handle)
+    run_new_lines(spark, landing_dir, work_dir, files_per_batch, handle)
     return table.read().select(
         "year", "gender",
         F.coalesce(finish_exact_sum("matched_parts"), F.lit(0.0)).alias("matched_percent"),
@@ -248,7 +265,7 @@ def run_name_list_share(spark: SparkSession, landing_dir: str, entries: DataFram
 def run_name_fact_quarantine(spark: SparkSession, landing_dir: str, work_dir: str,
                              files_per_batch: int = 1) -> DataFrame:
     """Malformed name fact lines, with the reason, appended as files land."""
-    parsed = parsing.with_name_fact(landing_stream(spark, landing_dir, files_per_batch))
+    parsed = parsing.with_name_fact(landing_stream(spark, landing_dir, files_per_batch).dropDuplicates(_KEY))
     rejected = parsed.where(F.col("reason").isNotNull()).select(
         "file_name", "line_no", "line", "received_at", "reason"
     )
@@ -310,7 +327,7 @@ def run_name_fact_upsert(spark: SparkSession, landing_dir: str, work_dir: str,
         facts_table.add(batch_id, latest_fact_per_key(facts))
         parsed.unpersist()
 
-    run_batches(landing_stream(spark, landing_dir, files_per_batch), f"{work_dir}/checkpoint", handle)
+    run_new_lines(spark, landing_dir, work_dir, files_per_batch, handle)
     return facts_table.read(), rejected_log.read()
 
 
@@ -324,5 +341,6 @@ __all__ = [
     "run_name_fact_quarantine",
     "run_name_fact_upsert",
     "run_name_list_share",
+    "run_new_lines",
     "run_word_count",
 ]
