@@ -38,3 +38,10 @@ def test_histogram_keeps_a_bit_per_line(spark, tmp_path):
     seen = spark.read.parquet(*(str(p) for p in (tmp_path / "work/seen").glob("v*")))
     assert seen.select("file_name", "block").distinct().count() == 4
     assert seen.agg(F.max(F.bit_count("marks"))).first()[0] == 64
+
+
+def test_daily_counts_keep_no_state_per_line(spark, tmp_path):
+    landing, work = _land(spark, tmp_path)
+    assert [(str(r[0]), *r[1:]) for r in jobs.run_daily_citation_counts(spark, landing, work).collect()] == [
+        ("2014-08-01", 100, 200)]
+    assert not (tmp_path / "work/checkpoint/state").exists()
