@@ -7,7 +7,8 @@ files land (``file_name``, ``line_no``, ``line``, ``received_at``):
   read, so a restart after a stop neither skips nor rereads a file;
 * the lines that earlier micro-batches brought are kept as marks, one bit per
   line (see ``operators.copies``), so a file loaded twice, or a retried partial
-  load, counts once;
+  load, counts once. The quarantines have no such table: rejected lines are
+  few, and Spark's state store remembers them;
 * results are added per micro-batch (``foreachBatch``) to tables written once
   per batch id (see ``tables``), or appended by Spark's exactly-once file sink,
   so a replayed micro-batch changes nothing.
@@ -186,9 +187,9 @@ def run_daily_citation_counts(spark: SparkSession, landing_dir: str, work_dir: s
 def run_citation_quarantine(spark: SparkSession, landing_dir: str, work_dir: str,
                             files_per_batch: int = 1) -> DataFrame:
     """Citation lines that cannot be counted, appended to a quarantine table as files land."""
-    stream = landing_stream(spark, landing_dir, files_per_batch).dropDuplicates(_KEY)
+    stream = landing_stream(spark, landing_dir, files_per_batch)
     parsed = stream.withColumn("cited", parsing.second_int_field(stream, parsing.CITE_SEP))
-    rejected = parsing.rejected_lines(parsed, "cited", ["file_name", "line_no", "line", "received_at"])
+    rejected = parsing.rejected_lines(parsed, "cited", ["file_name", "line_no", "line", "received_at"]).dropDuplicates(_KEY)
     output = f"{work_dir}/quarantine"
     _append(rejected, f"{work_dir}/checkpoint", output)
     return spark.read.parquet(output).select("file_name", "line_no", "line", "received_at", "reason")
@@ -265,10 +266,10 @@ def run_name_list_share(spark: SparkSession, landing_dir: str, entries: DataFram
 def run_name_fact_quarantine(spark: SparkSession, landing_dir: str, work_dir: str,
                              files_per_batch: int = 1) -> DataFrame:
     """Malformed name fact lines, with the reason, appended as files land."""
-    parsed = parsing.with_name_fact(landing_stream(spark, landing_dir, files_per_batch).dropDuplicates(_KEY))
+    parsed = parsing.with_name_fact(landing_stream(spark, landing_dir, files_per_batch))
     rejected = parsed.where(F.col("reason").isNotNull()).select(
         "file_name", "line_no", "line", "received_at", "reason"
-    )
+    ).dropDuplicates(_KEY)
     output = f"{work_dir}/quarantine"
     _append(rejected, f"{work_dir}/checkpoint", output)
     return spark.read.parquet(output).select("file_name", "line_no", "line", "received_at", "reason")

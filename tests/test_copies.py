@@ -45,3 +45,9 @@ def test_daily_counts_keep_no_state_per_line(spark, tmp_path):
     assert [(str(r[0]), *r[1:]) for r in jobs.run_daily_citation_counts(spark, landing, work).collect()] == [
         ("2014-08-01", 100, 200)]
     assert not (tmp_path / "work/checkpoint/state").exists()
+
+
+def test_quarantine_remembers_rejected_lines_only(spark, tmp_path):
+    landing, work = _land(spark, tmp_path)
+    assert sorted(r["line_no"] for r in jobs.run_citation_quarantine(spark, landing, work).collect()) == [1, 202]
+    assert spark.read.format("statestore").load(f"{work}/checkpoint").count() == 2
