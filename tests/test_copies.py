@@ -51,3 +51,9 @@ def test_quarantine_remembers_rejected_lines_only(spark, tmp_path):
     landing, work = _land(spark, tmp_path)
     assert sorted(r["line_no"] for r in jobs.run_citation_quarantine(spark, landing, work).collect()) == [1, 202]
     assert spark.read.format("statestore").load(f"{work}/checkpoint").count() == 2
+
+
+def test_counts_keep_no_state_per_line(spark, tmp_path):
+    landing, work = _land(spark, tmp_path)
+    assert [tuple(r) for r in jobs.run_citation_count(spark, landing, work).collect()] == [(100, 200)]
+    assert not (tmp_path / "work/checkpoint/state").exists()
