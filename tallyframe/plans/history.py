@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators import parsing
+from tallyframe.operators.copies import drop_copies
 from tallyframe.plans.citations import CITE_TABLE, CITE_TYPED_CTE
 from tallyframe.plans.upserts import landed_between, landing_days
 from tallyframe.session import scratch_dir
@@ -52,8 +53,8 @@ class CountHistory:
         day = F.floor(F.unix_seconds("received_at") / 86400).cast("int")
         last = self.last_day()
         fresh = day > last if last >= 0 else F.lit(True)
-        cited = lines.where(fresh).select(
-            "file_name", "line_no", day.alias("day"), parsing.second_int_field(lines, parsing.CITE_SEP).alias("cited")).distinct()
+        cited = drop_copies(lines.where(fresh).select(
+            "file_name", "line_no", day.alias("day"), parsing.second_int_field(lines, parsing.CITE_SEP).alias("cited")))
         daily = cited.where(F.col("cited").isNotNull()).groupBy("cited", "day").agg(F.count(F.lit(1)).alias("n")).persist()
         run = lines.where(fresh).agg(F.max(day)).first()[0]
         if run is None and last < 0:

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 
 from fixture_tables import SCHEMA, line_rows
 from tallyframe.operators.copies import add_marks, drop_copies, line_marks
+from tallyframe.plans import history
 from tallyframe.streaming import jobs
 
 
@@ -57,3 +58,13 @@ def test_counts_keep_no_state_per_line(spark, tmp_path):
     landing, work = _land(spark, tmp_path)
     assert [tuple(r) for r in jobs.run_citation_count(spark, landing, work).collect()] == [(100, 200)]
     assert not (tmp_path / "work/checkpoint/state").exists()
+
+
+def test_history_compares_lines_only_where_there_are_copies(spark, tmp_path, monkeypatch):
+    plans = []
+    monkeypatch.setattr(history, "drop_copies", lambda lines: plans.append(lines.columns) or drop_copies(lines))
+    rows = line_rows("cite/a.txt", ["1,100", "2,100", "3,x"], None)
+    kept = history.CountHistory(spark, str(tmp_path / "history"))
+    kept.extend(spark.createDataFrame(rows + rows[:1], SCHEMA))
+    assert [tuple(r) for r in kept.read().collect()] == [(100, 2, None, None)]
+    assert plans == [["file_name", "line_no", "day", "cited"]]
