@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions import decimal_text, parse_int32
 from tallyframe.operators import aggregates, parsing
+from tallyframe.operators.copies import drop_copies
 from tallyframe.operators.ordering import number_in_order
 from tallyframe.sources.lines import read_line_table, read_text_lines
 from tallyframe.sources.sinks import tab_line, write_sorted_tsv, write_table
@@ -76,8 +77,8 @@ def citation_count_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
         "file_name", "line_no", parsing.second_int_field(current, parsing.CITE_SEP).alias("patent"),
         F.lit(0).cast("bigint").alias("saved"), F.lit(1).cast("bigint").alias("current"))
     saved = parsing.with_count(saved).where(F.col("count").isNotNull()).select(
-        "file_name", "line_no", parse_int32("key"), "count", F.lit(0).cast("bigint"))
-    return current.distinct().union(saved.distinct()).groupBy("patent").agg(
+        "file_name", "line_no", parse_int32("key").alias("patent"), "count", F.lit(0).cast("bigint").alias("current"))
+    return drop_copies(current).union(drop_copies(saved)).groupBy("patent").agg(
         F.sum("saved").alias("saved_count"), F.sum("current").alias("current_count"),
     ).where(F.col("patent").isNotNull()).withColumn("difference", F.col("current_count") - F.col("saved_count"))
 

@@ -4,9 +4,9 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from fixture_tables import SCHEMA, line_rows
+from fixture_tables import SCHEMA, line_rows, write_table
 from tallyframe.operators.copies import add_marks, drop_copies, line_marks
-from tallyframe.plans import history
+from tallyframe.plans import counts, history
 from tallyframe.streaming import jobs
 
 
@@ -68,3 +68,12 @@ def test_history_compares_lines_only_where_there_are_copies(spark, tmp_path, mon
     kept.extend(spark.createDataFrame(rows + rows[:1], SCHEMA))
     assert [tuple(r) for r in kept.read().collect()] == [(100, 2, None, None)]
     assert plans == [["file_name", "line_no", "day", "cited"]]
+
+
+def test_count_changes_compare_lines_only_where_there_are_copies(spark, tmp_path):
+    rows = line_rows("cite/a.txt", ["1,100", "2,100", "3,x"], None)
+    write_table(spark, str(tmp_path), "cite_lines", rows + rows[:1])
+    write_table(spark, str(tmp_path), "count_lines", line_rows("counts/a.txt", ["100\t5", "20\t1"], None) * 2)
+    changes = counts.citation_count_changes(spark, str(tmp_path))
+    assert sorted(tuple(r) for r in changes.collect()) == [(20, 1, 0, -1), (100, 5, 2, -3)]
+    assert changes._jdf.queryExecution().optimizedPlan().toString().count("LeftAnti") == 2
