@@ -20,6 +20,9 @@ from pyspark.sql import functions as F
 # cited patent's list, so the list of a hot patent is sorted in many tasks.
 _CITED_BY_BLOCK_BITS = 12
 
+# Citation pairs that one task tells apart.
+PAIRS_PER_TASK = 2_000_000
+
 
 def edge_ok() -> Column:
     """A parsed row is an edge when both its citing and cited values parsed."""
@@ -85,8 +88,14 @@ def duplicate_citations(parsed: DataFrame) -> DataFrame:
 
 
 def distinct_citing_count(parsed: DataFrame) -> DataFrame:
-    """Per cited patent, the number of distinct citing patents."""
-    pairs = parsed.groupBy("cited", "citing").agg(F.count_if(edge_ok()).alias("_n")).where(F.col("_n") > 0)
+    """Per cited patent, the number of distinct citing patents.
+
+    Hardly any pair repeats, so combining pairs before the shuffle would only
+    fill memory with all pairs of an input split. They are dealt out first, over
+    as many tasks as their number needs.
+    """
+    tasks = max(parsed.sparkSession.sparkContext.defaultParallelism, -(-parsed.count() // PAIRS_PER_TASK))
+    pairs = parsed.repartition(tasks, "cited", "citing").groupBy("cited", "citing").agg(F.count_if(edge_ok()).alias("_n")).where(F.col("_n") > 0)
     return pairs.groupBy("cited").agg(F.count(F.lit(1)).alias("citing_patents"))
 
 

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from fixture_tables import SCHEMA, line_rows, write_table
+from tallyframe.operators import citations
 from tallyframe.operators.copies import add_marks, drop_copies, line_marks
 from tallyframe.plans import counts, history
 from tallyframe.streaming import jobs
@@ -77,3 +78,11 @@ def test_count_changes_compare_lines_only_where_there_are_copies(spark, tmp_path
     changes = counts.citation_count_changes(spark, str(tmp_path))
     assert sorted(tuple(r) for r in changes.collect()) == [(20, 1, 0, -1), (100, 5, 2, -3)]
     assert changes._jdf.queryExecution().optimizedPlan().toString().count("LeftAnti") == 2
+
+
+def test_distinct_citing_patents_take_more_tasks_for_more_pairs(spark, monkeypatch):
+    monkeypatch.setattr(citations, "PAIRS_PER_TASK", 10)
+    pairs = spark.createDataFrame([(n, n % 2) for n in range(300)] + [(0, 0), (None, 1)], "citing bigint, cited bigint")
+    found = citations.distinct_citing_count(pairs)
+    assert sorted(tuple(r) for r in found.collect()) == [(0, 150), (1, 150)]
+    assert ", 31)" in found._jdf.queryExecution().executedPlan().toString()
