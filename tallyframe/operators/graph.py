@@ -9,15 +9,28 @@ the driver, to decide whether to stop.
 
 from __future__ import annotations
 
-import uuid
+from functools import partial
 
-from pyspark.sql import DataFrame, Observation
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
-from tallyframe.session import checkpoint_root
+from tallyframe.session import checkpoint_root, scratch_dir
 
-# PageRank tables get one bucket per this many nodes (see ``pagerank``).
-NODES_PER_BUCKET = 100_000
+# PageRank tables get one bucket per this many edges (see ``pagerank``).
+EDGES_PER_BUCKET = 1_000_000
+
+
+def _schema(numbers: str, arrays: str) -> pa.Schema:
+    return pa.schema([*((name, pa.int32()) for name in numbers.split()), *((name, pa.binary()) for name in arrays.split())])
+
+
+_DEALT = _schema("bucket sender", "ids src slot buckets ends")
+_SETTLED = _schema("bucket", "ids y src slot buckets ends places sizes")
+_SENT = _schema("bucket sender", "sums")
+_VALUES = _schema("bucket", "y").append(pa.field("change", pa.float64()))
 
 
 def _nodes(edges: DataFrame) -> DataFrame:
@@ -28,6 +41,76 @@ def _nodes(edges: DataFrame) -> DataFrame:
     )
 
 
+def _column(rows: pa.Table, name: str, kind: type, row: int = 0) -> np.ndarray:
+    return np.frombuffer(rows.column(name)[row].as_buffer(), kind)
+
+
+def _deal_arcs(key: tuple, edges: pa.Table) -> pa.Table:
+    """The arcs from one bucket's patents, and per bucket they lead to, the patents there that they name."""
+    citing, cited, to = (edges.column(name).to_numpy() for name in ("citing", "cited", "to"))
+    sources, src = np.unique(citing, return_inverse=True)
+    other = citing != cited
+    src, cited, to = src[other], cited[other], to[other]
+    order = np.lexsort((cited, to))
+    src, cited, to = src[order], cited[order], to[order]
+    first = np.append(True, cited[1:] != cited[:-1])[:len(cited)]
+    targets, to = cited[first], to[first]
+    arcs = np.unique((np.cumsum(first) - 1) * len(sources) + src)
+    slot, src = np.divmod(arcs, len(sources))
+    buckets, starts = np.unique(to, return_index=True)
+    own = {"bucket": key[0].as_py(), "sender": -1, "ids": sources.tobytes(), "src": src.astype(np.int32).tobytes(),
+           "slot": slot.astype(np.int32).tobytes(), "buckets": buckets.astype(np.int32).tobytes(),
+           "ends": np.append(starts[1:], len(targets)).astype(np.int64)[:len(buckets)].tobytes()}
+    parts = np.split(targets, starts[1:]) if len(buckets) else []
+    named = [{"bucket": b, "sender": key[0].as_py(), "ids": ids.tobytes()} for b, ids in zip(buckets.tolist(), parts)]
+    return pa.Table.from_pylist([own, *named], _DEALT)
+
+
+def _settle(key: tuple, dealt: pa.Table) -> pa.Table:
+    """One bucket: its patents in order, the places of those that arcs start from, and of those that others name."""
+    dealt = dealt.sort_by("sender")
+    senders = dealt.column("sender").to_numpy()
+    named = [_column(dealt, "ids", np.int64, row) for row in range(len(senders))]
+    ids, places = np.unique(np.concatenate(named), return_inverse=True)
+    places = places.astype(np.int32)
+    row = {"bucket": key[0].as_py(), "ids": ids.tobytes(), "y": np.ones(len(ids)).tobytes()}
+    if senders[0] == -1:
+        row |= {name: dealt.column(name)[0].as_py() for name in ("slot", "buckets", "ends")}
+        row["src"] = places[_column(dealt, "src", np.int32)].tobytes()
+        places, named = places[len(named[0]):], named[1:]
+    return pa.Table.from_pylist([row | {
+        "places": places.tobytes(),
+        "sizes": np.array([len(ids) for ids in named], np.int64).tobytes()}], _SETTLED)
+
+
+def _send(damping: float, key: tuple, arcs: pa.Table, values: pa.Table) -> pa.Table:
+    """What one bucket's patents pass on, summed per patent that they cite, and their own values."""
+    y, bucket = _column(values, "y", np.float64), key[0].as_py()
+    sent = [{"bucket": bucket, "sender": -1, "sums": y.tobytes()}]
+    if arcs.column("src")[0].is_valid:
+        src, slot, ends = _column(arcs, "src", np.int32), _column(arcs, "slot", np.int32), _column(arcs, "ends", np.int64)
+        share = damping * y / np.maximum(np.bincount(src, minlength=len(y)), 1)
+        parts = np.split(np.bincount(slot, share[src]), ends[:-1])
+        sent += [{"bucket": to, "sender": bucket, "sums": part.tobytes()}
+                 for to, part in zip(_column(arcs, "buckets", np.int32).tolist(), parts)]
+    return pa.Table.from_pylist(sent, _SENT)
+
+
+def _receive(key: tuple, routes: pa.Table, sent: pa.Table) -> pa.Table:
+    """The new values of one bucket's patents, and the largest relative change among them."""
+    sent = sent.sort_by("sender")
+    before = _column(sent, "sums", np.float64)
+    y = np.ones(len(before))
+    places = np.split(_column(routes, "places", np.int32), np.cumsum(_column(routes, "sizes", np.int64))[:-1])
+    for row, place in enumerate(places[:sent.num_rows - 1], 1):
+        y[place] += _column(sent, "sums", np.float64, row)
+    return pa.Table.from_pylist([{"bucket": key[0].as_py(), "y": y.tobytes(), "change": float(np.max(np.abs(y - before) / y))}], _VALUES)
+
+
+def _name_values(key: tuple, nodes: pa.Table, values: pa.Table) -> pa.Table:
+    return pa.table({"node": _column(nodes, "ids", np.int64), "y": _column(values, "y", np.float64)})
+
+
 def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
              max_rounds: int = 500, buckets: int | None = None) -> DataFrame:
     """PageRank of every node, with uniform teleport and dangling redistribution.
@@ -39,69 +122,58 @@ def pagerank(edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6,
 
     Because dangling mass is spread uniformly, just like the teleport, the
     ranks are proportional to the solution ``y`` of the plain linear system
-    ``y = 1/N + d * sum over arcs u->v of y(u)/outdeg(u)``. That system is
+    ``y = 1 + d * sum over arcs u->v of y(u)/outdeg(u)``. That system is
     solved by fixed-point rounds, stopping when no value changes by more than
     ``tolerance`` relative in a round; the result is ``y / sum(y)``. Values
     only grow towards the solution and each round's total change is at most
     ``d`` times the previous one, so the default leaves errors far below 1e-4
     relative (the tests compare with a direct solve).
 
-    The weighted arcs are written once as a table bucketed by source, and
-    each round's values as a table bucketed by node into the same number of
-    buckets (about ``NODES_PER_BUCKET`` nodes each, at least the default
-    parallelism), both in the shared checkpoint folder. The arcs-values join then
-    needs no shuffle at all, and a round moves only the partially summed
-    contributions per target; the arcs, by far the larger side, never move
-    again after the first write. The joins build hash tables of the values
-    per bucket rather than sorting the arcs every round.
+    Nodes are dealt over buckets by a hash, about ``EDGES_PER_BUCKET`` edges
+    each. A bucket is one row of arrays: its nodes, its arcs, and the places of
+    the nodes that each other bucket's arcs lead to. As these never change, a
+    round only moves sums, without the names of the nodes they are for: one
+    number per bucket and node that it cites. The tables are bucketed in the shared
+    checkpoint folder, so arcs don't move again.
     """
     spark = edges.sparkSession
-    folder = f"{checkpoint_root(spark)}/pagerank-{uuid.uuid4().hex}"
+    folder = scratch_dir(spark, "pagerank")
     tables: list[str] = []
 
-    def save(df: DataFrame, key: str, name: str) -> DataFrame:
+    def save(df: DataFrame, name: str) -> DataFrame:
         table = f"tallyframe_pagerank_{folder.rsplit('-', 1)[1]}_{name}"
-        df.write.bucketBy(buckets, key).option("path", f"{folder}/{name}").saveAsTable(table)
+        df.write.bucketBy(buckets, "bucket").option("path", f"{folder}/{name}").saveAsTable(table)
         tables.append(table)
-        return spark.table(table).drop("_change")
+        return spark.table(table)
+
+    def bucket(node: str) -> Column:
+        return F.pmod(F.xxhash64(node), F.lit(buckets)).cast("int")
 
+    if not buckets:
+        buckets = max(int(spark.conf.get("spark.sql.shuffle.partitions")), -(-edges.count() // EDGES_PER_BUCKET))
     try:
-        edges = edges.select("citing", "cited").distinct().checkpoint()
-        nodes = _nodes(edges)
-        n = nodes.count()
-        if n == 0:
-            return spark.createDataFrame([], "patent bigint, pagerank double")
-        if not buckets:
-            buckets = max(spark.sparkContext.defaultParallelism, -(-n // NODES_PER_BUCKET))
-        base = F.lit(1.0 / n)
-        arcs = edges.where(F.col("citing") != F.col("cited")).select("citing", "cited").distinct()
-        out_degree = arcs.groupBy("citing").agg(F.count(F.lit(1)).alias("_out"))
-        weighted = save(arcs.join(out_degree, "citing").select(
-            F.col("citing").alias("src"), F.col("cited").alias("dst"),
-            (F.lit(damping) / F.col("_out")).alias("w"),
-        ), "src", "arcs")
-        values = save(nodes.select("node", base.alias("y")), "node", "round_0")
+        dealt = edges.select("citing", "cited", bucket("citing").alias("bucket"), bucket("cited").alias("to"))
+        settled = save(dealt.groupBy("bucket").applyInArrow(_deal_arcs, from_arrow_schema(_DEALT))
+                       .groupBy("bucket").applyInArrow(_settle, from_arrow_schema(_SETTLED)), "nodes")
+        arcs = settled.select("bucket", "src", "slot", "buckets", "ends").groupBy("bucket")
+        routes = settled.select("bucket", "places", "sizes").groupBy("bucket")
+        values = settled.select("bucket", "y")
         for round_no in range(1, max_rounds + 1):
-            inflow = (
-                weighted.join(values.hint("shuffle_hash"), F.col("src") == F.col("node"))
-                .groupBy("dst")
-                .agg(F.sum(F.col("w") * F.col("y")).alias("_in"))
-            )
-            new_y = base + F.coalesce(F.col("_in"), F.lit(0.0))
-            updated = values.join(inflow.hint("shuffle_hash"), F.col("node") == F.col("dst"), "left").select(
-                "node", new_y.alias("y"), (F.abs(new_y - F.col("y")) / new_y).alias("_change"),
-            )
+            sent = arcs.cogroup(values.groupBy("bucket")).applyInArrow(partial(_send, damping), from_arrow_schema(_SENT))
+            received = routes.cogroup(sent.groupBy("bucket")).applyInArrow(_receive, from_arrow_schema(_VALUES))
             watch = Observation(f"pagerank-round-{round_no}")
-            values = save(updated.observe(watch, F.max("_change").alias("worst")), "node", f"round_{round_no}")
+            values = save(received.observe(watch, F.max("change").alias("worst")), f"round_{round_no}").drop("change")
             worst = watch.get["worst"]
             if worst is None or worst <= tolerance:
                 break
         else:
             raise RuntimeError(f"PageRank did not converge in {max_rounds} rounds")
-        final = spark.read.parquet(f"{folder}/round_{round_no}").drop("_change")
     finally:
         for table in tables:
             spark.sql(f"DROP TABLE IF EXISTS {table}")
+    nodes, values = (spark.read.schema(kind).parquet(f"{folder}/{name}").groupBy("bucket") for name, kind in (
+        ("nodes", "bucket int, ids binary"), (f"round_{round_no}", "bucket int, y binary")))
+    final = nodes.cogroup(values).applyInArrow(_name_values, "node bigint, y double")
     total = final.agg(F.sum("y")).scalar()
     return final.select(F.col("node").alias("patent"), (F.col("y") / total).alias("pagerank"))
 

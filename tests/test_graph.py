@@ -5,8 +5,10 @@ from __future__ import annotations
 import collections
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
+from tallyframe.operators import graph
 from tallyframe.operators.graph import connected_components, pagerank
 
 # Small graph with the awkward cases: a self-citation, a repeated edge, a
@@ -72,6 +74,16 @@ def test_pagerank_matches_power_iteration(edges, tolerance, accuracy):
     assert sum(got.values()) == pytest.approx(1.0, rel=1e-9)
 
 
+def test_pagerank_sends_one_number_per_bucket_and_cited_node():
+    arcs = pa.Table.from_pylist([{
+        "bucket": 7, "src": np.array([0, 1, 2, 2], np.int32).tobytes(), "slot": np.array([0, 0, 0, 1], np.int32).tobytes(),
+        "buckets": np.array([3, 5], np.int32).tobytes(), "ends": np.array([1, 2]).tobytes()}])
+    values = pa.Table.from_pylist([{"bucket": 7, "y": np.array([1.0, 2.0, 4.0]).tobytes()}])
+    sent = graph._send(0.5, (pa.scalar(7),), arcs, values).to_pylist()
+    assert [(row["bucket"], row["sender"], np.frombuffer(row["sums"]).tolist()) for row in sent] == [
+        (7, -1, [1.0, 2.0, 4.0]), (3, 7, [2.5]), (5, 7, [1.0])]
+
+
 def test_connected_components_match_union_find(edges):
     got = {r["patent"]: r["component"] for r in connected_components(edges).collect()}
     assert got == brute_components(EDGES)
