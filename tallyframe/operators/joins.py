@@ -15,6 +15,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tallyframe.session import checkpoint_root
+
 # Bound for a broadcast lookup: rows and UTF-8 bytes of all string columns.
 MAX_BROADCAST_ROWS = 2_000_000
 MAX_BROADCAST_BYTES = 64 * 1024 * 1024
@@ -58,10 +60,11 @@ def mark_join(facts: DataFrame, keys: DataFrame, fact_key: Column, key_col: str,
 def heavy_keys(rows: DataFrame, key: str) -> DataFrame | None:
     """Keys with more than ``ROWS_PER_KEY`` rows and the tasks to deal them over; None if there are none.
 
-    There are at most ``rows / ROWS_PER_KEY`` of them.
+    There are at most ``rows / ROWS_PER_KEY`` of them. They are saved, so ``rows`` is counted once.
     """
+    checkpoint_root(rows.sparkSession)
     heavy = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_rows")).where(F.col("_rows") > ROWS_PER_KEY).select(
-        key, F.ceil(F.col("_rows") / ROWS_PER_KEY).alias("_slots"))
+        key, F.ceil(F.col("_rows") / ROWS_PER_KEY).alias("_slots")).checkpoint()
     return None if heavy.isEmpty() else broadcast_if_bounded(heavy)
 
 

@@ -7,6 +7,7 @@ import collections
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from tallyframe.operators import graph
 from tallyframe.operators.graph import connected_components, pagerank
@@ -100,3 +101,9 @@ def test_empty_graph(spark):
     empty = spark.createDataFrame([], "citing bigint, cited bigint")
     assert pagerank(empty).count() == 0
     assert connected_components(empty).count() == 0
+
+
+def test_components_of_a_long_chain_take_few_rounds(spark):
+    chain = spark.range(1, 3000).selectExpr("id + 1 AS citing", "id AS cited")
+    rows = connected_components(chain, max_rounds=25).agg(F.count("*"), F.min("component"), F.max("component")).first()
+    assert tuple(rows) == (3000, 1, 1)
