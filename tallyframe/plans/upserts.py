@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators import parsing
+from tallyframe.operators.copies import drop_copies, line_marks
 from tallyframe.session import checkpoint_root, scratch_dir
 from tallyframe.sources.lines import read_line_table
 from tallyframe.streaming.jobs import CITED_COUNT_SCHEMA
@@ -39,23 +40,29 @@ def landed_between(first: dt.date, last: dt.date) -> Column:
     return (F.col("received_at") >= F.lit(start)) & (F.col("received_at") < F.lit(end))
 
 
+def _joined(ranges: DataFrame, *within: Column) -> DataFrame:
+    """Ranges of a file that follow each other without a gap as one, looked for ``within`` a part of it."""
+    order = Window.partitionBy("file_name", *within).orderBy("first_no")
+    follows = F.coalesce(F.lag("last_no").over(order) + 1 == F.col("first_no"), F.lit(False))
+    return ranges.withColumn("_begins", (~follows).cast("int")).withColumn("_run", F.sum("_begins").over(order)).groupBy(
+        "file_name", *within, "_run").agg(F.min("first_no").alias("first_no"), F.max("last_no").alias("last_no")).select(
+        "file_name", "first_no", "last_no")
+
+
 def line_ranges(lines: DataFrame) -> DataFrame:
     """Distinct lines as unbroken ranges of line numbers per file.
 
+    Lines are first reduced to marks, 64 line numbers to a row, where they lie.
     Ranges are found within blocks of ``BLOCK_LINES`` line numbers first, so a
     very large file is the work of many tasks; then the few ranges of a file
     that touch each other are joined.
     """
-    block = F.floor(F.col("line_no") / BLOCK_LINES).alias("_block")
-    place = F.row_number().over(Window.partitionBy("file_name", "_block").orderBy("line_no"))
-    ranges = (
-        lines.select("file_name", "line_no", block).distinct().withColumn("_run", F.col("line_no") - place)
-        .groupBy("file_name", "_block", "_run").agg(F.min("line_no").alias("first_no"), F.max("line_no").alias("last_no"))
-    )
-    in_file = Window.partitionBy("file_name").orderBy("first_no")
-    follows = F.coalesce(F.lag("last_no").over(in_file) + 1 == F.col("first_no"), F.lit(False))
-    return ranges.withColumn("_begins", (~follows).cast("int")).withColumn("_run", F.sum("_begins").over(in_file)).groupBy(
-        "file_name", "_run").agg(F.min("first_no").alias("first_no"), F.max("last_no").alias("last_no")).drop("_run")
+    start = F.col("block") * 64
+    marked = F.filter(F.sequence(F.lit(0), F.lit(63)), lambda bit: F.getbit("marks", bit) == 1)
+    pieces = F.when(F.col("marks") == -1, F.array(F.struct(start.alias("first_no"), (start + 63).alias("last_no")))).otherwise(
+        F.transform(marked, lambda bit: F.struct((start + bit).alias("first_no"), (start + bit).alias("last_no"))))
+    ranges = line_marks(lines).select("file_name", F.explode_outer(pieces).alias("_piece")).select("file_name", "_piece.*")
+    return _joined(_joined(ranges, F.floor(F.col("first_no") / BLOCK_LINES)))
 
 
 def merged_ranges(spark: SparkSession, store_dir: str) -> DataFrame:
@@ -72,7 +79,9 @@ def merge_citations(spark: SparkSession, lines: DataFrame, store_dir: str) -> bo
     checkpoint_root(spark)
     known = merged_ranges(spark, store_dir).withColumnRenamed("file_name", "of_file")
     seen = (F.col("file_name") == F.col("of_file")) & F.col("line_no").between(F.col("first_no"), F.col("last_no"))
-    fresh = lines.dropDuplicates(["file_name", "line_no"]).join(known, seen, "left_anti")
+    # Lines without a number have no mark; their files are looked through for copies.
+    marks = line_marks(lines).fillna(0, ["marks"]).checkpoint()
+    fresh = drop_copies(lines, marks).join(known, seen, "left_anti")
     ranges = line_ranges(fresh).checkpoint()
     if ranges.isEmpty():
         return False

@@ -188,3 +188,11 @@ def test_line_ranges_go_on_across_blocks(spark, monkeypatch):
     lines = spark.createDataFrame([("a", n) for n in numbers] + [("b", 5)], "file_name string, line_no bigint")
     assert sorted(map(tuple, upserts.line_ranges(lines).select("file_name", "first_no", "last_no").collect())) == [
         ("a", 1, 35), ("a", 37, 40), ("a", 52, 52), ("b", 5, 5)]
+
+
+def test_line_ranges_are_joined_from_marks_of_many_lines(spark, monkeypatch):
+    given = []
+    monkeypatch.setattr(upserts, "_joined", lambda ranges, *within, f=upserts._joined: given.append(ranges) or f(ranges, *within))
+    lines = spark.range(6400).selectExpr("'a' AS file_name", "id AS line_no")
+    assert [tuple(r) for r in upserts.line_ranges(lines).collect()] == [("a", 0, 6399)]
+    assert given[0].count() == 100
