@@ -1,12 +1,14 @@
-"""Loops that save their rounds don't fill the disk."""
+"""Loops that save their rounds don't fill the disk, and leave citations where they are."""
 
 from __future__ import annotations
 
+import glob
 import time
 
 from pyspark.sql import functions as F
 
-from tallyframe.session import saver
+from tallyframe.operators import network
+from tallyframe.session import checkpoint_root, saver
 
 
 def _shuffle_files(spark) -> set[str]:
@@ -24,3 +26,12 @@ def test_saved_rows_leave_no_shuffle_files(spark):
         time.sleep(0.5)
     assert not left
     assert sorted(row["count"] for row in saved.collect()) == [142] + [143] * 6
+
+
+def test_reach_deals_citations_by_cited_patent_once(spark):
+    before = set(glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/citation-reach-*"))
+    edges = spark.createDataFrame([(n, n // 2) for n in range(2, 40)] * 2, "citing bigint, cited bigint").repartition(3)
+    assert network.reach(edges, 1).count() == 38
+    folder, = set(glob.glob(f"{checkpoint_root(spark).removeprefix('file:')}/citation-reach-*")) - before
+    files = spark.read.parquet(f"{folder}/citations").select("cited", F.input_file_name()).distinct()
+    assert files.groupBy("cited").count().agg(F.max("count")).first()[0] == 1
