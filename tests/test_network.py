@@ -8,7 +8,7 @@ import random
 import pytest
 
 from fixture_tables import write_lines
-from tallyframe.operators import communities, joins, network
+from tallyframe.operators import communities, joins, network, parsing
 from tallyframe.plans import network as queries
 
 # A much cited patent (1), a cycle (10 -> 11 -> 12 -> 10), repeated edges, self-citations, a triangle
@@ -59,6 +59,21 @@ def test_disruption(spark, rows_per_key, edges):
     assert len(found) == len(expected)
 
 
+@pytest.mark.parametrize("references_per_list", [2, 4, 9])
+def test_disruption_with_long_lists_of_references(spark, monkeypatch, references_per_list):
+    edges = EDGES + random_edges(3, 40, 300)
+    expected = sorted(tuple(r) for r in network.disruption(frame(spark, edges)).collect())
+    monkeypatch.setattr(network, "REFERENCES_PER_LIST", references_per_list)
+    assert sorted(tuple(r) for r in network.disruption(frame(spark, edges)).collect()) == expected
+
+
+def test_citations_are_parsed_once_however_often_they_are_filtered(spark):
+    lines = spark.createDataFrame([("1,2",), ("3,3",), ("x,4",), ("5",)], "line string")
+    edges = parsing.citation_edges(lines).where("citing <> cited")
+    assert [tuple(r) for r in edges.collect()] == [("1,2", 2, 1)]
+    assert edges._jdf.queryExecution().optimizedPlan().toString().count("try_cast(") == 2
+
+
 @pytest.mark.parametrize("edges", GRAPHS)
 def test_reach(spark, edges):
     _, received = links(edges)
